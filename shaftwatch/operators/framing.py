@@ -46,25 +46,21 @@ def frame_samples(
     columns: Sequence[str] = CHANNELS,
     block_size: int = DEFAULT_BLOCK_SIZE,
     complete_only: bool = True,
+    group: str = "recording_id",
 ) -> DataFrame:
-    """One row per frame: recording_id, frame_id, n_samples and ``samples``.
+    """One row per frame: ``group``, frame_id, n_samples and ``samples``.
 
-    ``samples`` is an array of structs (Id, *columns) in Id order. With ``complete_only``
-    (the default) a recording's last ``n mod W`` samples, which form no whole frame, are
-    left out.
+    ``samples`` is an array of structs (Id, *columns) in Id order; positions are ranks
+    by Id within ``group`` (a recording, or a loaded file). With ``complete_only`` (the
+    default) a group's last ``n mod W`` samples, which form no whole frame, are left out.
     """
     width = int(frame_length)
     if width <= 0:
         raise ValueError("frame_length must be positive")
     block = max(int(block_size), 1)
-    cols = list(columns)
+    cols = [c for c in columns if c not in ("Id", group)]
     positioned = with_position(
-        samples.select("Id", "recording_id", *cols),
-        "recording_id",
-        "Id",
-        "sample_idx",
-        block,
-        keep_block=True,
+        samples.select("Id", group, *cols), group, "Id", "sample_idx", block, keep_block=True
     )
     frame_id = F.floor(F.col("sample_idx") / F.lit(width)).cast("long")
     whole = (frame_id * width >= F.col(BLOCK_START)) & (
@@ -73,20 +69,20 @@ def frame_samples(
     parts = (
         positioned.withColumn("frame_id", frame_id)
         .withColumn("_whole", whole)
-        .groupBy("recording_id", BLOCK, "frame_id", "_whole")
+        .groupBy(group, BLOCK, "frame_id", "_whole")
         .agg(
             F.count(F.lit(1)).alias(N_SAMPLES),
             F.collect_list(F.struct("Id", *cols)).alias(SAMPLES),
         )
     )
     inside = parts.where(F.col("_whole")).select(
-        "recording_id",
+        group,
         "frame_id",
         F.col(N_SAMPLES).cast("int").alias(N_SAMPLES),
         F.array_sort(SAMPLES).alias(SAMPLES),
     )
     edges = parts.where(~F.col("_whole"))
-    merged = edges.groupBy("recording_id", "frame_id").agg(
+    merged = edges.groupBy(group, "frame_id").agg(
         F.sum(N_SAMPLES).cast("int").alias(N_SAMPLES),
         F.array_sort(F.flatten(F.collect_list(SAMPLES))).alias(SAMPLES),
     )
