@@ -149,3 +149,60 @@ FROM d LEFT JOIN f USING (topic, kafka_partition, kafka_offset)
 
 
 MESSAGE_FEATURES_SQL = message_features_sql()
+
+
+QUARANTINE_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, timestamp AS kafka_timestamp,
+       decode(value) AS value, reason
+FROM ({decoded_sql()}) WHERE reason IS NOT NULL
+"""
+
+
+def stream_inference_sql(model_id: int, frame_length: int = W) -> str:
+    """Status and prediction of every record under one complete model."""
+    from shaftwatch.plans.models import MODEL_INTEGRITY_SQL, forward_pass_sql
+
+    keys = ("topic", "kafka_partition", "kafka_offset")
+    n_bins = frame_length // 2
+    inter = f"""
+SELECT m.model_id, f.topic, f.kafka_partition, f.kafka_offset, f.features
+FROM ({message_features_sql(frame_length)}) f, models m
+WHERE m.model_id = {model_id} AND m.layout = 'interleaved' AND f.status <> 'invalid'
+"""
+    concat = f"""
+WITH d AS ({decoded_sql(frame_length)}),
+x AS (
+  SELECT topic, kafka_partition, kafka_offset, (c - 1) * {frame_length} + n - 1 AS n,
+         CAST(CAST(json_extract(elems[n], '$.Vibration_' || c) AS FLOAT) AS DOUBLE) AS x
+  FROM d, range(1, 4) cc(c),
+       LATERAL (SELECT range AS n FROM range(1, least(len(elems), {frame_length}) + 1)) nn
+  WHERE d.status <> 'invalid'
+),
+bins AS (SELECT range AS k FROM range(1, {n_bins})),
+s AS (
+  SELECT topic, kafka_partition, kafka_offset, k,
+         sqrt(pow(sum(x * cos(2 * pi() * ((k * n) % {3 * frame_length}) / {3 * frame_length})), 2)
+            + pow(sum(x * sin(2 * pi() * ((k * n) % {3 * frame_length}) / {3 * frame_length})), 2)) AS m
+  FROM x, bins GROUP BY ALL
+),
+raw AS (
+  SELECT topic, kafka_partition, kafka_offset, [0.0] || list(m ORDER BY k) AS features
+  FROM s GROUP BY ALL
+)
+SELECT m.model_id, raw.topic, raw.kafka_partition, raw.kafka_offset,
+       list_transform(list_zip(raw.features, m.scaler_center, m.scaler_scale),
+                      lambda z: (z[1] - z[2]) / CASE WHEN z[3] = 0 THEN 1.0 ELSE z[3] END) AS features
+FROM raw, models m WHERE m.model_id = {model_id} AND m.layout = 'concat'
+"""
+    probs = forward_pass_sql(f"{inter} UNION ALL SELECT * FROM ({concat})", keys)
+    return f"""
+WITH d AS ({decoded_sql(frame_length)}),
+ok AS (SELECT complete FROM ({MODEL_INTEGRITY_SQL}) WHERE model_id = {model_id}),
+p AS ({probs}),
+m AS (SELECT * FROM models WHERE model_id = {model_id})
+SELECT d.topic, d.kafka_partition, d.kafka_offset, d.timestamp AS kafka_timestamp, d.status,
+       CASE WHEN d.status = 'invalid' OR NOT (SELECT complete FROM ok) THEN -1
+            WHEN p.probability IS NULL OR isnan(p.probability) THEN 0
+            WHEN p.probability >= (SELECT threshold FROM m) THEN 1 ELSE 0 END AS prediction
+FROM d LEFT JOIN p USING (topic, kafka_partition, kafka_offset)
+"""

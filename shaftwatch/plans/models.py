@@ -421,32 +421,39 @@ FROM ({interleaved_sql(frame_length)}) t, ok WHERE ok.layout = 'interleaved'
 """
 
 
-def probabilities_sql(frame_length: int) -> str:
-    """Probability per complete model and clean frame of length W."""
-    parts = [f"a0 AS ({model_features_sql(frame_length)})"]
+def forward_pass_sql(features_sql: str, keys: tuple[str, ...] = ("recording_id", "frame_id")) -> str:
+    """Probability per model and row of a (model_id, *keys, features) relation."""
+    k = ", ".join(f"a.{c}" for c in keys)
+    kz = ", ".join(f"z.{c}" for c in keys)
+    parts = [f"a0 AS ({features_sql})"]
     outs = []
     for layer in range(MAX_DEPTH + 1):
         parts.append(
             f"""z{layer} AS (
-  SELECT a.model_id, a.recording_id, a.frame_id, p.unit,
-         p.bias + list_dot_product(a.features, CAST(p.weights AS DOUBLE[])) AS z
+  SELECT a.model_id, {k}, p.unit,
+         p.bias + list_dot_product(CAST(a.features AS DOUBLE[]), CAST(p.weights AS DOUBLE[])) AS z
   FROM a{layer} a JOIN model_params p ON p.model_id = a.model_id AND p.layer = {layer})"""
         )
         parts.append(
             f"""a{layer + 1} AS (
-  SELECT z.model_id, z.recording_id, z.frame_id,
+  SELECT z.model_id, {kz},
          list(CASE WHEN z.z >= 0 THEN z.z ELSE m.leaky_slope * z.z END ORDER BY z.unit)
            AS features
   FROM z{layer} z JOIN models m USING (model_id) WHERE m.depth > {layer}
-  GROUP BY z.model_id, z.recording_id, z.frame_id)"""
+  GROUP BY z.model_id, {kz})"""
         )
         outs.append(
-            f"SELECT z.model_id, z.recording_id, z.frame_id, 1 / (1 + exp(-z.z)) AS probability "
+            f"SELECT z.model_id, {kz}, 1 / (1 + exp(-z.z)) AS probability "
             f"FROM z{layer} z JOIN models m USING (model_id) WHERE m.depth = {layer}"
         )
     return "WITH " + ",\n".join(parts) + "\n" + "\nUNION ALL\n".join(outs)
 
 
+def probabilities_sql(frame_length: int) -> str:
+    """Probability per complete model and clean frame of length W."""
+    return forward_pass_sql(model_features_sql(frame_length))
+
+
 def predictions_sql(frame_length: int) -> str:
     """Prediction of every model of length W for every complete frame of that length."""
     return f"""
