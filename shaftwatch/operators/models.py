@@ -121,7 +121,7 @@ class Network:
     layers: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
 
     def inputs(self, raw: np.ndarray) -> np.ndarray:
-        if self.layout == CONCAT:
+        if self.center is not None:
             scale = np.where(self.scale == 0, 1.0, self.scale)
             return (raw - self.center) / scale
         return raw
