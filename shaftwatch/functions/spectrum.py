@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 
 def _list_values(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,6 +72,39 @@ def _pack(out: np.ndarray, valid: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(out.ravel()), mask=mask)
 
 
+def peaks(batch: pa.Array, first_bin: int, tolerance: float) -> pa.Array:
+    """Per row: the smallest bin >= ``first_bin`` whose magnitude is within ``tolerance``
+    (relative) of the row's largest magnitude from ``first_bin`` on; null for null rows."""
+    lengths, valid, values = _list_values(batch)
+    n = len(lengths)
+    out = np.full(n, -1, dtype=np.int64)
+    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]) if n else lengths
+    for length in np.unique(lengths[valid]):
+        if length <= first_bin:
+            continue
+        rows = np.nonzero(valid & (lengths == length))[0]
+        idx = starts[rows][:, None] + np.arange(first_bin, length)[None, :]
+        mags = values[idx]
+        top = mags.max(axis=1, keepdims=True)
+        out[rows] = first_bin + np.argmax(mags >= top * (1.0 - tolerance), axis=1)
+    mask = ~valid | (out < 0)
+    return pa.array(out.astype(np.int32), mask=mask)
+
+
+@functools.lru_cache(maxsize=None)
+def _peak_udf(first_bin: int, tolerance: float):
+    def peak(batch: pa.Array) -> pa.Array:
+        return peaks(batch, first_bin, tolerance)
+
+    # Marked nondeterministic so that a filter on the result does not evaluate it twice.
+    return F.arrow_udf(peak, IntegerType()).asNondeterministic()
+
+
+def peak_bin(spectrum_col: Column, first_bin: int = 1, tolerance: float = 1e-9) -> Column:
+    """Index of the strongest bin from ``first_bin`` on, ties to the smallest index."""
+    return _peak_udf(int(first_bin), float(tolerance))(spectrum_col)
+
+
 @functools.lru_cache(maxsize=None)
 def _spectrum_udf(n_bins: int):
     def spectrum(batch: pa.Array) -> pa.Array:

@@ -50,7 +50,6 @@ def dominant_bins(spectra: DataFrame, frame_length: int) -> DataFrame:
     Magnitudes within ``TIE_TOLERANCE`` (relative) of the largest count as tied, and
     the smallest such bin wins. Needs s1..s3 and ``sample_rate_hz``.
     """
-    bins = frame_length // 2
     per_channel = F.explode(
         F.array(
             *[
@@ -60,16 +59,11 @@ def dominant_bins(spectra: DataFrame, frame_length: int) -> DataFrame:
         )
     ).alias("_c")
     rows = spectra.select("recording_id", "frame_id", "sample_rate_hz", per_channel)
-    tail = F.slice(F.col("_c.s"), 2, max(bins - 1, 0))
-    top = F.array_max(tail)
-    pick = F.array_position(
-        F.transform(tail, lambda x: x >= top * F.lit(1.0 - TIE_TOLERANCE)), True
-    )
     picked = rows.select(
         "recording_id",
         "frame_id",
         F.col("_c.channel").cast("int").alias("channel"),
-        pick.cast("int").alias("bin"),
+        spectrum.peak_bin(F.col("_c.s"), 1, TIE_TOLERANCE).alias("bin"),
         "sample_rate_hz",
         F.col("_c.s").alias("_s"),
     ).where(F.col("bin") > 0)

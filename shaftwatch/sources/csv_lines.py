@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 from shaftwatch import MEASURES
 from shaftwatch.operators.ordering import with_position
 
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number: optional sign, digits with at most one point, optional exponent.
+NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+DECIMAL = rf"^{NUMBER}$"
 NON_FINITE_WORD = r"(?i)^(nan|[+-]?infinity)$"
+# A line whose first five fields are numbers (spaces and tabs around them allowed).
+_FIELD = rf"[ \t]*{NUMBER}[ \t]*"
+NUMERIC_LINE = rf"^({_FIELD},){{4}}{_FIELD}(,.*)?$"
 FIELD_COLS = ("f1", "f2", "f3", "f4", "f5")
 # File names end in _<level><dataset>.csv: level 0-4, dataset D or E, either case.
 FILE_CODE = r"_([0-4])([DdEe])\.[cC][sS][vV]$"
@@ -26,11 +31,12 @@ LINE_BLOCK = 1 << 16
 
 
 def stripped(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    """The line without one trailing carriage return."""
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def trimmed(field: Column) -> Column:
-    return F.regexp_replace(field, r"^[ \t]+|[ \t]+$", "")
+    return F.trim(field, F.lit(" \t"))
 
 
 def positional_fields(lines: DataFrame) -> DataFrame:
@@ -52,40 +58,61 @@ def positional_fields(lines: DataFrame) -> DataFrame:
 
 
 def is_decimal(field: Column) -> Column:
-    return F.coalesce(trimmed(field).rlike(DECIMAL), F.lit(False))
+    return F.coalesce(field.rlike(rf"^[ \t]*{NUMBER}[ \t]*$"), F.lit(False))
 
 
 def as_double(field: Column) -> Column:
-    return F.when(is_decimal(field), trimmed(field).cast("double"))
+    """The field as a double when it is a plain decimal number, else null."""
+    return F.when(is_decimal(field), F.trim(field, F.lit(" \t")).cast("double"))
 
 
 def is_finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
-def rejection(fields: list[Column], n_fields: Column) -> Column:
-    """Why a data line is rejected (null when accepted), first applicable reason first."""
-    numeric = [is_decimal(f) | F.coalesce(trimmed(f).rlike(NON_FINITE_WORD), F.lit(False)) for f in fields]
-    finite = [is_decimal(f) & is_finite(as_double(f)) for f in fields]
-    all_numeric = numeric[0]
-    for c in numeric[1:]:
-        all_numeric = all_numeric & c
-    all_finite = finite[0]
-    for c in finite[1:]:
-        all_finite = all_finite & c
+def rejection(fields: list[Column], n_fields: Column, line_ok: Column | None = None) -> Column:
+    """Why a data line is rejected (null when accepted), first applicable reason first.
+
+    ``line_ok`` may give a cheaper test that all five fields are numbers (one pattern
+    over the whole line); the per-field tests then run only for lines that fail it.
+    """
+    shape_ok = line_ok
+    if shape_ok is None:
+        for f in fields:
+            c = is_decimal(f)
+            shape_ok = c if shape_ok is None else shape_ok & c
+    all_finite = None
+    for f in fields:
+        # The fields are known to be plain decimals here, so the cast cannot misread.
+        c = is_finite(F.trim(f, F.lit(" \t")).try_cast("double"))
+        all_finite = c if all_finite is None else all_finite & c
+    numeric = None
+    for f in fields:
+        c = is_decimal(f) | F.coalesce(trimmed(f).rlike(NON_FINITE_WORD), F.lit(False))
+        numeric = c if numeric is None else numeric & c
     return (
-        F.when(n_fields < 5, "too_few_fields")
-        .when(~all_numeric, "not_numeric")
-        .when(~all_finite, "not_finite")
+        F.when((n_fields >= 5) & shape_ok & all_finite, F.lit(None).cast("string"))
+        .when(n_fields < 5, "too_few_fields")
+        .when(~numeric, "not_numeric")
+        .otherwise("not_finite")
     )
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with f1..f5, n_fields, ``reason`` (null when accepted) and the values."""
+    """Data lines with f1..f5, n_fields, ``reason`` (null when accepted) and the values.
+
+    Values are set on accepted lines only.
+    """
     fields = positional_fields(lines)
     cols = [F.col(c) for c in FIELD_COLS]
-    return fields.withColumn("reason", rejection(cols, F.col("n_fields"))).select(
-        "*", *[as_double(F.col(c)).alias(m) for c, m in zip(FIELD_COLS, MEASURES)]
+    line_ok = F.coalesce(stripped(F.col("line")).rlike(NUMERIC_LINE), F.lit(False))
+    checked = fields.withColumn("reason", rejection(cols, F.col("n_fields"), line_ok))
+    return checked.select(
+        "*",
+        *[
+            F.when(F.col("reason").isNull(), F.trim(F.col(c), F.lit(" \t")).try_cast("double")).alias(m)
+            for c, m in zip(FIELD_COLS, MEASURES)
+        ],
     )
 
 
@@ -153,7 +180,7 @@ def header_rows(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         rejection(picked, F.col("n_fields")).alias("reason"),
-        *[as_double(p).alias(m) for p, m in zip(picked, MEASURES)],
+        *[F.trim(p, F.lit(" \t")).try_cast("double").alias(m) for p, m in zip(picked, MEASURES)],
     ).where(F.col("reason").isNull())
     level, dataset = file_code(F.col("file_name"))
     numbered = number_samples(checked.drop("reason"))
