@@ -92,8 +92,9 @@ def frame_quality(spark: SparkSession, tables_dir: str, frame_length: int = W) -
     return framing.frame_flags(frames)
 
 
-FRAME_QUALITY_SQL = f"""
-WITH f AS ({frames_sql()}),
+def frame_quality_sql(frame_length: int = W) -> str:
+    return f"""
+WITH f AS ({frames_sql(frame_length)}),
 q AS (
   SELECT recording_id, frame_id,
     CAST(len(list_filter(v1, lambda x: x IS NULL)) + len(list_filter(v2, lambda x: x IS NULL))
@@ -108,6 +109,9 @@ SELECT * FROM q WHERE null_values > 0 OR flat_channels > 0
 """
 
 
+FRAME_QUALITY_SQL = frame_quality_sql()
+
+
 def duplicate_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recordings holding repeated sample content, with the first repeated Id."""
     return duplicates.repeated_loads(read_table(spark, tables_dir, "vibration_samples"))
@@ -188,8 +192,9 @@ def validation_subsets(
     )
 
 
-VALIDATION_SUBSETS_SQL = f"""
-WITH f AS ({frames_sql()}),
+def validation_subsets_sql(frame_length: int = W) -> str:
+    return f"""
+WITH f AS ({frames_sql(frame_length)}),
 e AS (
   SELECT recording_id, frame_id, level, label,
          row_number() OVER (ORDER BY level, recording_id, frame_id) - 1 AS pos,
@@ -200,3 +205,6 @@ SELECT recording_id, frame_id, level, label, pos,
        CAST(pos // (n // 5) + 1 AS INTEGER) AS subset
 FROM e WHERE n // 5 > 0 AND pos < 5 * (n // 5)
 """
+
+
+VALIDATION_SUBSETS_SQL = validation_subsets_sql()

@@ -68,8 +68,9 @@ FROM x, bins GROUP BY recording_id, frame_id, c, k
 """
 
 
-CHANNEL_SPECTRA_SQL = f"""
-WITH d AS ({channel_dft_sql()})
+def channel_spectra_sql(frame_length: int = W) -> str:
+    return f"""
+WITH d AS ({channel_dft_sql(frame_length)})
 SELECT recording_id, frame_id,
        list(m ORDER BY k) FILTER (WHERE c = 1) AS s1,
        list(m ORDER BY k) FILTER (WHERE c = 2) AS s2,
@@ -78,6 +79,9 @@ FROM d GROUP BY recording_id, frame_id
 """
 
 
+CHANNEL_SPECTRA_SQL = channel_spectra_sql()
+
+
 def concat_spectrum(spark: SparkSession, tables_dir: str, frame_length: int = W) -> DataFrame:
     """Training spectrum of every clean frame: one DFT over the joined channels."""
     frames = clean_signal_frames(spark, tables_dir, frame_length)
@@ -122,8 +126,9 @@ def dominant_frequency(spark: SparkSession, tables_dir: str, frame_length: int =
     return features.dominant_bins(spectra, frame_length)
 
 
-DOMINANT_FREQUENCY_SQL = f"""
-WITH d AS ({channel_dft_sql()}),
+def dominant_frequency_sql(frame_length: int = W) -> str:
+    return f"""
+WITH d AS ({channel_dft_sql(frame_length)}),
 top AS (
   SELECT recording_id, frame_id, c, max(m) AS mx FROM d WHERE k >= 1 GROUP BY ALL
 ),
@@ -133,13 +138,16 @@ pick AS (
   WHERE d.k >= 1 AND d.m >= top.mx * (1 - 1e-9) GROUP BY ALL
 )
 SELECT p.recording_id, p.frame_id, CAST(p.c AS INTEGER) AS channel, CAST(p.bin AS INTEGER) AS bin,
-       p.bin * r.sample_rate_hz / {W}.0 AS frequency_hz, d.m AS magnitude
+       p.bin * r.sample_rate_hz / {frame_length}.0 AS frequency_hz, d.m AS magnitude
 FROM pick p
 JOIN d ON d.recording_id = p.recording_id AND d.frame_id = p.frame_id AND d.c = p.c AND d.k = p.bin
 LEFT JOIN recordings r ON r.recording_id = p.recording_id
 """
 
 
+DOMINANT_FREQUENCY_SQL = dominant_frequency_sql()
+
+
 def level_spectrum_profile(
     spark: SparkSession, tables_dir: str, frame_length: int = W
 ) -> DataFrame:
@@ -151,8 +159,9 @@ def level_spectrum_profile(
     return features.spectrum_profile(spectra)
 
 
-LEVEL_SPECTRUM_PROFILE_SQL = f"""
-WITH d AS ({channel_dft_sql()})
+def level_spectrum_profile_sql(frame_length: int = W) -> str:
+    return f"""
+WITH d AS ({channel_dft_sql(frame_length)})
 SELECT r.dataset, r.level, CAST(d.c AS INTEGER) AS channel, CAST(d.k AS INTEGER) AS bin,
        count(*) AS frames, avg(d.m) AS mean_magnitude, max(d.m) AS max_magnitude
 FROM d JOIN recordings r USING (recording_id)
@@ -160,6 +169,9 @@ GROUP BY r.dataset, r.level, d.c, d.k
 """
 
 
+LEVEL_SPECTRUM_PROFILE_SQL = level_spectrum_profile_sql()
+
+
 def _development_spectra(spark: SparkSession, tables_dir: str, frame_length: int) -> DataFrame:
     frames = clean_signal_frames(spark, tables_dir, frame_length).where(
         F.col("dataset") == "D"
@@ -187,10 +199,14 @@ FROM p
 """
 
 
-ROBUST_SCALER_FIT_SQL = scaler_sql(
-    f"SELECT features FROM ({CONCAT_SPECTRUM_SQL}) s "
-    "JOIN recordings r USING (recording_id) WHERE r.dataset = 'D'"
-)
+def robust_scaler_fit_sql(frame_length: int = W) -> str:
+    return scaler_sql(
+        f"SELECT features FROM ({concat_dft_sql(frame_length)}) s "
+        "JOIN recordings r USING (recording_id) WHERE r.dataset = 'D'"
+    )
+
+
+ROBUST_SCALER_FIT_SQL = robust_scaler_fit_sql()
 
 
 def approx_robust_scaler_fit(
