@@ -142,87 +142,92 @@ class Network:
         return sum(w.nbytes + b.nbytes for w, b in self.layers)
 
 
-def parameter_bytes(params: DataFrame, model_ids: list[int]) -> int:
-    """Float64 bytes of the weights of ``model_ids``, computed before anything is collected."""
-    row = (
-        params.where(F.col("model_id").isin(model_ids))
-        .agg(F.sum(F.size("weights") + 1).alias("n"))
-        .first()
-    )
-    return int((row["n"] or 0) * 8)
+def spec_bytes(spec) -> int:
+    """Float64 bytes of a complete model's weights, from its spec row alone."""
+    depth, width, k = int(spec["depth"]), int(spec["hidden_width"]), int(spec["input_width"])
+    sizes = [k] + [width] * depth + [1]
+    return 8 * sum((sizes[i] + 1) * sizes[i + 1] for i in range(len(sizes) - 1))
 
 
-def load_networks(
+def load_models(
     models: DataFrame,
     params: DataFrame,
     model_ids: list[int],
     max_bytes: int = MAX_BROADCAST_BYTES,
-) -> list[Network]:
-    """Complete models as :class:`Network` objects, in the order of ``model_ids``.
+) -> tuple[list[Network], list[int]]:
+    """Complete models among ``model_ids`` as :class:`Network` objects, and the ids of
+    incomplete ones.
 
-    Raises :class:`IncompleteModel` for a model that fails :func:`integrity` and
-    ``ValueError`` when the weights exceed ``max_bytes``; score such models in smaller
-    groups.
+    Three small jobs: the chosen model rows, their integrity checks and, for complete
+    models whose combined weights stay under ``max_bytes``, their parameter rows.
+    Raises ``ValueError`` over the limit: score such models in smaller groups.
     """
-    ids = [int(m) for m in model_ids]
+    ids = sorted({int(m) for m in model_ids})
     if not ids:
-        return []
-    size = parameter_bytes(params, ids)
+        return [], []
+    chosen = models.where(F.col("model_id").isin(ids))
+    # Model rows and checks: one row per chosen model.
+    specs = {r["model_id"]: r for r in chosen.collect()}
+    checks = {r["model_id"]: r for r in integrity(chosen, params).collect()}
+    good = [m for m in ids if m in checks and checks[m]["complete"]]
+    bad = [m for m in ids if m in checks and not checks[m]["complete"]]
+    size = sum(spec_bytes(specs[m]) for m in good)
     if size > max_bytes:
         raise ValueError(
-            f"weights of models {ids} take {size} bytes, over the broadcast limit of "
+            f"weights of models {good} take {size} bytes, over the broadcast limit of "
             f"{max_bytes}; score fewer models per pass"
         )
-    chosen = models.where(F.col("model_id").isin(ids))
-    checks = {r["model_id"]: r for r in integrity(chosen, params).collect()}
-    specs = {r["model_id"]: r for r in chosen.collect()}
-    rows = (
-        params.where(F.col("model_id").isin(ids))
-        .select("model_id", "layer", "unit", "bias", "weights")
-        .collect()
-    )
     by_model: dict[int, list] = {}
-    for r in rows:
-        by_model.setdefault(r["model_id"], []).append(r)
-    nets = []
-    for mid in ids:
-        if mid not in specs:
-            raise IncompleteModel(f"model {mid} does not exist")
-        if not checks[mid]["complete"]:
-            raise IncompleteModel(f"model {mid} is incomplete: {checks[mid]['reason']}")
-        spec = specs[mid]
-        layers = []
-        for layer in range(spec["depth"] + 1):
-            units = sorted(
-                (r for r in by_model[mid] if r["layer"] == layer), key=lambda r: r["unit"]
-            )
-            w = np.array([np.asarray(u["weights"], dtype=np.float64) for u in units])
-            b = np.array([float(u["bias"]) for u in units], dtype=np.float64)
-            layers.append((w, b))
-        concat = spec["layout"] == CONCAT
-        nets.append(
-            Network(
-                model_id=mid,
-                depth=int(spec["depth"]),
-                layout=spec["layout"],
-                frame_length=int(spec["frame_length"]),
-                input_width=int(spec["input_width"]),
-                leaky_slope=float(spec["leaky_slope"]),
-                threshold=float(spec["threshold"]),
-                center=np.asarray(spec["scaler_center"], dtype=np.float64) if concat else None,
-                scale=np.asarray(spec["scaler_scale"], dtype=np.float64) if concat else None,
-                layers=layers,
-            )
+    if good:
+        # Parameter rows of complete models only: bounded by the size checked above.
+        rows = (
+            params.where(F.col("model_id").isin(good))
+            .select("model_id", "layer", "unit", "bias", "weights")
+            .collect()
         )
-    return nets
+        for r in rows:
+            by_model.setdefault(r["model_id"], []).append(r)
+    return [_network(specs[m], by_model[m]) for m in good], bad
+
+
+def _network(spec, rows: list) -> Network:
+    layers = []
+    for layer in range(spec["depth"] + 1):
+        units = sorted((r for r in rows if r["layer"] == layer), key=lambda r: r["unit"])
+        w = np.array([np.asarray(u["weights"], dtype=np.float64) for u in units])
+        b = np.array([float(u["bias"]) for u in units], dtype=np.float64)
+        layers.append((w, b))
+    concat = spec["layout"] == CONCAT
+    return Network(
+        model_id=int(spec["model_id"]),
+        depth=int(spec["depth"]),
+        layout=spec["layout"],
+        frame_length=int(spec["frame_length"]),
+        input_width=int(spec["input_width"]),
+        leaky_slope=float(spec["leaky_slope"]),
+        threshold=float(spec["threshold"]),
+        center=np.asarray(spec["scaler_center"], dtype=np.float64) if concat else None,
+        scale=np.asarray(spec["scaler_scale"], dtype=np.float64) if concat else None,
+        layers=layers,
+    )
 
 
-def complete_model_ids(models: DataFrame, params: DataFrame) -> tuple[list[int], list[int]]:
-    """Model ids split into complete and incomplete ones (a small, bounded collect)."""
-    rows = integrity(models, params).select("model_id", "complete").collect()
-    good = sorted(r["model_id"] for r in rows if r["complete"])
-    bad = sorted(r["model_id"] for r in rows if not r["complete"])
-    return good, bad
+def load_networks(
+    models: DataFrame,
+    params: DataFrame,
+    model_ids: list[int],
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> list[Network]:
+    """Complete models in the order of ``model_ids``; :class:`IncompleteModel` for a
+    model that does not exist or fails :func:`integrity`."""
+    nets, bad = load_models(models, params, model_ids, max_bytes)
+    found = {n.model_id: n for n in nets}
+    for m in model_ids:
+        if int(m) in bad:
+            raise IncompleteModel(f"model {m} is incomplete")
+        if int(m) not in found:
+            raise IncompleteModel(f"model {m} does not exist")
+    return [found[int(m)] for m in model_ids]
 
 
 def _matrix(arr: pa.Array, width: int) -> np.ndarray:

@@ -103,9 +103,7 @@ def model_predictions(
     Incomplete models are scored -1 throughout instead of failing the job.
     """
     models_df, params = _model_tables(spark, tables_dir)
-    chosen = models_df.where(F.col("model_id").isin([int(m) for m in model_ids]))
-    good, bad = models.complete_model_ids(chosen, params)
-    nets = models.load_networks(models_df, params, good)
+    nets, bad = models.load_models(models_df, params, model_ids)
     source = frames if frames is not None else _frames(spark, tables_dir, frame_length)
     return scoring.predict(spark, source, nets, frame_length, bad, keep)
 
@@ -122,11 +120,13 @@ def score_frames(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_M
     models_df, params = _model_tables(spark, tables_dir)
     spec = _spec(models_df, model_id)
     frame_length = int(spec["frame_length"])
-    good, _ = models.complete_model_ids(models_df.where(F.col("model_id") == model_id), params)
+    nets, _ = models.load_models(models_df, params, [model_id])
     frames = _frames(spark, tables_dir, frame_length)
-    if not good:
-        return frames.select(*scoring.KEYS, F.lit(None).cast("double").alias("probability")).limit(0)
-    nets = models.load_networks(models_df, params, good)
+    if not nets:
+        # An incomplete model scores nothing: same columns, no rows.
+        return frames.select(*scoring.KEYS, F.lit(None).cast("double").alias("probability")).where(
+            F.lit(False)
+        )
     scored = scoring.predict(spark, frames, nets, frame_length)
     return scored.where(F.col("prediction") != -1).select(*scoring.KEYS, "probability")
 
@@ -219,13 +219,18 @@ def log_loss(
     )
 
 
-def _evaluation(scored: DataFrame) -> DataFrame:
+def _evaluation_subsets(spark: SparkSession, tables_dir: str, frame_length: int) -> DataFrame:
+    """Positional subsets of the evaluation frames, from sample counts alone."""
+    samples = read_table(spark, tables_dir, "vibration_samples")
+    recordings = read_table(spark, tables_dir, "recordings")
+    counts = framing.recording_frame_counts(samples, recordings, frame_length)
+    keys = framing.complete_frame_ids(counts).where(F.col("dataset") == "E")
+    return splits.positional_subsets(keys).select("recording_id", "frame_id", "subset")
+
+
+def _evaluation(scored: DataFrame, subsets: DataFrame) -> DataFrame:
     """Evaluation frames in positional subsets with their predictions."""
-    ev = scored.where(F.col("dataset") == "E")
-    subsets = splits.positional_subsets(
-        ev.select("recording_id", "frame_id", "level").distinct()
-    ).select("recording_id", "frame_id", "subset")
-    return ev.join(subsets, ["recording_id", "frame_id"])
+    return scored.where(F.col("dataset") == "E").join(subsets, ["recording_id", "frame_id"])
 
 
 def _correct() -> F.Column:
@@ -236,9 +241,9 @@ def subset_accuracy(
     spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL_ID
 ) -> DataFrame:
     """Accuracy of one model on each of the five positional validation subsets."""
-    scored, _ = _single(spark, tables_dir, model_id)
+    scored, frame_length = _single(spark, tables_dir, model_id)
     return (
-        _evaluation(scored)
+        _evaluation(scored, _evaluation_subsets(spark, tables_dir, frame_length))
         .groupBy("model_id", "subset")
         .agg(F.count(F.lit(1)).alias("frames"), F.sum(_correct()).alias("correct"))
         .withColumn("accuracy", F.col("correct") / F.col("frames"))
@@ -261,7 +266,7 @@ def accuracy_matrix(spark: SparkSession, tables_dir: str, frame_length: int = W)
     """One row per model: accuracy on validation subsets 1 to 5 and their mean."""
     scored = _all_predictions(spark, tables_dir, frame_length)
     per = (
-        _evaluation(scored)
+        _evaluation(scored, _evaluation_subsets(spark, tables_dir, frame_length))
         .groupBy("model_id", "subset")
         .agg((F.sum(_correct()) / F.count(F.lit(1))).alias("acc"))
     )
@@ -282,7 +287,9 @@ def accuracy_by_factor(spark: SparkSession, tables_dir: str, frame_length: int =
     """Accuracy of each model per evaluation level, against the level's unbalance factor."""
     scored = _all_predictions(spark, tables_dir, frame_length).where(F.col("dataset") == "E")
     recordings = read_table(spark, tables_dir, "recordings")
-    with_frames = scored.select("recording_id").distinct()
+    samples = read_table(spark, tables_dir, "vibration_samples")
+    counts = framing.recording_frame_counts(samples, recordings, frame_length)
+    with_frames = counts.where(F.col("frames") > 0).select("recording_id")
     factors = (
         recordings.where(F.col("dataset") == "E")
         .join(with_frames, "recording_id")
