@@ -104,3 +104,50 @@ def spectrum_profile(spectra: DataFrame) -> DataFrame:
         F.avg("m").alias("mean_magnitude"),
         F.max("m").alias("max_magnitude"),
     )
+
+
+ORDERS = (1, 2, 3)
+
+
+def order_amplitudes(spectra: DataFrame, frame_length: int, orders=ORDERS) -> DataFrame:
+    """Magnitude at whole multiples (orders) of the shaft's rotation frequency.
+
+    Unbalance shows as vibration at the rotation frequency itself (order 1). Per frame
+    the rotation frequency is the mean ``Measured_RPM`` / 60; order ``k`` falls in bin
+    ``round(k * f_rot * W / sample_rate_hz)``. Needs s1..s3, ``rpm`` and
+    ``sample_rate_hz``; bins outside 1..W/2-1 give no row.
+    """
+    bins = frame_length // 2
+    f_rot = F.col("rpm") / F.lit(60.0)
+    rows = spectra.select(
+        "recording_id",
+        "frame_id",
+        f_rot.alias("rotation_hz"),
+        "sample_rate_hz",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("channel"), F.col(f"s{c}").alias("s"), F.lit(k).alias("order"))
+                    for c in (1, 2, 3)
+                    for k in orders
+                ]
+            )
+        ).alias("_c"),
+    )
+    bin_ = F.round(
+        F.col("_c.order") * F.col("rotation_hz") * F.lit(float(frame_length)) / F.col("sample_rate_hz")
+    ).cast("int")
+    return (
+        rows.withColumn("bin", bin_)
+        .where((F.col("bin") >= 1) & (F.col("bin") < bins))
+        .select(
+            "recording_id",
+            "frame_id",
+            F.col("_c.channel").cast("int").alias("channel"),
+            F.col("_c.order").cast("int").alias("order"),
+            "rotation_hz",
+            "bin",
+            (F.col("bin") * F.col("sample_rate_hz") / F.lit(float(frame_length))).alias("frequency_hz"),
+            F.element_at("_c.s", F.col("bin") + 1).alias("magnitude"),
+        )
+    )

@@ -331,3 +331,68 @@ def training_features(spark: SparkSession, tables_dir: str, frame_length: int =
         F.col("dataset").isNotNull()
     )
     return build_training_features(frames, frame_length, fresh_dir(spark, "training-features"))
+
+
+def shaft_order_amplitude(spark: SparkSession, tables_dir: str, frame_length: int = W) -> DataFrame:
+    """Vibration magnitude at 1x, 2x and 3x the shaft's rotation frequency, per clean frame
+    of a known recording and channel: the classic unbalance indicator (1x)."""
+    samples = read_table(spark, tables_dir, "vibration_samples")
+    recordings = read_table(spark, tables_dir, "recordings")
+    cols = ("Measured_RPM", "Vibration_1", "Vibration_2", "Vibration_3")
+    frames = framing.frame_samples(samples, frame_length, cols)
+    frames = frames.select(
+        "*",
+        F.aggregate(
+            F.transform(framing.SAMPLES, lambda s: s["Measured_RPM"]),
+            F.lit(0.0),
+            lambda acc, x: acc + x,
+        ).alias("_rpm_sum"),
+        F.size(F.filter(framing.SAMPLES, lambda s: s["Measured_RPM"].isNull())).alias("_rpm_nulls"),
+    )
+    frames = framing.channel_arrays(frames.withColumn(
+        "rpm", F.when(F.col("_rpm_nulls") == 0, F.col("_rpm_sum") / F.col(framing.N_SAMPLES))
+    ).drop("_rpm_sum", "_rpm_nulls"))
+    clean = framing.clean_frames(frames).where(F.col("rpm").isNotNull())
+    known = clean.join(recordings.select("recording_id", "sample_rate_hz"), "recording_id")
+    return features.order_amplitudes(features.with_channel_spectra(known, frame_length), frame_length)
+
+
+def shaft_order_amplitude_sql(frame_length: int = W) -> str:
+    n_bins = frame_length // 2
+    return f"""
+WITH pos AS (
+  SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY Id) - 1 AS sample_idx
+  FROM vibration_samples
+),
+fr AS (
+  SELECT recording_id, sample_idx // {frame_length} AS frame_id, avg(Measured_RPM) AS rpm,
+         count(*) FILTER (WHERE Measured_RPM IS NULL OR Vibration_1 IS NULL
+                          OR Vibration_2 IS NULL OR Vibration_3 IS NULL) AS bad
+  FROM pos GROUP BY 1, 2 HAVING count(*) = {frame_length}
+),
+ok AS (
+  SELECT fr.recording_id, fr.frame_id, fr.rpm / 60.0 AS rotation_hz, r.sample_rate_hz
+  FROM fr JOIN recordings r USING (recording_id) WHERE fr.bad = 0
+),
+want AS (
+  SELECT ok.*, o.k AS "order", c.c AS channel,
+         CAST(round(o.k * rotation_hz * {frame_length} / sample_rate_hz) AS INTEGER) AS bin
+  FROM ok, (VALUES (1), (2), (3)) o(k), (VALUES (1), (2), (3)) c(c)
+),
+x AS (
+  SELECT w.recording_id, w.frame_id, w.channel, w."order", w.bin, w.rotation_hz, w.sample_rate_hz,
+         p.sample_idx - w.frame_id * {frame_length} AS n,
+         CASE w.channel WHEN 1 THEN p.Vibration_1 WHEN 2 THEN p.Vibration_2 ELSE p.Vibration_3 END AS x
+  FROM want w JOIN pos p ON p.recording_id = w.recording_id
+   AND p.sample_idx // {frame_length} = w.frame_id
+  WHERE w.bin >= 1 AND w.bin < {n_bins}
+)
+SELECT recording_id, frame_id, CAST(channel AS INTEGER) AS channel, CAST("order" AS INTEGER) AS "order",
+       rotation_hz, bin, bin * sample_rate_hz / {frame_length}.0 AS frequency_hz,
+       sqrt(pow(sum(x * cos(2 * pi() * ((bin * n) % {frame_length}) / {frame_length})), 2)
+          + pow(sum(x * sin(2 * pi() * ((bin * n) % {frame_length}) / {frame_length})), 2)) AS magnitude
+FROM x GROUP BY ALL
+"""
+
+
+SHAFT_ORDER_AMPLITUDE_SQL = shaft_order_amplitude_sql()

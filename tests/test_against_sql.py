@@ -24,6 +24,8 @@ CASES = {
     "concat_spectrum": (lambda s, d: spectra.concat_spectrum(s, d, W), lambda: spectra.concat_dft_sql(W)),
     "dominant_frequency": (lambda s, d: spectra.dominant_frequency(s, d, W), lambda: spectra.dominant_frequency_sql(W)),
     "level_spectrum_profile": (lambda s, d: spectra.level_spectrum_profile(s, d, W), lambda: spectra.level_spectrum_profile_sql(W)),
+    "shaft_order_amplitude": (lambda s, d: spectra.shaft_order_amplitude(s, d, W), lambda: spectra.shaft_order_amplitude_sql(W)),
+    "shaft_order_amplitude_4096": (lambda s, d: spectra.shaft_order_amplitude(s, d), lambda: spectra.SHAFT_ORDER_AMPLITUDE_SQL),
     "robust_scaler_fit": (lambda s, d: spectra.robust_scaler_fit(s, d, W), lambda: spectra.robust_scaler_fit_sql(W)),
     "model_integrity": (lambda s, d: models.model_integrity(s, d), lambda: models.MODEL_INTEGRITY_SQL),
     "score_frames": (lambda s, d: models.score_frames(s, d, MODEL), lambda: models.score_frames_sql(MODEL, W)),
