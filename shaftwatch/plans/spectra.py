@@ -313,7 +313,8 @@ def build_training_features(
     out.write.mode("errorifexists").partitionBy("recording_id").parquet(
         f"{output_path}/features"
     )
-    written = spark_read(raw, f"{output_path}/features")
+    # The stored schema, so that an empty feature table reads back as well.
+    written = raw.sparkSession.read.schema(out.schema).parquet(f"{output_path}/features")
     return written.select(
         F.col("recording_id").cast("long").alias("recording_id"),
         *[c for c in cols if c != "recording_id"],
