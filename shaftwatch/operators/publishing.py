@@ -15,16 +15,18 @@ def message_key(recording_id: F.Column, frame_id: F.Column) -> F.Column:
     return F.concat_ws(":", recording_id.cast("string"), frame_id.cast("string"))
 
 
-def frame_messages(frames: DataFrame) -> DataFrame:
+def frame_messages(frames: DataFrame, random_keys: bool = False) -> DataFrame:
     """Messages from frames holding ``samples`` structs of Id and the five measures.
 
-    A null measure is written as JSON null rather than left out.
+    A null measure is written as JSON null rather than left out. Keys are
+    ``recording_id:frame_id`` unless ``random_keys`` asks for a random UUID per message.
     """
     value = F.to_json(F.col(framing.SAMPLES), {"ignoreNullFields": "false"})
+    key = F.expr("uuid()") if random_keys else message_key(F.col("recording_id"), F.col("frame_id"))
     return frames.select(
         "recording_id",
         "frame_id",
-        message_key(F.col("recording_id"), F.col("frame_id")).alias("key"),
+        key.alias("key"),
         value.alias("value"),
         F.col(framing.SAMPLES)[0]["Id"].alias("first_id"),
         F.element_at(framing.SAMPLES, -1)["Id"].alias("last_id"),

@@ -11,7 +11,7 @@ never ranked in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shaftwatch import MEASURES
@@ -228,3 +228,37 @@ def load_report(lines: DataFrame, recordings: DataFrame, frame_length: int) -> D
         F.floor(acc / frame_length).cast("long").alias("frames"),
         (acc % frame_length).cast("long").alias("tail"),
     )
+
+
+def read_line_files(spark, paths, line_sep: str = "\n") -> DataFrame:
+    """Raw text files as the line table: file_name, 1-based line_no and the line.
+
+    Lines keep a trailing carriage return (only ``line_sep`` ends a line). Spark splits
+    large files into blocks; a line's number is the count of lines in earlier blocks of
+    its file (a small table of per-block counts) plus its rank inside its own block, in
+    the order the reader returns it. No task ever numbers a whole file.
+    """
+    raw = (
+        spark.read.option("lineSep", line_sep)
+        .text(paths)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_seq"),
+            F.col("value").alias("line"),
+        )
+    )
+    numbered = with_position(raw, ["file_name", "_split"], "_seq", "_in_split", LINE_BLOCK)
+    per_split = raw.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    # One row per file split.
+    offsets = per_split.select(
+        "file_name", "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    return numbered.join(offsets, ["file_name", "_split"]).select(
+        "file_name",
+        (F.col("_offset") + F.col("_in_split") + 1).cast("long").alias("line_no"),
+        "line",
+    )

@@ -131,3 +131,27 @@ def test_serving_features_hand_worked(spark):
     df = spark.createDataFrame(rows, messages.MESSAGE_SCHEMA)
     out = {r["kafka_offset"]: r["features"] for r in messages.serving_features(messages.decode(df, 8), 8).collect()}
     assert np.allclose(out[0], [1, 16, 0, 1]) and out[1] == [0.0] * 4
+
+
+def test_line_files_round_trip(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "raw-lines")
+    os.makedirs(folder)
+    # Made-up recording files for the test only, one with carriage returns.
+    texts = {
+        "f_0D.csv": "".join(f"{i},600,0.{i},0.2,0.3\n" for i in range(2000)),
+        "g_1E.CSV": "V_in,Measured_RPM\r\n1,2\r\n\r\n3,4\r\n",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = csv_lines.read_line_files(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name, text in texts.items():
+        want = text.split("\n")[:-1]
+        mine = sorted((r["line_no"], r["line"]) for r in got if r["file_name"].endswith(name))
+        assert mine == list(enumerate(want, start=1))

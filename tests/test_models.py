@@ -69,3 +69,25 @@ def test_threshold(spark):
     df = spark.createDataFrame([(0.49,), (0.5,), (float("nan"),), (None,)], "p double")
     got = [r[0] for r in df.select(models.prediction(F.col("p"), F.lit(0.5))).collect()]
     assert got == [0, 1, 0, 0]
+
+
+def test_saved_model_scores_the_same(spark, scratch):
+    import os
+
+    from shaftwatch.plans.training import save_model
+
+    rng = np.random.default_rng(4)
+    layers = [(rng.normal(size=(3, 4)), rng.normal(size=3)), (rng.normal(size=(1, 3)), rng.normal(size=1))]
+    path = os.path.join(scratch, "saved-model")
+    save_model(spark, path, 77, layers, 8, [0.1, 0.2, 0.3, 0.4], [1.0, 2.0, 0.0, 4.0])
+    m = spark.read.parquet(f"{path}/models")
+    p = spark.read.parquet(f"{path}/model_params")
+    (net,) = models.load_networks(m, p, [77])
+    x = rng.normal(size=(5, 4))
+    scaled = (x - np.array([0.1, 0.2, 0.3, 0.4])) / np.array([1.0, 2.0, 1.0, 4.0])
+    w0 = layers[0][0].astype(np.float32).astype(float)
+    w1 = layers[1][0].astype(np.float32).astype(float)
+    z = scaled @ w0.T + layers[0][1]
+    a = np.where(z >= 0, z, 0.05 * z)
+    want = 1 / (1 + np.exp(-(a @ w1.T + layers[1][1])[:, 0]))
+    assert np.allclose(net.probability(x), want)
