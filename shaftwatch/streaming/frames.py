@@ -3,7 +3,8 @@
 A sample's place in a frame is its rank by Id within its recording, which depends on
 the whole table, not on arrival order. The job therefore starts from a position index
 of the sample table (Id -> recording, frame and slot, for samples of complete frames
-only), written once below the checkpoint folder. Streamed rows are joined to it and kept
+only), written once next to the checkpoint folder and partitioned by Id ranges, so that a
+micro-batch reads only the ranges it touches. Streamed rows are joined to it and kept
 in state keyed by (recording_id, frame_id); a frame is emitted when all W slots are
 filled, and its state is removed. State per key never exceeds one frame, a hot
 recording is spread over as many keys as it has frames, and since tails are not in the
@@ -41,6 +42,29 @@ SAMPLE_SCHEMA = StructType(
     + [StructField(m, DoubleType()) for m in MEASURES]
 )
 FRAME_KEYS = ("recording_id", "frame_id", "level", "dataset", "label", "sample_rate_hz")
+ID_RANGE = "id_range"
+# Ids per partition of the position index.
+ID_RANGE_WIDTH = 1 << 24
+
+
+def id_range(ids):
+    return F.floor(ids / F.lit(ID_RANGE_WIDTH)).cast("long")
+
+
+def index_schema() -> StructType:
+    return StructType(
+        [
+            StructField("Id", LongType()),
+            StructField("recording_id", LongType()),
+            StructField("frame_id", LongType()),
+            StructField("slot", IntegerType()),
+            StructField("level", IntegerType()),
+            StructField("dataset", StringType()),
+            StructField("label", IntegerType()),
+            StructField("sample_rate_hz", IntegerType()),
+            StructField(ID_RANGE, LongType()),
+        ]
+    )
 
 
 def position_index(
@@ -156,7 +180,11 @@ def assembled_frames(
     """Complete frames from streamed samples, each emitted once, in the frame layout of
     :func:`shaftwatch.operators.framing.frame_samples` plus labels."""
     cols = list(columns)
-    joined = stream.select("Id", *cols).join(index, "Id")
+    if ID_RANGE in index.columns:
+        stream = stream.withColumn(ID_RANGE, id_range(F.col("Id")))
+        joined = stream.select("Id", ID_RANGE, *cols).join(index, ["Id", ID_RANGE])
+    else:
+        joined = stream.select("Id", *cols).join(index, "Id")
     return joined.groupBy(*FRAME_KEYS).applyInPandasWithState(
         _assembler(int(frame_length), cols),
         _output_schema(cols),

@@ -25,13 +25,20 @@ W = DEFAULT_FRAME_LENGTH
 def _index(
     spark: SparkSession, samples: DataFrame, recordings: DataFrame, frame_length: int, checkpoint: str
 ) -> DataFrame:
-    """The position index, written once per checkpoint and reused after a restart."""
+    """The position index, written once per checkpoint and reused after a restart.
+
+    It is partitioned by ranges of Id, so that joining a micro-batch to it can prune the
+    index to the ranges the micro-batch touches instead of reading all of it.
+    """
     path = f"{checkpoint.rstrip('/')}-positions"
     if not batches.path_exists(spark, f"{path}/_SUCCESS"):
-        sframes.position_index(samples, recordings, frame_length).write.mode(
+        index = sframes.position_index(samples, recordings, frame_length)
+        index.withColumn(sframes.ID_RANGE, sframes.id_range(F.col("Id"))).write.mode(
             "errorifexists"
-        ).parquet(path)
-    return spark.read.parquet(path)
+        ).partitionBy(sframes.ID_RANGE).parquet(path)
+    return spark.read.schema(
+        sframes.index_schema()
+    ).parquet(path)
 
 
 def _assembled(spark, source, samples, recordings, frame_length, checkpoint, columns, max_files):
