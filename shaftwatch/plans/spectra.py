@@ -292,7 +292,7 @@ def build_training_features(
         .unionByName(ev.select(*cols, "v1", "v2", "v3"))
         .select(*cols, features.concat_features(frame_length).alias("raw"))
     ).checkpoint()
-    stats = scaler.fit_exact(raw.where(F.col("split") == "train"), "raw")
+    stats = scaler.fit_exact(raw.where(F.col("split") == "train"), "raw", materialize=False)
     stats.write.mode("errorifexists").parquet(f"{output_path}/scaler_stats")
     arrays = scaler.scaler_arrays(spark_read(raw, f"{output_path}/scaler_stats")).select(
         F.lit(int(frame_length)).alias("frame_length"),
