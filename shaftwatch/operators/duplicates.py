@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shaftwatch import MEASURES
+from shaftwatch.functions.arith import floor_div
 
 
 def first_occurrences(samples: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def late_records(messages: DataFrame, block_size: int = 1 << 16) -> DataFrame:
         *keys,
         "kafka_offset",
         F.col("timestamp").alias("kafka_timestamp"),
-        F.floor(F.col("kafka_offset") / block_size).cast("long").alias("_blk"),
+        floor_div(F.col("kafka_offset"), block_size).alias("_blk"),
     )
     block_max = rec.groupBy(*keys, "_blk").agg(F.max("kafka_timestamp").alias("_bmax"))
     earlier_blocks = (

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shaftwatch import CHANNELS, DEFAULT_FRAME_LENGTH
+from shaftwatch.functions.arith import floor_div
 from shaftwatch.operators.ordering import (
     BLOCK,
     BLOCK_ROWS,
@@ -62,7 +63,7 @@ def frame_samples(
     positioned = with_position(
         samples.select("Id", group, *cols), group, "Id", "sample_idx", block, keep_block=True
     )
-    frame_id = F.floor(F.col("sample_idx") / F.lit(width)).cast("long")
+    frame_id = floor_div(F.col("sample_idx"), width)
     whole = (frame_id * width >= F.col(BLOCK_START)) & (
         (frame_id + 1) * width <= F.col(BLOCK_START) + F.col(BLOCK_ROWS)
     )
@@ -160,7 +161,7 @@ def recording_frame_counts(
         "level",
         "dataset",
         "samples",
-        F.floor(F.col("samples") / width).cast("long").alias("frames"),
+        floor_div(F.col("samples"), width).alias("frames"),
         (F.col("samples") % width).cast("long").alias("tail"),
         (F.col("samples") / F.col("sample_rate_hz")).cast("double").alias("seconds"),
     )

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shaftwatch.functions.arith import floor_div
+
 # Width, in units of the order key, of the ranges that are numbered by one task.
 DEFAULT_BLOCK_SIZE = 1 << 20
 
@@ -34,7 +36,7 @@ def _as_list(cols: str | Sequence[str]) -> list[str]:
 
 
 def block_of(order_col: str, block_size: int) -> Column:
-    return F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
+    return floor_div(F.col(order_col), block_size)
 
 
 def block_offsets(

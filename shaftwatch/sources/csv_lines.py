@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shaftwatch import MEASURES
+from shaftwatch.functions.arith import floor_div
 from shaftwatch.operators.ordering import with_position
 
 # A plain decimal number: optional sign, digits with at most one point, optional exponent.
@@ -225,7 +226,7 @@ def load_report(lines: DataFrame, recordings: DataFrame, frame_length: int) -> D
         F.coalesce(F.col("too_few_fields"), zero).alias("too_few_fields"),
         F.coalesce(F.col("not_numeric"), zero).alias("not_numeric"),
         F.coalesce(F.col("not_finite"), zero).alias("not_finite"),
-        F.floor(acc / frame_length).cast("long").alias("frames"),
+        floor_div(acc, frame_length).alias("frames"),
         (acc % frame_length).cast("long").alias("tail"),
     )
 

@@ -34,6 +34,7 @@ from pyspark.sql.types import (
 )
 
 from shaftwatch import CHANNELS, DEFAULT_FRAME_LENGTH, MEASURES
+from shaftwatch.functions.arith import floor_div
 from shaftwatch.operators import framing
 from shaftwatch.operators.ordering import DEFAULT_BLOCK_SIZE
 
@@ -48,7 +49,7 @@ ID_RANGE_WIDTH = 1 << 24
 
 
 def id_range(ids):
-    return F.floor(ids / F.lit(ID_RANGE_WIDTH)).cast("long")
+    return floor_div(ids, ID_RANGE_WIDTH)
 
 
 def index_schema() -> StructType:
@@ -77,7 +78,7 @@ def position_index(
     width = int(frame_length)
     positioned = framing.sample_positions(samples.select("Id", "recording_id"), block_size)
     counts = samples.groupBy("recording_id").agg(F.count(F.lit(1)).alias("_n"))
-    complete = F.floor(F.col("_n") / width) * width
+    complete = floor_div(F.col("_n"), width) * width
     return (
         positioned.join(counts, "recording_id")
         .where(F.col("sample_idx") < complete)
@@ -89,7 +90,7 @@ def position_index(
         .select(
             "Id",
             "recording_id",
-            F.floor(F.col("sample_idx") / width).cast("long").alias("frame_id"),
+            floor_div(F.col("sample_idx"), width).alias("frame_id"),
             (F.col("sample_idx") % width).cast("int").alias("slot"),
             "level",
             "dataset",
