@@ -1,14 +1,14 @@
 """Frames assembled from the sample table read as a stream.
 
 A sample's place in a frame is its rank by Id within its recording, which depends on
-the whole table, not on arrival order. The job therefore starts from a position index
-of the sample table (Id -> recording, frame and slot, for samples of complete frames
-only), written once next to the checkpoint folder and partitioned by Id ranges, so that a
-micro-batch reads only the ranges it touches. Streamed rows are joined to it and kept
-in state keyed by (recording_id, frame_id); a frame is emitted when all W slots are
-filled, and its state is removed. State per key never exceeds one frame, a hot
-recording is spread over as many keys as it has frames, and since tails are not in the
-index, no state waits for samples that will never come.
+the whole table, not on arrival order. The job therefore starts from a small lookup
+table computed once from the sample table: per (recording, Id block), the Ids at which
+frames start. A streamed sample joins the row of its own block and finds its frame
+there; the lookup has one row per block, not per sample. Samples are kept in state
+keyed by (recording_id, frame_id); a frame is emitted when all W of its samples have
+arrived, sorted by Id, and its state is removed. State per key never exceeds one frame,
+a hot recording is spread over as many keys as it has frames, and tails, which are not
+inside any complete frame, never enter the state.
 
 Sinks are Spark's file sinks with a checkpoint, so a restarted query neither loses nor
 repeats a frame.
@@ -20,7 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
@@ -36,62 +36,64 @@ from pyspark.sql.types import (
 from shaftwatch import CHANNELS, DEFAULT_FRAME_LENGTH, MEASURES
 from shaftwatch.functions.arith import floor_div
 from shaftwatch.operators import framing
-from shaftwatch.operators.ordering import DEFAULT_BLOCK_SIZE
+from shaftwatch.operators.ordering import BLOCK, DEFAULT_BLOCK_SIZE, block_of
 
 SAMPLE_SCHEMA = StructType(
     [StructField("Id", LongType()), StructField("recording_id", LongType())]
     + [StructField(m, DoubleType()) for m in MEASURES]
 )
 FRAME_KEYS = ("recording_id", "frame_id", "level", "dataset", "label", "sample_rate_hz")
-ID_RANGE = "id_range"
-# Ids per partition of the position index.
-ID_RANGE_WIDTH = 1 << 24
 
 
-def id_range(ids):
-    return floor_div(ids, ID_RANGE_WIDTH)
-
-
-def index_schema() -> StructType:
-    return StructType(
-        [
-            StructField("Id", LongType()),
-            StructField("recording_id", LongType()),
-            StructField("frame_id", LongType()),
-            StructField("slot", IntegerType()),
-            StructField("level", IntegerType()),
-            StructField("dataset", StringType()),
-            StructField("label", IntegerType()),
-            StructField("sample_rate_hz", IntegerType()),
-            StructField(ID_RANGE, LongType()),
-        ]
-    )
-
-
-def position_index(
+def frame_lookup(
     samples: DataFrame,
     recordings: DataFrame,
     frame_length: int = DEFAULT_FRAME_LENGTH,
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
-    """Id -> recording, frame, slot and labels, for samples that belong to complete frames."""
+    """Per (recording, Id block): where the frames of that Id range start.
+
+    One row per block holding samples, with the (Id, frame_id) of every frame that starts
+    in the block (at most block_size / W + 1), the frame still running when the block
+    begins, the last Id of the recording's complete frames, and the recording's labels.
+    A streamed sample finds its frame from its own block's row alone: the table has one
+    row per block, not per sample.
+    """
     width = int(frame_length)
-    positioned = framing.sample_positions(samples.select("Id", "recording_id"), block_size)
-    counts = samples.groupBy("recording_id").agg(F.count(F.lit(1)).alias("_n"))
-    complete = floor_div(F.col("_n"), width) * width
-    return (
-        positioned.join(counts, "recording_id")
-        .where(F.col("sample_idx") < complete)
-        .join(
-            recordings.select("recording_id", "level", "dataset", "sample_rate_hz"),
+    keyed = samples.select("Id", "recording_id")
+    positioned = framing.sample_positions(keyed, block_size)
+    counts = keyed.groupBy("recording_id").agg(F.count(F.lit(1)).alias("_n"))
+    inside = positioned.join(counts, "recording_id").where(
+        F.col("sample_idx") < floor_div(F.col("_n"), width) * width
+    )
+    starts = (
+        inside.where(F.pmod(F.col("sample_idx"), F.lit(width)) == 0)
+        .select(
             "recording_id",
-            "left",
+            block_of("Id", block_size).alias(BLOCK),
+            F.struct("Id", floor_div(F.col("sample_idx"), width).alias("frame_id")).alias("_s"),
         )
+        .groupBy("recording_id", BLOCK)
+        .agg(F.array_sort(F.collect_list("_s")).alias("starts"), F.max("_s.frame_id").alias("_top"))
+    )
+    last = inside.groupBy("recording_id").agg(F.max("Id").alias("last_id"))
+    blocks = keyed.select("recording_id", block_of("Id", block_size).alias(BLOCK)).distinct()
+    earlier = Window.partitionBy("recording_id").orderBy(BLOCK).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    table = blocks.join(starts, ["recording_id", BLOCK], "left").withColumn(
+        "running_frame", F.max("_top").over(earlier)
+    )
+    info = recordings.select("recording_id", "level", "dataset", "sample_rate_hz")
+    return (
+        table.join(last, "recording_id")
+        .join(info, "recording_id", "left")
         .select(
-            "Id",
             "recording_id",
-            floor_div(F.col("sample_idx"), width).alias("frame_id"),
-            (F.col("sample_idx") % width).cast("int").alias("slot"),
+            BLOCK,
+            F.coalesce(F.col("starts"), F.array().cast(STARTS_TYPE)).alias("starts"),
+            "running_frame",
+            "last_id",
             "level",
             "dataset",
             framing.label_of(F.col("level")).alias("label"),
@@ -100,9 +102,30 @@ def position_index(
     )
 
 
+STARTS_TYPE = ArrayType(
+    StructType([StructField("Id", LongType()), StructField("frame_id", LongType())])
+)
+
+
+def lookup_schema() -> StructType:
+    return StructType(
+        [
+            StructField("recording_id", LongType()),
+            StructField(BLOCK, LongType()),
+            StructField("starts", STARTS_TYPE),
+            StructField("running_frame", LongType()),
+            StructField("last_id", LongType()),
+            StructField("level", IntegerType()),
+            StructField("dataset", StringType()),
+            StructField("label", IntegerType()),
+            StructField("sample_rate_hz", IntegerType()),
+        ]
+    )
+
+
 def _state_schema(columns: Sequence[str]) -> StructType:
     return StructType(
-        [StructField("slots", ArrayType(IntegerType())), StructField("ids", ArrayType(LongType()))]
+        [StructField("ids", ArrayType(LongType()))]
         + [StructField(c, ArrayType(DoubleType())) for c in columns]
     )
 
@@ -137,23 +160,24 @@ def _assembler(frame_length: int, columns: Sequence[str]):
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         if state.exists:
-            slots, ids, *values = state.get
-            slots, ids = list(slots), list(ids)
+            ids, *values = state.get
+            ids = list(ids)
             values = [list(v) for v in values]
         else:
-            slots, ids, values = [], [], [[] for _ in cols]
+            ids, values = [], [[] for _ in cols]
         for pdf in batches:
-            slots.extend(int(s) for s in pdf["slot"])
             ids.extend(int(i) for i in pdf["Id"])
             for j, c in enumerate(cols):
                 values[j].extend(None if pd.isna(v) else float(v) for v in pdf[c])
-        if len(set(slots)) < frame_length:
-            state.update((slots, ids, *values))
+        # A redelivered sample is counted once.
+        first = {}
+        for i, sample_id in enumerate(ids):
+            first.setdefault(sample_id, i)
+        if len(first) < frame_length:
+            state.update((ids, *values))
             return
-        order = np.argsort(np.asarray(slots), kind="stable")
-        samples = [
-            {"Id": ids[i], **{c: values[j][i] for j, c in enumerate(cols)}} for i in order
-        ]
+        order = sorted(first.items())
+        samples = [{"Id": sid, **{c: values[j][i] for j, c in enumerate(cols)}} for sid, i in order]
         state.remove()
         rec, frame, level, dataset, label, rate = (_plain(k) for k in key)
         yield pd.DataFrame(
@@ -174,19 +198,25 @@ def _assembler(frame_length: int, columns: Sequence[str]):
 
 def assembled_frames(
     stream: DataFrame,
-    index: DataFrame,
+    lookup: DataFrame,
     frame_length: int = DEFAULT_FRAME_LENGTH,
     columns: Sequence[str] = CHANNELS,
+    block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """Complete frames from streamed samples, each emitted once, in the frame layout of
-    :func:`shaftwatch.operators.framing.frame_samples` plus labels."""
+    :func:`shaftwatch.operators.framing.frame_samples` plus labels.
+
+    ``lookup`` is :func:`frame_lookup` of the table with the same ``block_size``.
+    """
     cols = list(columns)
-    if ID_RANGE in index.columns:
-        stream = stream.withColumn(ID_RANGE, id_range(F.col("Id")))
-        joined = stream.select("Id", ID_RANGE, *cols).join(index, ["Id", ID_RANGE])
-    else:
-        joined = stream.select("Id", *cols).join(index, "Id")
-    return joined.groupBy(*FRAME_KEYS).applyInPandasWithState(
+    rows = stream.select("Id", "recording_id", *cols).withColumn(BLOCK, block_of("Id", block_size))
+    joined = rows.join(lookup, ["recording_id", BLOCK])
+    started = F.filter("starts", lambda st: st["Id"] <= F.col("Id"))
+    frame_id = F.coalesce(F.try_element_at(started, F.lit(-1))["frame_id"], F.col("running_frame"))
+    placed = joined.withColumn("frame_id", frame_id).where(
+        (F.col("Id") <= F.col("last_id")) & F.col("frame_id").isNotNull()
+    )
+    return placed.select("Id", *cols, *FRAME_KEYS).groupBy(*FRAME_KEYS).applyInPandasWithState(
         _assembler(int(frame_length), cols),
         _output_schema(cols),
         _state_schema(cols),

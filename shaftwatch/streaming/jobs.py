@@ -16,35 +16,35 @@ from pyspark.sql.types import ArrayType, DoubleType
 from shaftwatch import CHANNELS, DEFAULT_FRAME_LENGTH, MEASURES
 from shaftwatch.functions import spectrum
 from shaftwatch.operators import features, framing, models, publishing, scoring
+from shaftwatch.operators.ordering import DEFAULT_BLOCK_SIZE
 from shaftwatch.sources import batches, messages
 from shaftwatch.streaming import frames as sframes
 
 W = DEFAULT_FRAME_LENGTH
 
 
-def _index(
-    spark: SparkSession, samples: DataFrame, recordings: DataFrame, frame_length: int, checkpoint: str
+def _lookup(
+    spark: SparkSession,
+    samples: DataFrame,
+    recordings: DataFrame,
+    frame_length: int,
+    checkpoint: str,
+    block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
-    """The position index, written once per checkpoint and reused after a restart.
-
-    It is partitioned by ranges of Id, so that joining a micro-batch to it can prune the
-    index to the ranges the micro-batch touches instead of reading all of it.
-    """
-    path = f"{checkpoint.rstrip('/')}-positions"
+    """The frame lookup, written once next to the checkpoint and reused after a restart."""
+    path = f"{checkpoint.rstrip('/')}-frame-starts"
     if not batches.path_exists(spark, f"{path}/_SUCCESS"):
-        index = sframes.position_index(samples, recordings, frame_length)
-        index.withColumn(sframes.ID_RANGE, sframes.id_range(F.col("Id"))).write.mode(
+        sframes.frame_lookup(samples, recordings, frame_length, block_size).write.mode(
             "errorifexists"
-        ).partitionBy(sframes.ID_RANGE).parquet(path)
-    return spark.read.schema(
-        sframes.index_schema()
-    ).parquet(path)
+        ).parquet(path)
+    return spark.read.schema(sframes.lookup_schema()).parquet(path)
 
 
-def _assembled(spark, source, samples, recordings, frame_length, checkpoint, columns, max_files):
+def _assembled(spark, source, samples, recordings, frame_length, checkpoint, columns, max_files,
+               block_size=DEFAULT_BLOCK_SIZE):
     stream = sframes.read_sample_stream(spark, source, max_files)
-    index = _index(spark, samples, recordings, frame_length, checkpoint)
-    return sframes.assembled_frames(stream, index, frame_length, columns)
+    lookup = _lookup(spark, samples, recordings, frame_length, checkpoint, block_size)
+    return sframes.assembled_frames(stream, lookup, frame_length, columns, block_size)
 
 
 def stream_frames(
@@ -57,10 +57,12 @@ def stream_frames(
     frame_length: int = W,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """Frames as their samples complete, appended to ``sink``; returns the sink's rows."""
     frames = _assembled(
-        spark, source, samples, recordings, frame_length, checkpoint, CHANNELS, max_files_per_trigger
+        spark, source, samples, recordings, frame_length, checkpoint, CHANNELS,
+        max_files_per_trigger, block_size,
     )
     out = framing.channel_arrays(frames).select(
         "recording_id", "frame_id", "first_id", "level", "dataset", "label", "v1", "v2", "v3"

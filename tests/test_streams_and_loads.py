@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -26,16 +27,17 @@ def _frames_key(df):
     return sorted((r["recording_id"], r["frame_id"], r["first_id"], tuple(r["v1"])) for r in df.collect())
 
 
-def test_stream_equals_batch_out_of_order_and_after_restart(spark, scratch):
+@pytest.mark.parametrize("block", [3, 1 << 20])
+def test_stream_equals_batch_out_of_order_and_after_restart(spark, scratch, block):
     samples = spark.createDataFrame(made_up_samples(), SCHEMA)
     recs = spark.createDataFrame([(1, 0, "D", 4096), (2, 1, "E", 4096)], "recording_id long, level int, dataset string, sample_rate_hz int")
-    root = os.path.join(scratch, "stream-frames")
+    root = os.path.join(scratch, f"stream-frames-{block}")
     src, sink, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
     _write_parts(samples, src, 6, [5, 4, 3])
-    first = jobs.stream_frames(spark, src, samples, recs, sink, ckpt, frame_length=4)
+    first = jobs.stream_frames(spark, src, samples, recs, sink, ckpt, frame_length=4, block_size=block)
     n_first = first.count()
     _write_parts(samples, src, 6, [2, 1, 0])
-    final = jobs.stream_frames(spark, src, samples, recs, sink, ckpt, frame_length=4)
+    final = jobs.stream_frames(spark, src, samples, recs, sink, ckpt, frame_length=4, block_size=block)
     batch = framing.signal_frames(samples, recs, 4)
     assert n_first <= final.count()
     assert _frames_key(final) == _frames_key(batch)
