@@ -28,7 +28,7 @@ from shaftwatch.operators import framing, publishing
 from shaftwatch.sources import csv_lines
 from shaftwatch.sources.batches import BatchTable, new_batch_id
 
-# Rows per written file, as the reference loader's bulk-copy batches.
+# Rows per written file: the load is appended in batches of this many rows.
 DEFAULT_BATCH_ROWS = 10_000
 SAMPLE_COLUMNS = ("Id", "recording_id", *MEASURES)
 _INTENT_SCHEMA = StructType(

@@ -149,7 +149,7 @@ def read_topic(
     """The sensor topic as a stream: Kafka when options are given, else landed files.
 
     Intake is capped per micro-batch: ``maxOffsetsPerTrigger`` for Kafka (one message,
-    as in the reference), ``maxFilesPerTrigger`` for files.
+    the classic monitoring setting), ``maxFilesPerTrigger`` for files.
     """
     if kafka_options:
         raw = (
