@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from shaftwatch.operators import models
 from shaftwatch.sources import csv_lines, messages
 
 # Made-up raw file lines, one per kind of fault, for the test only.
@@ -155,3 +157,42 @@ def test_line_files_round_trip(spark, scratch):
         want = text.split("\n")[:-1]
         mine = sorted((r["line_no"], r["line"]) for r in got if r["file_name"].endswith(name))
         assert mine == list(enumerate(want, start=1))
+
+
+def test_quarantine_stream_survives_a_restart(spark, scratch):
+    import os
+
+    from shaftwatch.streaming import jobs
+
+    topic = _topic(spark)
+    root = os.path.join(scratch, "quarantine")
+    src, sink, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    topic.where("kafka_offset < 6").coalesce(1).write.parquet(src, mode="append")
+    first = jobs.stream_quarantine(spark, jobs.read_topic(spark, src), sink, ckpt, 4).count()
+    topic.where("kafka_offset >= 6").coalesce(1).write.parquet(src, mode="append")
+    final = jobs.stream_quarantine(spark, jobs.read_topic(spark, src), sink, ckpt, 4)
+    got = sorted((r["kafka_offset"], r["reason"]) for r in final.collect())
+    want = sorted(
+        (r["kafka_offset"], r["reason"])
+        for r in messages.decode(topic, 4).where("reason IS NOT NULL").collect()
+    )
+    assert first == 2 and got == want
+
+
+def test_inference_stream_marks_unusable_records(spark, scratch):
+    import os
+
+    from shaftwatch.streaming import jobs
+    from tests.test_models import _tables
+
+    m, p = _tables(spark)
+    topic = _topic(spark)
+    root = os.path.join(scratch, "inference")
+    topic.coalesce(1).write.parquet(f"{root}/in")
+    out = jobs.stream_inference(spark, jobs.read_topic(spark, f"{root}/in"), m, p, 1, f"{root}/out", f"{root}/ckpt")
+    got = {r["kafka_offset"]: (r["status"], r["prediction"]) for r in out.collect()}
+    assert all(pred == -1 for status, pred in got.values() if status == "invalid")
+    assert all(pred in (0, 1) for status, pred in got.values() if status != "invalid")
+    assert len(got) == len(VALUES)
+    with pytest.raises(models.IncompleteModel):
+        jobs.stream_inference(spark, jobs.read_topic(spark, f"{root}/in"), m, p, 2, f"{root}/out2", f"{root}/ckpt2")
