@@ -53,7 +53,13 @@ def repeated_loads(samples: DataFrame) -> DataFrame:
 
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:
-    """Groups of two or more records with the same topic, key and value bytes."""
+    """Groups of two or more records with the same topic, key and value bytes.
+
+    Values (up to a megabyte each) are grouped by their length and SHA-256 digest rather
+    than by the bytes themselves, so the shuffle carries 40 bytes per record instead of
+    the payload; two different values with the same length and digest are not a
+    practical possibility. A null value groups with null values.
+    """
     earliest = F.min(
         F.struct(
             F.col("timestamp").alias("t"),
@@ -62,7 +68,9 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
         )
     )
     grouped = (
-        messages.groupBy("topic", "key", "value")
+        messages.withColumn("_digest", F.sha2(F.col("value"), 256))
+        .withColumn("_length", F.length("value"))
+        .groupBy("topic", "key", "_length", "_digest")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             earliest.alias("_first"),

@@ -196,3 +196,26 @@ def test_inference_stream_marks_unusable_records(spark, scratch):
     assert len(got) == len(VALUES)
     with pytest.raises(models.IncompleteModel):
         jobs.stream_inference(spark, jobs.read_topic(spark, f"{root}/in"), m, p, 2, f"{root}/out2", f"{root}/ckpt2")
+
+
+def test_redeliveries_compare_whole_values(spark):
+    import datetime
+
+    from shaftwatch.operators import duplicates
+
+    t0 = datetime.datetime(2026, 5, 1)
+    # Made-up topic records: a repeat, a near repeat, two null values and a late copy.
+    rows = [
+        (b"a", b"[1]", "t", 0, 1, t0, 0),
+        (b"a", b"[1]", "t", 1, 7, t0, 0),
+        (b"a", b"[2]", "t", 0, 2, t0, 0),
+        (b"b", None, "t", 0, 3, t0 + datetime.timedelta(seconds=5), 0),
+        (b"b", None, "t", 2, 4, t0 + datetime.timedelta(seconds=1), 0),
+    ]
+    df = spark.createDataFrame(rows, messages.MESSAGE_SCHEMA)
+    got = {r["key"]: r for r in duplicates.redelivered_messages(df).collect()}
+    assert set(got) == {"a", "b"}
+    assert (got["a"]["copies"], got["a"]["first_partition"], got["a"]["first_offset"]) == (2, 0, 1)
+    assert (got["b"]["first_partition"], got["b"]["first_offset"]) == (2, 4)
+    late = duplicates.late_records(df).collect()
+    assert [(r["kafka_partition"], r["kafka_offset"]) for r in late] == []
