@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shaftwatch import DEFAULT_FRAME_LENGTH
 from shaftwatch.operators import publishing
-from shaftwatch.plans.csv import VALID_NUMERIC_ROWS_SQL
 from shaftwatch.session import fresh_dir
 from shaftwatch.tables import read_table
 
@@ -53,33 +52,3 @@ HAVING count(*) = {frame_length}
 
 
 PUBLISH_FRAME_MESSAGES_SQL = frame_messages_sql()
-
-NEW_SAMPLE_ROWS_SQL = f"""
-WITH v AS ({VALID_NUMERIC_ROWS_SQL})
-SELECT (SELECT max(Id) FROM vibration_samples)
-         + row_number() OVER (ORDER BY v.file_name, v.line_no) AS Id,
-       r.recording_id, v.file_name, v.line_no, v.V_in, v.Measured_RPM,
-       v.Vibration_1, v.Vibration_2, v.Vibration_3
-FROM v LEFT JOIN recordings r ON r.source_file = v.file_name
-"""
-
-LOADED_FRAME_MESSAGES_SQL = f"""
-WITH n AS ({NEW_SAMPLE_ROWS_SQL}),
-p AS (
-  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS pos
-  FROM n WHERE recording_id IS NOT NULL
-)
-SELECT recording_id, pos // {W} AS frame_id,
-       CAST(recording_id AS VARCHAR) || ':' || CAST(pos // {W} AS VARCHAR) AS key,
-       to_json(list({{'Id': Id, 'V_in': V_in, 'Measured_RPM': Measured_RPM,
-                      'Vibration_1': Vibration_1, 'Vibration_2': Vibration_2,
-                      'Vibration_3': Vibration_3}} ORDER BY Id))::VARCHAR AS value,
-       CAST(count(*) AS INTEGER) AS n_samples
-FROM p GROUP BY file_name, recording_id, pos // {W}
-HAVING count(*) = {W}
-"""
-
-SAMPLE_TABLE_SQL = """
-SELECT Id, recording_id, V_in, Measured_RPM, Vibration_1, Vibration_2, Vibration_3
-FROM vibration_samples
-"""
