@@ -236,15 +236,24 @@ def read_sample_stream(
     )
 
 
-def run_to_sink(frames: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Append a streaming DataFrame to a Parquet sink; with ``available_now`` process what
-    has arrived and stop. Returns the query (already finished when ``available_now``)."""
-    writer = (
-        frames.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+def run_to_sink(
+    frames: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    sink_format: str = "parquet",
+):
+    """Append a streaming DataFrame to a sink; with ``available_now`` process what has
+    arrived and stop, otherwise run on a one-second trigger. Returns the query.
+
+    ``sink_format`` "parquet" (the default) is an exactly-once file sink at ``sink``;
+    "console" prints every micro-batch in full, for watching a monitor by hand.
+    """
+    writer = frames.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    if sink_format == "console":
+        writer = writer.format("console").option("truncate", "false").option("numRows", 20)
+    else:
+        writer = writer.format(sink_format).option("path", sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 second"
     )
