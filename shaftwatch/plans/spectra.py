@@ -397,3 +397,72 @@ FROM x GROUP BY ALL
 
 
 SHAFT_ORDER_AMPLITUDE_SQL = shaft_order_amplitude_sql()
+
+
+BASELINE_FRAMES = 60
+
+
+def frame_rms_trend(
+    spark: SparkSession,
+    tables_dir: str,
+    frame_length: int = W,
+    baseline_frames: int = BASELINE_FRAMES,
+) -> DataFrame:
+    """RMS of each channel frame by frame, against the recording's opening baseline.
+
+    Per clean frame of a known recording and channel: rms = sqrt(mean of squares);
+    baseline_rms = the mean rms over the recording's first ``baseline_frames`` frames
+    (one minute of one-second frames); drift = rms / baseline_rms, null when the baseline
+    is 0. A shaft that degrades during a run shows as a drift growing above 1.
+    """
+    frames = clean_signal_frames(spark, tables_dir, frame_length).where(F.col("dataset").isNotNull())
+
+    def rms(col: str):
+        squares = F.aggregate(F.transform(col, lambda x: x * x), F.lit(0.0), lambda a, b: a + b)
+        return F.sqrt(squares / F.size(col))
+
+    per = frames.select(
+        "recording_id",
+        "frame_id",
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("channel"), rms(f"v{c}").alias("rms")) for c in (1, 2, 3)])
+        ).alias("_r"),
+    ).select("recording_id", "frame_id", F.col("_r.channel").alias("channel"), F.col("_r.rms").alias("rms"))
+    # One row per recording and channel.
+    baseline = (
+        per.where(F.col("frame_id") < baseline_frames)
+        .groupBy("recording_id", "channel")
+        .agg(F.avg("rms").alias("baseline_rms"))
+    )
+    return per.join(baseline, ["recording_id", "channel"]).select(
+        "recording_id",
+        "frame_id",
+        "channel",
+        "rms",
+        "baseline_rms",
+        F.when(F.col("baseline_rms") != 0, F.col("rms") / F.col("baseline_rms")).alias("drift"),
+    )
+
+
+def frame_rms_trend_sql(frame_length: int = W, baseline_frames: int = BASELINE_FRAMES) -> str:
+    return f"""
+WITH f AS ({clean_frames_sql(frame_length)}),
+x AS (
+  SELECT recording_id, frame_id, 1 AS channel, unnest(v1) AS x FROM f WHERE dataset IS NOT NULL
+  UNION ALL
+  SELECT recording_id, frame_id, 2, unnest(v2) FROM f WHERE dataset IS NOT NULL
+  UNION ALL
+  SELECT recording_id, frame_id, 3, unnest(v3) FROM f WHERE dataset IS NOT NULL
+),
+r AS (SELECT recording_id, frame_id, channel, sqrt(avg(x * x)) AS rms FROM x GROUP BY ALL),
+b AS (
+  SELECT recording_id, channel, avg(rms) AS baseline_rms FROM r
+  WHERE frame_id < {baseline_frames} GROUP BY ALL
+)
+SELECT r.recording_id, r.frame_id, CAST(r.channel AS INTEGER) AS channel, r.rms, b.baseline_rms,
+       CASE WHEN b.baseline_rms <> 0 THEN r.rms / b.baseline_rms END AS drift
+FROM r JOIN b USING (recording_id, channel)
+"""
+
+
+FRAME_RMS_TREND_SQL = frame_rms_trend_sql()
