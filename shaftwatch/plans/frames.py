@@ -208,3 +208,45 @@ FROM e WHERE n // 5 > 0 AND pos < 5 * (n // 5)
 
 
 VALIDATION_SUBSETS_SQL = validation_subsets_sql()
+
+
+STUCK_MIN_SAMPLES = 16
+
+
+def stuck_channel_spans(
+    spark: SparkSession, tables_dir: str, min_samples: int = STUCK_MIN_SAMPLES
+) -> DataFrame:
+    """Stretches where a channel repeats exactly the same value sample after sample."""
+    from shaftwatch.operators.runs import repeated_value_runs
+
+    samples = read_table(spark, tables_dir, "vibration_samples")
+    return repeated_value_runs(samples, min_samples)
+
+
+def stuck_channel_spans_sql(min_samples: int = STUCK_MIN_SAMPLES) -> str:
+    return f"""
+WITH pos AS (
+  SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY Id) - 1 AS sample_idx
+  FROM vibration_samples
+),
+l AS (
+  SELECT recording_id, Id, sample_idx, 1 AS channel, Vibration_1 AS value FROM pos
+  UNION ALL SELECT recording_id, Id, sample_idx, 2, Vibration_2 FROM pos
+  UNION ALL SELECT recording_id, Id, sample_idx, 3, Vibration_3 FROM pos
+),
+s AS (
+  SELECT *, CASE WHEN value IS NULL OR lag(value) OVER w IS NULL OR value <> lag(value) OVER w
+                 THEN 1 ELSE 0 END AS st
+  FROM l WINDOW w AS (PARTITION BY recording_id, channel ORDER BY Id)
+),
+r AS (
+  SELECT *, sum(st) OVER (PARTITION BY recording_id, channel ORDER BY Id) AS run FROM s
+)
+SELECT recording_id, CAST(channel AS INTEGER) AS channel, min(Id) AS start_id, max(Id) AS end_id,
+       min(sample_idx) AS start_idx, count(*) AS n_samples, min(value) AS value
+FROM r WHERE value IS NOT NULL
+GROUP BY recording_id, channel, run HAVING count(*) >= {min_samples}
+"""
+
+
+STUCK_CHANNEL_SPANS_SQL = stuck_channel_spans_sql()

@@ -125,3 +125,40 @@ def test_repeated_loads(samples):
     assert report[2]["first_repeat_id"] == first
     kept = duplicates.first_occurrences(samples).where("recording_id = 2").count()
     assert kept == report[2]["distinct_rows"] == len(seen)
+
+
+def _brute_runs(rows, min_length):
+    out = set()
+    by_rec = {}
+    for r in sorted(rows):
+        by_rec.setdefault(r[1], []).append(r)
+    for rec, rs in by_rec.items():
+        for ch in (1, 2, 3):
+            i = 0
+            while i < len(rs):
+                j = i
+                v = rs[i][3 + ch]
+                while v is not None and j + 1 < len(rs) and rs[j + 1][3 + ch] == v:
+                    j += 1
+                if v is not None and j - i + 1 >= min_length:
+                    out.add((rec, ch, rs[i][0], rs[j][0], i, j - i + 1, v))
+                i = j + 1
+    return out
+
+
+@pytest.mark.parametrize("block", [2, 5, 1 << 20])
+def test_repeated_value_runs(spark, block):
+    from shaftwatch.operators.runs import repeated_value_runs
+
+    # Made-up samples: stuck stretches that cross Id blocks, with nulls and Id gaps.
+    rows, i = [], 0
+    for rec in (1, 2):
+        for k in range(40):
+            stuck = 10 <= k < 22
+            v3 = 0.0 if stuck else float(k % 7)
+            v1 = None if k == 15 else (5.0 if 25 <= k < 31 else float(k))
+            rows.append((i, rec, 1.0, 1.0, v1, float(k // 20), v3))
+            i += 3 if k % 9 == 0 else 1
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {tuple(r) for r in repeated_value_runs(df, 4, block).collect()}
+    assert got == _brute_runs(rows, 4)
