@@ -466,3 +466,92 @@ FROM r JOIN b USING (recording_id, channel)
 
 
 FRAME_RMS_TREND_SQL = frame_rms_trend_sql()
+
+
+def machine_spectrum_drift(spark: SparkSession, tables_dir: str, frame_length: int = W) -> DataFrame:
+    """Per machine, the mean spectrum of its newest recording against its balanced ones.
+
+    For each machine whose newest recording (latest started_at, ties to the largest id)
+    has clean frames and which has other balanced (level 0) recordings with clean frames:
+    per channel and bin, the newest recording's mean magnitude, the mean over the frames
+    of those balanced recordings, and their ratio (null when the baseline is 0). Bins
+    where an unbalanced shaft departs from its balanced past stand out as ratios above 1.
+    """
+    recordings = read_table(spark, tables_dir, "recordings")
+    frames = clean_signal_frames(spark, tables_dir, frame_length).where(F.col("dataset").isNotNull())
+    spectra = features.with_channel_spectra(frames, frame_length)
+    per_channel = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("channel"), F.col(f"s{c}").alias("s")) for c in (1, 2, 3)])
+    ).alias("_c")
+    bins = spectra.select("recording_id", per_channel).select(
+        "recording_id",
+        F.col("_c.channel").cast("int").alias("channel"),
+        F.posexplode("_c.s").alias("bin", "m"),
+    )
+    # Per recording, channel and bin: partial sums folded map-side before the shuffle.
+    sums = bins.groupBy("recording_id", "channel", "bin").agg(
+        F.sum("m").alias("_sum"), F.count(F.lit(1)).alias("_n")
+    )
+    with_frames = sums.select("recording_id").distinct()
+    recs = recordings.join(with_frames, "recording_id").select(
+        "recording_id", "machine_id", "level", "started_at"
+    )
+    newest = recs.groupBy("machine_id").agg(
+        F.max_by("recording_id", F.struct("started_at", "recording_id")).alias("newest_id")
+    )
+    roles = recs.join(newest, "machine_id")
+    latest = roles.where(F.col("recording_id") == F.col("newest_id")).select("recording_id", "machine_id")
+    base = roles.where((F.col("recording_id") != F.col("newest_id")) & (F.col("level") == 0)).select(
+        "recording_id", "machine_id"
+    )
+    now = sums.join(latest, "recording_id").select(
+        "machine_id", F.col("recording_id").alias("newest_recording_id"), "channel", "bin",
+        (F.col("_sum") / F.col("_n")).alias("newest_mean"),
+    )
+    past = (
+        sums.join(base, "recording_id")
+        .groupBy("machine_id", "channel", "bin")
+        .agg((F.sum("_sum") / F.sum("_n")).alias("baseline_mean"))
+    )
+    return now.join(past, ["machine_id", "channel", "bin"]).select(
+        "machine_id",
+        "newest_recording_id",
+        "channel",
+        F.col("bin").cast("int").alias("bin"),
+        "newest_mean",
+        "baseline_mean",
+        F.when(F.col("baseline_mean") != 0, F.col("newest_mean") / F.col("baseline_mean")).alias("ratio"),
+    )
+
+
+def machine_spectrum_drift_sql(frame_length: int = W) -> str:
+    return f"""
+WITH d AS ({channel_dft_sql(frame_length)}),
+k AS (SELECT d.* FROM d JOIN recordings r USING (recording_id)),
+s AS (SELECT recording_id, c, k, sum(m) AS sm, count(*) AS n FROM k GROUP BY ALL),
+recs AS (
+  SELECT r.recording_id, r.machine_id, r.level, r.started_at FROM recordings r
+  WHERE r.recording_id IN (SELECT recording_id FROM s)
+),
+newest AS (
+  SELECT machine_id, arg_max(recording_id, (started_at, recording_id)) AS newest_id
+  FROM recs GROUP BY machine_id
+),
+now AS (
+  SELECT n.machine_id, s.recording_id AS newest_recording_id, s.c, s.k, s.sm / s.n AS newest_mean
+  FROM s JOIN newest n ON n.newest_id = s.recording_id
+),
+past AS (
+  SELECT n.machine_id, s.c, s.k, sum(s.sm) / sum(s.n) AS baseline_mean
+  FROM s JOIN recs r USING (recording_id) JOIN newest n ON n.machine_id = r.machine_id
+  WHERE r.level = 0 AND r.recording_id <> n.newest_id
+  GROUP BY ALL
+)
+SELECT now.machine_id, newest_recording_id, CAST(now.c AS INTEGER) AS channel,
+       CAST(now.k AS INTEGER) AS bin, newest_mean, baseline_mean,
+       CASE WHEN baseline_mean <> 0 THEN newest_mean / baseline_mean END AS ratio
+FROM now JOIN past ON past.machine_id = now.machine_id AND past.c = now.c AND past.k = now.k
+"""
+
+
+MACHINE_SPECTRUM_DRIFT_SQL = machine_spectrum_drift_sql()

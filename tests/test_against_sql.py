@@ -27,6 +27,7 @@ CASES = {
     "shaft_order_amplitude": (lambda s, d: spectra.shaft_order_amplitude(s, d, W), lambda: spectra.shaft_order_amplitude_sql(W)),
     "shaft_order_amplitude_4096": (lambda s, d: spectra.shaft_order_amplitude(s, d), lambda: spectra.SHAFT_ORDER_AMPLITUDE_SQL),
     "frame_rms_trend": (lambda s, d: spectra.frame_rms_trend(s, d, W, 10), lambda: spectra.frame_rms_trend_sql(W, 10)),
+    "machine_spectrum_drift": (lambda s, d: spectra.machine_spectrum_drift(s, d, W), lambda: spectra.machine_spectrum_drift_sql(W)),
     "robust_scaler_fit": (lambda s, d: spectra.robust_scaler_fit(s, d, W), lambda: spectra.robust_scaler_fit_sql(W)),
     "model_integrity": (lambda s, d: models.model_integrity(s, d), lambda: models.MODEL_INTEGRITY_SQL),
     "score_frames": (lambda s, d: models.score_frames(s, d, MODEL), lambda: models.score_frames_sql(MODEL, W)),
