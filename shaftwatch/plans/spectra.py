@@ -555,3 +555,71 @@ FROM now JOIN past ON past.machine_id = now.machine_id AND past.c = now.c AND pa
 
 
 MACHINE_SPECTRUM_DRIFT_SQL = machine_spectrum_drift_sql()
+
+
+# Frequency bands in hertz, [low, high): low-frequency, shaft-order, bearing and high band.
+BANDS_HZ = ((10.0, 100.0), (100.0, 500.0), (500.0, 1000.0), (1000.0, 2048.0))
+
+
+def spectral_band_energy(
+    spark: SparkSession, tables_dir: str, frame_length: int = W, bands=BANDS_HZ
+) -> DataFrame:
+    """Per clean frame of a known recording, channel and frequency band: the signal's
+    mean-square value carried by that band, 2 * sum(|X[k]|^2) / W^2 over its bins (by
+    Parseval's identity the bands of a full spectrum add up to the frame's mean square,
+    apart from the DC and Nyquist bins)."""
+    frames = clean_signal_frames(spark, tables_dir, frame_length).join(
+        read_table(spark, tables_dir, "recordings").select("recording_id"), "recording_id"
+    )
+    spectra = features.with_channel_spectra(frames, frame_length)
+    per_channel = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("channel"), F.col(f"s{c}").alias("s")) for c in (1, 2, 3)])
+    ).alias("_c")
+    rows = spectra.select("recording_id", "frame_id", "sample_rate_hz", per_channel)
+    band_list = F.array(
+        *[F.struct(F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi")) for lo, hi in bands]
+    )
+    hz = F.lit(float(frame_length))
+
+    def energy(b):
+        bins = F.filter(
+            F.transform("_c.s", lambda m, k: F.struct(m.alias("m"), (k * F.col("sample_rate_hz") / hz).alias("f"))),
+            lambda x: (x["f"] >= b["lo"]) & (x["f"] < b["hi"]),
+        )
+        total = F.aggregate(bins, F.lit(0.0), lambda acc, x: acc + x["m"] * x["m"])
+        return F.struct(b["lo"].alias("lo"), b["hi"].alias("hi"), (2 * total / (hz * hz)).alias("e"))
+
+    out = rows.select(
+        "recording_id",
+        "frame_id",
+        F.col("_c.channel").cast("int").alias("channel"),
+        F.explode(F.transform(band_list, energy)).alias("_b"),
+    )
+    return out.select(
+        "recording_id",
+        "frame_id",
+        "channel",
+        F.col("_b.lo").alias("band_low_hz"),
+        F.col("_b.hi").alias("band_high_hz"),
+        F.col("_b.e").alias("energy"),
+    )
+
+
+def spectral_band_energy_sql(frame_length: int = W, bands=BANDS_HZ) -> str:
+    values = ", ".join(f"({float(lo)}, {float(hi)})" for lo, hi in bands)
+    return f"""
+WITH d AS ({channel_dft_sql(frame_length)}),
+k AS (
+  SELECT d.*, r.sample_rate_hz * d.k / {float(frame_length)} AS f
+  FROM d JOIN recordings r USING (recording_id)
+),
+b(lo, hi) AS (VALUES {values})
+SELECT k.recording_id, k.frame_id, CAST(k.c AS INTEGER) AS channel, b.lo AS band_low_hz,
+       b.hi AS band_high_hz,
+       2 * coalesce(sum(k.m * k.m) FILTER (WHERE k.f >= b.lo AND k.f < b.hi), 0)
+         / ({float(frame_length)} * {float(frame_length)}) AS energy
+FROM k, b GROUP BY k.recording_id, k.frame_id, k.c, b.lo, b.hi
+"""
+
+
+SPECTRAL_BAND_ENERGY_SQL = spectral_band_energy_sql()
