@@ -253,6 +253,7 @@ def subset_accuracy(
 
 def _models_of_length(spark: SparkSession, tables_dir: str, frame_length: int) -> list[int]:
     models_df, _ = _model_tables(spark, tables_dir)
+    # One row per saved model of this frame length.
     rows = models_df.where(F.col("frame_length") == frame_length).select("model_id").collect()
     return sorted(int(r[0]) for r in rows)
 

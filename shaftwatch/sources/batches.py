@@ -81,6 +81,7 @@ class BatchTable:
         commits = self.commits()
         if commits is not None:
             intents = intents.join(commits.select("batch").distinct(), "batch", "left_anti")
+        # One row per file of a batch that a stopped run left unfinished.
         return intents.collect()
 
     def record_intent(self, batch: str, record: DataFrame) -> None:

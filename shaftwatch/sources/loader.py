@@ -140,6 +140,7 @@ def _committed_batches(table: BatchTable) -> set[str]:
     commits = table.commits()
     if commits is None:
         return set()
+    # One row per committed batch.
     return {r[0] for r in commits.select("batch").distinct().collect()}
 
 
