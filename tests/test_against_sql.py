@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from shaftwatch.plans import csv, frames, messages, models, spectra
+from shaftwatch.plans import csv, frames, messages, models, reports, spectra
 from tests.conftest import duck
 from tests.helpers import assert_same
 
@@ -29,6 +29,7 @@ CASES = {
     "frame_rms_trend": (lambda s, d: spectra.frame_rms_trend(s, d, W, 10), lambda: spectra.frame_rms_trend_sql(W, 10)),
     "machine_spectrum_drift": (lambda s, d: spectra.machine_spectrum_drift(s, d, W), lambda: spectra.machine_spectrum_drift_sql(W)),
     "spectral_band_energy": (lambda s, d: spectra.spectral_band_energy(s, d, W, ((1.0, 200.0), (200.0, 4096.0))), lambda: spectra.spectral_band_energy_sql(W, ((1.0, 200.0), (200.0, 4096.0)))),
+    "recording_health_report": (lambda s, d: reports.recording_health_report(s, d), lambda: reports.RECORDING_HEALTH_REPORT_SQL),
     "robust_scaler_fit": (lambda s, d: spectra.robust_scaler_fit(s, d, W), lambda: spectra.robust_scaler_fit_sql(W)),
     "model_integrity": (lambda s, d: models.model_integrity(s, d), lambda: models.MODEL_INTEGRITY_SQL),
     "score_frames": (lambda s, d: models.score_frames(s, d, MODEL), lambda: models.score_frames_sql(MODEL, W)),
