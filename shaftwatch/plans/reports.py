@@ -76,3 +76,61 @@ LEFT JOIN d USING (recording_id) LEFT JOIN u USING (recording_id)
 
 
 RECORDING_HEALTH_REPORT_SQL = recording_health_report_sql()
+
+
+def weekly_unbalance_trend(
+    spark: SparkSession, tables_dir: str, model_id: int = models.DEFAULT_MODEL_ID
+) -> DataFrame:
+    """Per machine and calendar week (Monday start, UTC) of the recordings' start times:
+    recordings, frames scored, invalid and unbalanced frames and the unbalanced share
+    under ``model_id``, so that a machine's drift toward unbalance shows over months."""
+    from shaftwatch.tables import read_table
+
+    rate = models.recording_unbalance_rate(spark, tables_dir, model_id).where(
+        F.col("machine_id").isNotNull()
+    )
+    starts = read_table(spark, tables_dir, "recordings").select("recording_id", "started_at")
+    weekly = (
+        rate.join(starts, "recording_id")
+        .withColumn("week_start", _utc_week_start(F.col("started_at")))
+        .groupBy("machine_id", "week_start")
+        .agg(
+            F.count(F.lit(1)).alias("recordings"),
+            F.sum("frames").alias("frames"),
+            F.sum("invalid").alias("invalid"),
+            F.sum("unbalanced").alias("unbalanced"),
+        )
+    )
+    return weekly.withColumn(
+        "unbalanced_share",
+        F.when(
+            F.col("frames") - F.col("invalid") > 0,
+            F.col("unbalanced") / (F.col("frames") - F.col("invalid")),
+        ),
+    )
+
+
+def _utc_week_start(ts):
+    """The Monday (UTC) of a timestamp's week, whatever the session time zone: days since
+    1970-01-01, a Thursday, minus the days since the last Monday."""
+    days = F.floor(F.unix_seconds(ts) / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days - F.pmod(days + 3, F.lit(7)))
+
+
+def weekly_unbalance_trend_sql(model_id: int = models.DEFAULT_MODEL_ID) -> str:
+    return f"""
+WITH u AS ({models.recording_unbalance_rate_sql(model_id)}),
+w AS (
+  SELECT u.machine_id, CAST(date_trunc('week', r.started_at AT TIME ZONE 'UTC') AS DATE) AS week_start,
+         count(*) AS recordings, sum(u.frames) AS frames, sum(u.invalid) AS invalid,
+         sum(u.unbalanced) AS unbalanced
+  FROM u JOIN recordings r USING (recording_id)
+  WHERE u.machine_id IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT *, CASE WHEN frames - invalid > 0 THEN unbalanced / (frames - invalid) END AS unbalanced_share
+FROM w
+"""
+
+
+WEEKLY_UNBALANCE_TREND_SQL = weekly_unbalance_trend_sql()
