@@ -117,9 +117,10 @@ def _utc_week_start(ts):
     return F.date_add(F.lit("1970-01-01").cast("date"), days - F.pmod(days + 3, F.lit(7)))
 
 
-def weekly_unbalance_trend_sql(model_id: int = models.DEFAULT_MODEL_ID) -> str:
+def weekly_unbalance_trend_sql(model_id: int = models.DEFAULT_MODEL_ID, frame_length: int = W) -> str:
+    """``frame_length`` is the model's frame length."""
     return f"""
-WITH u AS ({models.recording_unbalance_rate_sql(model_id)}),
+WITH u AS ({models.recording_unbalance_rate_sql(model_id, frame_length)}),
 w AS (
   SELECT u.machine_id, CAST(date_trunc('week', r.started_at AT TIME ZONE 'UTC') AS DATE) AS week_start,
          count(*) AS recordings, sum(u.frames) AS frames, sum(u.invalid) AS invalid,

@@ -30,7 +30,7 @@ CASES = {
     "machine_spectrum_drift": (lambda s, d: spectra.machine_spectrum_drift(s, d, W), lambda: spectra.machine_spectrum_drift_sql(W)),
     "spectral_band_energy": (lambda s, d: spectra.spectral_band_energy(s, d, W, ((1.0, 200.0), (200.0, 4096.0))), lambda: spectra.spectral_band_energy_sql(W, ((1.0, 200.0), (200.0, 4096.0)))),
     "recording_health_report": (lambda s, d: reports.recording_health_report(s, d), lambda: reports.RECORDING_HEALTH_REPORT_SQL),
-    "weekly_unbalance_trend": (lambda s, d: reports.weekly_unbalance_trend(s, d, MODEL), lambda: reports.weekly_unbalance_trend_sql(MODEL)),
+    "weekly_unbalance_trend": (lambda s, d: reports.weekly_unbalance_trend(s, d, MODEL), lambda: reports.weekly_unbalance_trend_sql(MODEL, W)),
     "robust_scaler_fit": (lambda s, d: spectra.robust_scaler_fit(s, d, W), lambda: spectra.robust_scaler_fit_sql(W)),
     "model_integrity": (lambda s, d: models.model_integrity(s, d), lambda: models.MODEL_INTEGRITY_SQL),
     "score_frames": (lambda s, d: models.score_frames(s, d, MODEL), lambda: models.score_frames_sql(MODEL, W)),
