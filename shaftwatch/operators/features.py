@@ -151,3 +151,39 @@ def order_amplitudes(spectra: DataFrame, frame_length: int, orders=ORDERS) -> Da
             F.element_at("_c.s", F.col("bin") + 1).alias("magnitude"),
         )
     )
+
+
+def band_energies(spectra: DataFrame, frame_length: int, bands) -> DataFrame:
+    """Per frame, channel and band [low, high) in hertz: 2 * sum(|X[k]|^2) / W^2 over the
+    band's bins, the mean-square value the band carries. Needs s1..s3 and sample_rate_hz."""
+    per_channel = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("channel"), F.col(f"s{c}").alias("s")) for c in (1, 2, 3)])
+    ).alias("_c")
+    rows = spectra.select("recording_id", "frame_id", "sample_rate_hz", per_channel)
+    band_list = F.array(
+        *[F.struct(F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi")) for lo, hi in bands]
+    )
+    w = F.lit(float(frame_length))
+
+    def energy(b):
+        bins = F.filter(
+            F.transform("_c.s", lambda m, k: F.struct(m.alias("m"), (k * F.col("sample_rate_hz") / w).alias("f"))),
+            lambda x: (x["f"] >= b["lo"]) & (x["f"] < b["hi"]),
+        )
+        total = F.aggregate(bins, F.lit(0.0), lambda acc, x: acc + x["m"] * x["m"])
+        return F.struct(b["lo"].alias("lo"), b["hi"].alias("hi"), (2 * total / (w * w)).alias("e"))
+
+    out = rows.select(
+        "recording_id",
+        "frame_id",
+        F.col("_c.channel").cast("int").alias("channel"),
+        F.explode(F.transform(band_list, energy)).alias("_b"),
+    )
+    return out.select(
+        "recording_id",
+        "frame_id",
+        "channel",
+        F.col("_b.lo").alias("band_low_hz"),
+        F.col("_b.hi").alias("band_high_hz"),
+        F.col("_b.e").alias("energy"),
+    )

@@ -98,3 +98,19 @@ def test_fit_length(spark):
     df = spark.createDataFrame([([1.0, 2.0],), ([1.0, 2.0, 3.0, 4.0, 5.0],)], "v array<double>")
     got = [r[0] for r in df.select(spectrum.fit_length(F.col("v"), 4)).collect()]
     assert got == [[1.0, 2.0, 0.0, 0.0], [1.0, 2.0, 3.0, 4.0]]
+
+
+def test_band_energy_of_a_sine(spark):
+    t = np.arange(1024) / 1024
+    x = 0.5 * np.sin(2 * np.pi * 50 * t)
+    df = spark.createDataFrame(
+        [(1, 0, 1024, x.tolist(), [0.0] * 1024, [0.0] * 1024)],
+        "recording_id long, frame_id long, sample_rate_hz int, v1 array<double>, v2 array<double>, v3 array<double>",
+    )
+    spectra = features.with_channel_spectra(df, 1024)
+    got = {
+        (r["channel"], r["band_low_hz"]): r["energy"]
+        for r in features.band_energies(spectra, 1024, ((10.0, 100.0), (100.0, 512.0))).collect()
+    }
+    assert np.isclose(got[(1, 10.0)], 0.125) and np.isclose(got[(1, 100.0)], 0.0, atol=1e-12)
+    assert got[(2, 10.0)] == 0.0
