@@ -80,14 +80,14 @@ class Profiler:
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def chunks(texts: pd.Series, most: int = CHUNK_CHARS) -> Iterator[list[str | None]]:
-    """The texts in order, in lists of about ``most`` characters."""
+def chunks(texts: pd.Series, most: int = CHUNK_CHARS, texts_most: int = 256) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about ``most`` characters and ``texts_most`` texts at most."""
     some: list[str | None] = []
     size = 0
     for text in texts:
         some.append(text)
         size += len(text or "")
-        if size >= most or len(some) >= 256:
+        if size >= most or len(some) >= texts_most:
             yield some
             some, size = [], 0
     if some:
