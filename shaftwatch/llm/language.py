@@ -24,6 +24,9 @@ DIMENSIONS = 1024
 SYMBOLS = 509
 #: Training texts of each language, about.
 PER_LANGUAGE = 1500
+#: Texts from this length on need this cosine with a language to count as written in it.
+JUDGED_CHARS = 500
+LEAST_SCORE = 0.35
 #: Letters and n-grams handled at once, which bounds the memory of a task.
 CHUNK_CHARS = 500_000
 CHUNK_GRAMS = 4096
@@ -156,6 +159,30 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
 
 
+def in_known_language(
+    docs: DataFrame, model: LanguageModel, least: float = LEAST_SCORE, judged_chars: int = JUDGED_CHARS
+) -> DataFrame:
+    """The rows of ``docs`` that are running text in a known language, with all columns.
+
+    Texts without letters go, and so do texts of ``judged_chars`` characters or more that
+    resemble no language (a cosine under ``least``), such as one word over and over. Shorter
+    texts resemble their language too loosely to be judged, and stay.
+    """
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        profiler, found = Profiler(), []
+        for some in chunks(texts):
+            names, scores = model.identify(profiler, some)
+            found += [
+                name != UNKNOWN and (score >= least or len(text or "") < judged_chars)
+                for name, score, text in zip(names, scores, some)
+            ]
+        return pd.Series(found, dtype=bool)
+
+    return docs.where(known("text"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learnt from the documents that are not held out."""
     docs = read_table(spark, tables_dir, "documents")

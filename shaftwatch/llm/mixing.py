@@ -118,6 +118,36 @@ def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     return left.select("source", (F.col("limit") + nearer.cast("long")).alias("limit"))
 
 
+def _place() -> Column:
+    """A document's place in the order in which the mix takes documents."""
+    drawn = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit("mix"))
+    return F.shiftrightunsigned(drawn, 64 - DIGIT_BITS * LEVELS)
+
+
+def _planned(docs: DataFrame, weights: Sequence[float], share: float, most_repeats: float) -> tuple[DataFrame, DataFrame]:
+    """Size and place of every document, and per source its target, whole rounds and limit."""
+    sized = docs.select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"), _place().alias("place")
+    ).checkpoint()
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    rounds = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
+    targets = source_targets(sizes, weights, share, most_repeats).withColumn("whole", rounds).checkpoint()
+    budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
+    limits = _thresholds(sized, budgets)
+    plan = targets.alias("t").join(limits.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left")
+    return sized, plan.select("t.*", F.coalesce("l.limit", F.lit(0)).alias("limit")).checkpoint()
+
+
+def _with_repeats(rows: DataFrame, plan: DataFrame, most_repeats: int, *extra: str) -> DataFrame:
+    taken = F.col("p.whole") + (F.col("s._place") < F.col("p.limit")).cast("long")
+    return (
+        rows.alias("s")
+        .join(_sent(plan).alias("p"), F.col("s.source").eqNullSafe(F.col("p.source")))
+        .select("s.*", *[f"p.{x}" for x in extra], F.least(taken, F.lit(most_repeats)).alias("_repeats"))
+        .drop("_place")
+    )
+
+
 def mixed(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -129,39 +159,28 @@ def mixed(
     ``docs`` needs ``doc_id``, ``text`` and ``source``; a null source is a source of its
     own and a null text has no words. A source whose target exceeds its words is taken
     whole as often as it fits, and the rest of the target is drawn by hash threshold, so
-    its words come within half a document of the target. The same ids give the same mix on every
-    run; rows that repeat an id are taken together. Returns ``doc_id``, ``source``,
+    its words come within half a document of the target. The same ids give the same mix on
+    every run; rows that repeat an id are taken together. Returns ``doc_id``, ``source``,
     ``size``, ``source_size``, ``target`` and ``repeats``; an empty table gives none.
     """
-    place = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit("mix"))
-    sized = docs.select(
-        "doc_id",
-        "source",
-        word_count(F.col("text")).alias("size"),
-        F.shiftrightunsigned(place, 64 - DIGIT_BITS * LEVELS).alias("place"),
-    ).checkpoint()
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, share, most_repeats).withColumn(
-        "whole", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
-    ).checkpoint()
-    budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
-    plan = targets.alias("t").join(
-        _thresholds(sized, budgets).alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left"
-    ).select("t.*", F.coalesce("l.limit", F.lit(0)).alias("limit")).checkpoint()
-    return (
-        sized.alias("s")
-        .join(_sent(plan).alias("p"), F.col("s.source").eqNullSafe(F.col("p.source")))
-        .select(
-            "s.doc_id",
-            "s.source",
-            "size",
-            "source_size",
-            "target",
-            F.least(
-                F.col("whole") + (F.col("place") < F.col("limit")).cast("long"), F.lit(most_repeats)
-            ).alias("repeats"),
-        )
-    )
+    sized, plan = _planned(docs, weights, share, most_repeats)
+    rows = _with_repeats(sized.withColumnRenamed("place", "_place"), plan, most_repeats, "source_size", "target")
+    return rows.withColumnRenamed("_repeats", "repeats")
+
+
+def mixture(
+    docs: DataFrame,
+    weights: Sequence[float] = WEIGHTS,
+    share: float = SHARE,
+    most_repeats: int = MOST_REPEATS,
+) -> DataFrame:
+    """The documents of the mix, each as often as :func:`mixed` takes it, with all columns.
+
+    Only the sources' thresholds meet the documents: texts are filtered, not shuffled.
+    """
+    _, plan = _planned(docs, weights, share, most_repeats)
+    rows = _with_repeats(docs.withColumn("_place", _place()), plan, most_repeats).where("_repeats > 0")
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_repeats"))).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
