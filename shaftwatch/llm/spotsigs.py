@@ -49,17 +49,19 @@ def with_signatures(docs: DataFrame, text: str, signatures: str) -> DataFrame:
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
     tied = F.regexp_replace("_plain", rf"(?<![^ ])({anchor}) (?:{anchor} )*+", "$1:")
     chains = F.zip_with(
-        F.split("_tied", " "),
-        F.split(F.regexp_replace(F.regexp_replace("_tied", "^[^ ]+ ?", ""), "[^ :]+:", ""), " "),
-        lambda start, after: F.when(start.contains(":") & (after != ""), F.xxhash64(start, after)),
+        "_words",
+        F.slice("_words", 2, F.size("_words")),
+        lambda start, after: F.when(
+            start.contains(":") & after.isNotNull(), F.xxhash64(start, F.substring_index(after, ":", -1))
+        ),
     )
     whole = F.when(F.col("_plain") == "", F.array().cast("array<bigint>")).otherwise(F.array(F.xxhash64("_plain")))
     return (
         docs.withColumn("_plain", plain)
-        .withColumn("_tied", tied)
+        .withColumn("_words", F.split(tied, " "))
         .withColumn("_found", F.sort_array(F.array_distinct(F.array_compact(chains))))
         .withColumn(signatures, F.when(F.size("_found") > 0, F.col("_found")).otherwise(whole))
-        .drop("_plain", "_tied", "_found")
+        .drop("_plain", "_words", "_found")
     )
 
 
