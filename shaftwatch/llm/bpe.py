@@ -28,7 +28,7 @@ from shaftwatch.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 #: Distinct words whose tokens a task remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: Letters of the texts whose new words share one trie.
 CHUNK_CHARS = 2_000_000
 
@@ -216,8 +216,12 @@ def tokenized(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = shared.value  # the worker's later tasks go on with the words it has met
         for batch in batches:
-            ids = [found for some in chunks(batch["text"], CHUNK_CHARS, 4096) for found in encoder.encode(some)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "decoded": [encoder.decode(x) for x in ids]})
+            start = 0
+            for some in chunks(batch["text"], CHUNK_CHARS, 4096):
+                ids = encoder.encode(some)
+                owners = batch["doc_id"].iloc[start : start + len(some)]
+                start += len(some)
+                yield pd.DataFrame({"doc_id": owners, "ids": ids, "decoded": [encoder.decode(x) for x in ids]})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids binary, decoded string")
 
