@@ -186,13 +186,14 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of whole texts, each as little-endian unsigned 32-bit integers."""
         split = [self._words(text) for text in texts]
-        new = set().union(*split)
+        words = set().union(*split).difference(self.vocabulary.special)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, self.fits = {}, {}
+            self.known, self.fits, new = {}, {}, words
         collecting = gc.isenabled()
         gc.disable()  # a trie has no cycles, and looking for them takes as long as the walk
         try:
-            self.learn(new.difference(self.known, self.vocabulary.special))
+            self.learn(new)
         finally:
             if collecting:
                 gc.enable()
