@@ -17,12 +17,12 @@ def first_occurrences(samples: DataFrame) -> DataFrame:
     """Rows whose measure tuple does not occur at a smaller Id of the same recording.
 
     Grouping keeps null equal to null, and the smallest Id of each group is the row that
-    stays. Id and values come back unchanged.
+    stays. Id and values come back unchanged (grouping itself would turn -0.0 into 0.0).
     """
     return (
         samples.groupBy("recording_id", *MEASURES)
-        .agg(F.min("Id").alias("Id"))
-        .select("Id", "recording_id", *MEASURES)
+        .agg(F.min("Id").alias("Id"), F.min_by(F.struct(*MEASURES), "Id").alias("_first"))
+        .select("Id", "recording_id", "_first.*")
     )
 
 

@@ -338,7 +338,10 @@ def pairwise_accuracy(spark: SparkSession, tables_dir: str, frame_length: int =
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str, frame_length: int = W) -> DataFrame:
-    """True and false positives and negatives per model on evaluation frames."""
+    """True and false positives and negatives per model on evaluation frames.
+
+    A model without evaluation frames has counts of 0.
+    """
     scored = _all_predictions(spark, tables_dir, frame_length).where(F.col("dataset") == "E")
     y, p = F.col("label"), F.col("prediction")
 
@@ -352,7 +355,9 @@ def confusion_matrix(spark: SparkSession, tables_dir: str, frame_length: int = W
         count((y == 1) & (p == 0)).alias("fn"),
         count(p == -1).alias("invalid"),
     )
-    return agg.select(
+    models_df, _ = _model_tables(spark, tables_dir)
+    every = models_df.where(F.col("frame_length") == frame_length).select("model_id")
+    return every.join(agg, "model_id", "left").fillna(0, ["tp", "fp", "tn", "fn", "invalid"]).select(
         "model_id", "tp", "fp", "tn", "fn", "invalid",
         F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
         F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn"))).alias("recall"),
@@ -637,8 +642,13 @@ c AS (
     count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
     count(*) FILTER (WHERE prediction = -1) AS invalid
   FROM p GROUP BY model_id
+),
+m AS (
+  SELECT model_id, coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp, coalesce(tn, 0) AS tn,
+    coalesce(fn, 0) AS fn, coalesce(invalid, 0) AS invalid
+  FROM models LEFT JOIN c USING (model_id) WHERE frame_length = {frame_length}
 )
 SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
           CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
-FROM c
+FROM m
 """

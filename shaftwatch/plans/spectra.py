@@ -434,7 +434,7 @@ def frame_rms_trend(
         .groupBy("recording_id", "channel")
         .agg(F.avg("rms").alias("baseline_rms"))
     )
-    return per.join(baseline, ["recording_id", "channel"]).select(
+    return per.join(baseline, ["recording_id", "channel"], "left").select(
         "recording_id",
         "frame_id",
         "channel",
@@ -461,7 +461,7 @@ b AS (
 )
 SELECT r.recording_id, r.frame_id, CAST(r.channel AS INTEGER) AS channel, r.rms, b.baseline_rms,
        CASE WHEN b.baseline_rms <> 0 THEN r.rms / b.baseline_rms END AS drift
-FROM r JOIN b USING (recording_id, channel)
+FROM r LEFT JOIN b USING (recording_id, channel)
 """
 
 

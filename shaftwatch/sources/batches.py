@@ -23,9 +23,10 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+def _has_records(spark: SparkSession, path: str) -> bool:
+    """Whether any record below ``path`` was written to its end."""
+    fs, p = _fs(spark, f"{path}/batch=*/part-*")
+    return bool(fs.globStatus(p))
 
 
 class BatchTable:
@@ -45,7 +46,7 @@ class BatchTable:
         return f"{self.root}/_intents"
 
     def _records(self, path: str) -> DataFrame | None:
-        if not path_exists(self.spark, path):
+        if not _has_records(self.spark, path):
             return None
         return self.spark.read.option("mergeSchema", "true").parquet(path)
 
@@ -86,7 +87,15 @@ class BatchTable:
 
     def record_intent(self, batch: str, record: DataFrame) -> None:
         """Write what the batch will do; the folder name carries the batch id."""
-        record.write.mode("errorifexists").parquet(f"{self.intents_path}/batch={batch}")
+        self._write_record(record, f"{self.intents_path}/batch={batch}")
+
+    @staticmethod
+    def _write_record(record: DataFrame, path: str) -> None:
+        """Write a record as one file, so that it is seen whole or not at all.
+
+        The folder may be left from a run that stopped while it wrote the same record.
+        """
+        record.coalesce(1).write.mode("append").parquet(path)
 
     def new_attempt_path(self, batch: str) -> str:
         return f"{self.root}/{self.column}={batch}-{uuid.uuid4().hex[:8]}"
@@ -99,9 +108,7 @@ class BatchTable:
 
     def commit(self, batch: str, path: str, record: DataFrame) -> None:
         """Make the batch at ``path`` visible, with ``record`` (one row per loaded item)."""
-        record.withColumn("path", F.lit(path)).write.mode("errorifexists").parquet(
-            f"{self.commits_path}/batch={batch}"
-        )
+        self._write_record(record.withColumn("path", F.lit(path)), f"{self.commits_path}/batch={batch}")
 
 
 def new_batch_id() -> str:

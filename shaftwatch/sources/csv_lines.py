@@ -11,6 +11,8 @@ never ranked in one task.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +22,11 @@ from shaftwatch.operators.ordering import with_position
 
 # A plain decimal number: optional sign, digits with at most one point, optional exponent.
 NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-DECIMAL = rf"^{NUMBER}$"
-NON_FINITE_WORD = r"(?i)^(nan|[+-]?infinity)$"
-# A line whose first five fields are numbers (spaces and tabs around them allowed).
+NON_FINITE_WORD = r"(?i)\A(nan|[+-]?infinity)\z"
+# A line whose first five fields are numbers (spaces and tabs around them allowed). Further
+# fields may hold anything, also signs that patterns take for line ends.
 _FIELD = rf"[ \t]*{NUMBER}[ \t]*"
-NUMERIC_LINE = rf"^({_FIELD},){{4}}{_FIELD}(,.*)?$"
+NUMERIC_LINE = rf"(?s)\A({_FIELD},){{4}}{_FIELD}(,.*)?\z"
 FIELD_COLS = ("f1", "f2", "f3", "f4", "f5")
 # File names end in _<level><dataset>.csv: level 0-4, dataset D or E, either case.
 FILE_CODE = r"_([0-4])([DdEe])\.[cC][sS][vV]$"
@@ -59,7 +61,7 @@ def positional_fields(lines: DataFrame) -> DataFrame:
 
 
 def is_decimal(field: Column) -> Column:
-    return F.coalesce(field.rlike(rf"^[ \t]*{NUMBER}[ \t]*$"), F.lit(False))
+    return F.coalesce(field.rlike(rf"\A{_FIELD}\z"), F.lit(False))
 
 
 def as_double(field: Column) -> Column:
@@ -176,7 +178,8 @@ def header_rows(lines: DataFrame) -> DataFrame:
         have_all = cond if have_all is None else have_all & cond
     positions = positions.where(have_all)
     fields = positional_fields(lines).join(positions, "file_name")
-    picked = [F.element_at("_fields", F.col(f"_pos_{m}")) for m in MEASURES]
+    # A line may be shorter than the header; what it lacks is null, and the line is rejected.
+    picked = [F.get("_fields", F.col(f"_pos_{m}") - 1) for m in MEASURES]
     checked = fields.select(
         "file_name",
         "line_no",
@@ -231,19 +234,27 @@ def load_report(lines: DataFrame, recordings: DataFrame, frame_length: int) -> D
     )
 
 
-def read_line_files(spark, paths, line_sep: str = "\n") -> DataFrame:
+def read_line_files(spark, paths, line_sep: str = "\n", root: str | None = None) -> DataFrame:
     """Raw text files as the line table: file_name, 1-based line_no and the line.
 
     Lines keep a trailing carriage return (only ``line_sep`` ends a line). Spark splits
     large files into blocks; a line's number is the count of lines in earlier blocks of
     its file (a small table of per-block counts) plus its rank inside its own block, in
     the order the reader returns it. No task ever numbers a whole file.
+
+    With ``root``, a folder above the files, names are relative to it, as in the recordings'
+    ``source_file``; otherwise they are full URIs.
     """
+    name = F.col("_metadata.file_path")
+    if root is not None:
+        folder = f"{urlsplit(root).path.rstrip('/')}/"
+        plain = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        name = plain.substr(F.locate(folder, plain) + len(folder), F.length(plain))
     raw = (
         spark.read.option("lineSep", line_sep)
         .text(paths)
         .select(
-            F.col("_metadata.file_path").alias("file_name"),
+            name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_seq"),
             F.col("value").alias("line"),

@@ -53,7 +53,12 @@ def _is_number(element: Column, name: str) -> Column:
 def decode(messages: DataFrame, frame_length: int) -> DataFrame:
     """Add ``_elems`` (array<variant>), ``n_samples``, ``reason`` and ``status``."""
     body = F.regexp_replace(F.col("value").cast("string"), r"^\s+|\s+$", "")
-    parsed = F.try_parse_json(body)
+    # The parser ignores what follows the first value; inside brackets and braces it cannot.
+    closed = (
+        F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    )
+    parsed = F.when(closed, F.try_parse_json(body))
     staged = messages.withColumn("_json", parsed)
     as_array = F.try_variant_get(F.col("_json"), "$", "array<variant>")
     as_object = F.try_variant_get(F.col("_json"), "$", "map<string,variant>")

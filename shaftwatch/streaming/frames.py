@@ -2,13 +2,18 @@
 
 A sample's place in a frame is its rank by Id within its recording, which depends on
 the whole table, not on arrival order. The job therefore starts from a small lookup
-table computed once from the sample table: per (recording, Id block), the Ids at which
+table computed from the sample table: per (recording, Id block), the Ids at which
 frames start. A streamed sample joins the row of its own block and finds its frame
 there; the lookup has one row per block, not per sample. Samples are kept in state
 keyed by (recording_id, frame_id); a frame is emitted when all W of its samples have
 arrived, sorted by Id, and its state is removed. State per key never exceeds one frame,
-a hot recording is spread over as many keys as it has frames, and tails, which are not
-inside any complete frame, never enter the state.
+and a hot recording is spread over as many keys as it has frames.
+
+The table may grow between starts, as long as a recording's new rows have higher Ids than
+its old ones: frames then keep their places, and a recording's last samples wait in state
+until the rest of their frame arrives. A sample that the lookup does not cover yet is
+never dropped: it stops the query before its micro-batch is committed, and the next start,
+with a new lookup, reads that micro-batch again.
 
 Sinks are Spark's file sinks with a checkpoint, so a restarted query neither loses nor
 repeats a frame.
@@ -22,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
@@ -55,19 +61,14 @@ def frame_lookup(
 
     One row per block holding samples, with the (Id, frame_id) of every frame that starts
     in the block (at most block_size / W + 1), the frame still running when the block
-    begins, the last Id of the recording's complete frames, and the recording's labels.
-    A streamed sample finds its frame from its own block's row alone: the table has one
-    row per block, not per sample.
+    begins, the recording's last Id, and its labels. The last frame of a recording may be
+    incomplete. A streamed sample finds its frame from its own block's row alone.
     """
     width = int(frame_length)
     keyed = samples.select("Id", "recording_id")
-    positioned = framing.sample_positions(keyed, block_size)
-    counts = keyed.groupBy("recording_id").agg(F.count(F.lit(1)).alias("_n"))
-    inside = positioned.join(counts, "recording_id").where(
-        F.col("sample_idx") < floor_div(F.col("_n"), width) * width
-    )
     starts = (
-        inside.where(F.pmod(F.col("sample_idx"), F.lit(width)) == 0)
+        framing.sample_positions(keyed, block_size)
+        .where(F.pmod(F.col("sample_idx"), F.lit(width)) == 0)
         .select(
             "recording_id",
             block_of("Id", block_size).alias(BLOCK),
@@ -76,29 +77,26 @@ def frame_lookup(
         .groupBy("recording_id", BLOCK)
         .agg(F.array_sort(F.collect_list("_s")).alias("starts"), F.max("_s.frame_id").alias("_top"))
     )
-    last = inside.groupBy("recording_id").agg(F.max("Id").alias("last_id"))
-    blocks = keyed.select("recording_id", block_of("Id", block_size).alias(BLOCK)).distinct()
+    blocks = keyed.groupBy("recording_id", block_of("Id", block_size).alias(BLOCK)).agg(F.max("Id").alias("_last"))
     earlier = Window.partitionBy("recording_id").orderBy(BLOCK).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    table = blocks.join(starts, ["recording_id", BLOCK], "left").withColumn(
-        "running_frame", F.max("_top").over(earlier)
+    table = (
+        blocks.join(starts, ["recording_id", BLOCK], "left")
+        .withColumn("running_frame", F.max("_top").over(earlier))
+        .withColumn("last_id", F.max("_last").over(Window.partitionBy("recording_id")))
     )
     info = recordings.select("recording_id", "level", "dataset", "sample_rate_hz")
-    return (
-        table.join(last, "recording_id")
-        .join(info, "recording_id", "left")
-        .select(
-            "recording_id",
-            BLOCK,
-            F.coalesce(F.col("starts"), F.array().cast(STARTS_TYPE)).alias("starts"),
-            "running_frame",
-            "last_id",
-            "level",
-            "dataset",
-            framing.label_of(F.col("level")).alias("label"),
-            "sample_rate_hz",
-        )
+    return table.join(info, "recording_id", "left").select(
+        "recording_id",
+        BLOCK,
+        F.coalesce(F.col("starts"), F.array().cast(STARTS_TYPE)).alias("starts"),
+        "running_frame",
+        "last_id",
+        "level",
+        "dataset",
+        framing.label_of(F.col("level")).alias("label"),
+        "sample_rate_hz",
     )
 
 
@@ -159,25 +157,20 @@ def _assembler(frame_length: int, columns: Sequence[str]):
     def assemble(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            ids, *values = state.get
-            ids = list(ids)
-            values = [list(v) for v in values]
-        else:
-            ids, values = [], [[] for _ in cols]
-        for pdf in batches:
-            ids.extend(int(i) for i in pdf["Id"])
-            for j, c in enumerate(cols):
-                values[j].extend(None if pd.isna(v) else float(v) for v in pdf[c])
+        arrived = list(batches)
+        held = state.get if state.exists else [[]] * (1 + len(cols))
+        ids = np.concatenate([np.array(held[0], np.int64), *[pdf["Id"].to_numpy(np.int64) for pdf in arrived]])
         # A redelivered sample is counted once.
-        first = {}
-        for i, sample_id in enumerate(ids):
-            first.setdefault(sample_id, i)
-        if len(first) < frame_length:
-            state.update((ids, *values))
+        ids, first = np.unique(ids, return_index=True)
+        values = [
+            np.concatenate([np.array(own, float), *[pdf[c].to_numpy(float) for pdf in arrived]])[first]
+            for c, own in zip(cols, held[1:])
+        ]
+        values = [np.where(np.isnan(v), None, v).tolist() for v in values]
+        if len(ids) < frame_length:
+            state.update((ids.tolist(), *values))
             return
-        order = sorted(first.items())
-        samples = [{"Id": sid, **{c: values[j][i] for j, c in enumerate(cols)}} for sid, i in order]
+        samples = [dict(zip(("Id", *cols), row)) for row in zip(ids.tolist(), *values)]
         state.remove()
         rec, frame, level, dataset, label, rate = (_plain(k) for k in key)
         yield pd.DataFrame(
@@ -210,12 +203,15 @@ def assembled_frames(
     """
     cols = list(columns)
     rows = stream.select("Id", "recording_id", *cols).withColumn(BLOCK, block_of("Id", block_size))
-    joined = rows.join(lookup, ["recording_id", BLOCK])
+    joined = rows.where("Id is not null and recording_id is not null").join(
+        lookup, ["recording_id", BLOCK], "left"
+    )
     started = F.filter("starts", lambda st: st["Id"] <= F.col("Id"))
     frame_id = F.coalesce(F.try_element_at(started, F.lit(-1))["frame_id"], F.col("running_frame"))
-    placed = joined.withColumn("frame_id", frame_id).where(
-        (F.col("Id") <= F.col("last_id")) & F.col("frame_id").isNotNull()
-    )
+    unknown = F.raise_error(
+        F.concat(F.lit("start the job again to place new samples, from Id "), F.col("Id").cast("string"))
+    ).cast("long")
+    placed = joined.withColumn("frame_id", F.when(F.col("Id") <= F.col("last_id"), frame_id).otherwise(unknown))
     return placed.select("Id", *cols, *FRAME_KEYS).groupBy(*FRAME_KEYS).applyInPandasWithState(
         _assembler(int(frame_length), cols),
         _output_schema(cols),
@@ -242,9 +238,12 @@ def run_to_sink(
     checkpoint: str,
     available_now: bool = True,
     sink_format: str = "parquet",
-):
-    """Append a streaming DataFrame to a sink; with ``available_now`` process what has
-    arrived and stop, otherwise run on a one-second trigger. Returns the query.
+) -> DataFrame | StreamingQuery:
+    """Append a streaming DataFrame to a sink.
+
+    With ``available_now`` it processes what has arrived, stops, and returns the sink's
+    rows. Otherwise it runs on a one-second trigger, and the running query is returned (as
+    it is for the console, which keeps no rows).
 
     ``sink_format`` "parquet" (the default) is an exactly-once file sink at ``sink``;
     "console" prints every micro-batch in full, for watching a monitor by hand.
@@ -262,4 +261,6 @@ def run_to_sink(
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        if sink_format != "console":
+            return frames.sparkSession.read.format(sink_format).schema(frames.schema).load(sink)
     return query

@@ -4,20 +4,26 @@ from the streamed sample table; quarantine and inference on the sensor topic.
 Every job takes its source, sink and checkpoint location, reads a bounded amount per
 micro-batch and appends to a Parquet sink through Spark's exactly-once file sink. Run
 with ``available_now`` (the default) a job processes what has arrived and stops;
-otherwise it keeps running on a one-second trigger.
+and returns the sink's rows; otherwise it keeps running on a one-second trigger and returns
+the query. ``sink_format`` "console" prints the rows instead.
+
+Jobs over the sample table take it as ``samples`` too, read anew at every start.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, DoubleType
 
 from shaftwatch import CHANNELS, DEFAULT_FRAME_LENGTH, MEASURES
 from shaftwatch.functions import spectrum
 from shaftwatch.operators import features, framing, models, publishing, scoring
 from shaftwatch.operators.ordering import DEFAULT_BLOCK_SIZE
-from shaftwatch.sources import batches, messages
+from shaftwatch.sources import messages
 from shaftwatch.streaming import frames as sframes
 
 W = DEFAULT_FRAME_LENGTH
@@ -31,12 +37,9 @@ def _lookup(
     checkpoint: str,
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
-    """The frame lookup, written once next to the checkpoint and reused after a restart."""
-    path = f"{checkpoint.rstrip('/')}-frame-starts"
-    if not batches.path_exists(spark, f"{path}/_SUCCESS"):
-        sframes.frame_lookup(samples, recordings, frame_length, block_size).write.mode(
-            "errorifexists"
-        ).parquet(path)
+    """The frame lookup of the table as it is now, in a new folder next to the checkpoint."""
+    path = f"{checkpoint.rstrip('/')}-frame-starts-{uuid.uuid4().hex[:12]}"
+    sframes.frame_lookup(samples, recordings, frame_length, block_size).write.parquet(path)
     return spark.read.schema(sframes.lookup_schema()).parquet(path)
 
 
@@ -58,7 +61,8 @@ def stream_frames(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     block_size: int = DEFAULT_BLOCK_SIZE,
-) -> DataFrame:
+    sink_format: str = "parquet",
+) -> DataFrame | StreamingQuery:
     """Frames as their samples complete, appended to ``sink``; returns the sink's rows."""
     frames = _assembled(
         spark, source, samples, recordings, frame_length, checkpoint, CHANNELS,
@@ -67,8 +71,7 @@ def stream_frames(
     out = framing.channel_arrays(frames).select(
         "recording_id", "frame_id", "first_id", "level", "dataset", "label", "v1", "v2", "v3"
     )
-    sframes.run_to_sink(out, sink, checkpoint, available_now)
-    return spark.read.parquet(sink)
+    return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)
 
 
 def stream_predictions(
@@ -83,7 +86,8 @@ def stream_predictions(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
-) -> DataFrame:
+    sink_format: str = "parquet",
+) -> DataFrame | StreamingQuery:
     """Predictions (1, 0, -1) of one model for frames as they complete.
 
     The model is checked at start: an incomplete model stops the job before it reads.
@@ -95,8 +99,7 @@ def stream_predictions(
     )
     scored = scoring.predict(spark, framing.channel_arrays(frames), nets, frame_length, (), ("label",))
     out = scored.select("recording_id", "frame_id", "label", "prediction")
-    sframes.run_to_sink(out, sink, checkpoint, available_now)
-    return spark.read.parquet(sink)
+    return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)
 
 
 def stream_dominant_frequencies(
@@ -109,15 +112,15 @@ def stream_dominant_frequencies(
     frame_length: int = W,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
-) -> DataFrame:
+    sink_format: str = "parquet",
+) -> DataFrame | StreamingQuery:
     """Dominant frequency of each channel for clean frames as they complete."""
     frames = _assembled(
         spark, source, samples, recordings, frame_length, checkpoint, CHANNELS, max_files_per_trigger
     )
     clean = framing.clean_frames(framing.channel_arrays(frames))
     out = features.dominant_bins(features.with_channel_spectra(clean, frame_length), frame_length)
-    sframes.run_to_sink(out, sink, checkpoint, available_now)
-    return spark.read.parquet(sink)
+    return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)
 
 
 def stream_frame_messages(
@@ -130,14 +133,14 @@ def stream_frame_messages(
     frame_length: int = W,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
-) -> DataFrame:
+    sink_format: str = "parquet",
+) -> DataFrame | StreamingQuery:
     """One message per frame once its samples are complete, written to a folder sink."""
     frames = _assembled(
         spark, source, samples, recordings, frame_length, checkpoint, MEASURES, max_files_per_trigger
     )
     out = publishing.frame_messages(frames)
-    sframes.run_to_sink(out, sink, checkpoint, available_now)
-    return spark.read.parquet(sink)
+    return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)
 
 
 def read_topic(
@@ -181,7 +184,8 @@ def stream_quarantine(
     checkpoint: str,
     frame_length: int = W,
     available_now: bool = True,
-) -> DataFrame:
+    sink_format: str = "parquet",
+) -> DataFrame | StreamingQuery:
     """Unusable records of the topic with their reason, appended to a quarantine table."""
     decoded = messages.decode(topic, frame_length)
     out = decoded.where(F.col("reason").isNotNull()).select(
@@ -190,8 +194,7 @@ def stream_quarantine(
         F.col("value").cast("string").alias("value"),
         "reason",
     )
-    sframes.run_to_sink(out, sink, checkpoint, available_now)
-    return spark.read.parquet(sink)
+    return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)
 
 
 def stream_inference(
@@ -204,7 +207,8 @@ def stream_inference(
     checkpoint: str,
     score_incomplete_model: bool = False,
     available_now: bool = True,
-) -> DataFrame:
+    sink_format: str = "parquet",
+) -> DataFrame | StreamingQuery:
     """Score every record of the topic with one saved model: 1, 0, or -1 when unusable.
 
     The model is checked at start. An incomplete model stops the job unless
@@ -246,5 +250,4 @@ def stream_inference(
         "status",
         pred.cast("int").alias("prediction"),
     )
-    sframes.run_to_sink(out, sink, checkpoint, available_now)
-    return spark.read.parquet(sink)
+    return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)

@@ -162,3 +162,9 @@ def test_repeated_value_runs(spark, block):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {tuple(r) for r in repeated_value_runs(df, 4, block).collect()}
     assert got == _brute_runs(rows, 4)
+
+
+def test_kept_rows_have_their_values_unchanged(spark):
+    rows = [(1, 1, 2.5, 600.0, -0.0, None, 1.0), (2, 1, 2.5, 600.0, 0.0, None, 1.0)]
+    (row,) = duplicates.first_occurrences(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert row["Id"] == 1 and str(row["Vibration_1"]) == "-0.0"

@@ -135,6 +135,39 @@ def test_serving_features_hand_worked(spark):
     assert np.allclose(out[0], [1, 16, 0, 1]) and out[1] == [0.0] * 4
 
 
+def test_text_after_the_json_value_is_not_json(spark):
+    good = '[{"Vibration_1":1,"Vibration_2":2,"Vibration_3":3}]'
+    values = [good, f" {good}\n", f"{good} x", good + good, f"{good}]", f"{good}}}", f"{good},1"]
+    rows = [(b"k", v.encode(), "t", 0, i, None, 0) for i, v in enumerate(values)]
+    got = messages.decode(spark.createDataFrame(rows, messages.MESSAGE_SCHEMA), 1).collect()
+    assert [r["reason"] for r in sorted(got, key=lambda r: r["kafka_offset"])] == [None] * 2 + ["not_json"] * 5
+
+
+def test_signs_that_look_like_line_ends(spark):
+    # Made-up lines: returns and line separators in and after the fields.
+    lines = ["1,2,3,4,5\r", "1,2,3,4,5\r\r", "1,2,3,4,5,a\rb", "1,2,3,4,5,a\u2028b", "1,2,3,4,5\u2028"]
+    table = spark.createDataFrame([("a_0D.csv", i + 2, x) for i, x in enumerate(lines)], "file_name string, line_no long, line string")
+    got = {r["line_no"]: r["reason"] for r in csv_lines.checked_lines(table).collect()}
+    assert got == {2: None, 3: "not_numeric", 4: None, 5: None, 6: "not_numeric"}
+
+
+def test_line_shorter_than_its_header(spark):
+    header = "Extra,V_in,Measured_RPM,Vibration_1,Vibration_2,Vibration_3"
+    rows = [("a_0D.csv", 1, header), ("a_0D.csv", 2, "9,1,2,3,4,5"), ("a_0D.csv", 3, "9,1,2,3,4")]
+    table = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    assert [r["V_in"] for r in csv_lines.header_rows(table).collect()] == [1.0]
+
+
+def test_line_files_are_named_as_in_the_recordings(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/raw files/site 2")
+    with open(f"{scratch}/raw files/site 2/a+b_4D.csv", "w") as file:
+        file.write("1,2,3,4,5\n")
+    got = csv_lines.read_line_files(spark, f"{scratch}/raw files/site 2", root=f"{scratch}/raw files").collect()
+    assert [r["file_name"] for r in got] == ["site 2/a+b_4D.csv"]
+
+
 def test_line_files_round_trip(spark, scratch):
     import os
 

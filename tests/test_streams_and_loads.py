@@ -44,6 +44,51 @@ def test_stream_equals_batch_out_of_order_and_after_restart(spark, scratch, bloc
     assert final.groupBy("recording_id", "frame_id").count().where("count > 1").count() == 0
 
 
+def test_stream_places_samples_that_arrive_after_the_first_start(spark, scratch):
+    samples = spark.createDataFrame(made_up_samples(), SCHEMA)
+    recs = spark.createDataFrame([(1, 0, "D", 4096), (2, 1, "E", 4096)], "recording_id long, level int, dataset string, sample_rate_hz int")
+    root = os.path.join(scratch, "stream-growth")
+    src, sink, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    low, high = samples.agg(F.min("Id"), F.max("Id")).first()
+    early = samples.where(F.col("Id") <= (low + high) // 2)
+    early.coalesce(1).write.parquet(src)
+    first = jobs.stream_frames(spark, src, early, recs, sink, ckpt, frame_length=4)
+    assert _frames_key(first) == _frames_key(framing.signal_frames(early, recs, 4))
+    samples.where(F.col("Id") > (low + high) // 2).coalesce(1).write.mode("append").parquet(src)
+    with pytest.raises(Exception, match="start the job again"):
+        jobs.stream_frames(spark, src, early, recs, sink, ckpt, frame_length=4)
+    final = jobs.stream_frames(spark, src, samples, recs, sink, ckpt, frame_length=4)
+    assert _frames_key(final) == _frames_key(framing.signal_frames(samples, recs, 4))
+
+
+def test_continuous_job_returns_its_query(spark, scratch):
+    samples = spark.createDataFrame(made_up_samples(), SCHEMA)
+    recs = spark.createDataFrame([(1, 0, "D", 4096)], "recording_id long, level int, dataset string, sample_rate_hz int")
+    root = os.path.join(scratch, "stream-running")
+    samples.coalesce(1).write.parquet(f"{root}/in")
+    query = jobs.stream_frames(
+        spark, f"{root}/in", samples, recs, f"{root}/out", f"{root}/ckpt", frame_length=4, available_now=False
+    )
+    try:
+        query.processAllAvailable()
+        assert _frames_key(spark.read.parquet(f"{root}/out")) == _frames_key(framing.signal_frames(samples, recs, 4))
+    finally:
+        query.stop()
+
+
+def test_records_left_half_written_do_not_block_later_runs(spark, scratch):
+    root = os.path.join(scratch, "table-c")
+    for kind in ("_intents", "_commits"):
+        os.makedirs(f"{root}/{kind}/batch=b1/_temporary/0")
+    table = BatchTable(spark, root)
+    assert table.commits() is None and table.pending_intents() == []
+    record = spark.createDataFrame([("a.csv", 1)], "file_name string, base_id long")
+    table.record_intent("b1", record)
+    assert [r.file_name for r in table.pending_intents()] == ["a.csv"]
+    table.commit("b1", f"{root}/load_batch=b1-x", record)
+    assert table.pending_intents() == [] and table.committed_paths() == [f"{root}/load_batch=b1-x"]
+
+
 def _lines(spark):
     # Made-up raw files for the test only: one matches a recording, one does not.
     rows = [("r_2E.csv", 1, "V_in,Measured_RPM,Vibration_1,Vibration_2,Vibration_3")]
