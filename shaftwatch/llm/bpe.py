@@ -27,10 +27,11 @@ from shaftwatch.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
-#: Distinct words whose tokens a task remembers.
-REMEMBERED_WORDS = 200_000
+#: Distinct words, and pairs of tokens, after which a task forgets those it met longest ago.
+REMEMBERED_WORDS = 100_000
+REMEMBERED_PAIRS = 500_000
 #: Letters of the texts whose new words share one trie.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 
 def _byte_letters() -> list[str]:
@@ -90,6 +91,7 @@ class Encoder:
         self.patterns = [re.compile(_word_pattern(last)) for last in (0x7F, 0xFFFF, sys.maxunicode)]
         self.specials = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.edges: dict[tuple[int, bool], list[tuple[int, float]]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
 
@@ -187,9 +189,14 @@ class Encoder:
         """Token ids of whole texts, each as little-endian unsigned 32-bit integers."""
         split = [self._words(text) for text in texts]
         words = set().union(*split).difference(self.vocabulary.special)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.older = {}, self.known
+        if len(self.fits) > REMEMBERED_PAIRS:
+            self.fits = {}
         new = words.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, self.fits, new = {}, {}, words
+        again = new.intersection(self.older)
+        self.known |= {word: self.older[word] for word in again}
+        new -= again
         collecting = gc.isenabled()
         gc.disable()  # a trie has no cycles, and looking for them takes as long as the walk
         try:
