@@ -149,6 +149,30 @@ def spec_bytes(spec) -> int:
     return 8 * sum((sizes[i] + 1) * sizes[i + 1] for i in range(len(sizes) - 1))
 
 
+def passes(models: DataFrame, model_ids: list[int], max_bytes: int = MAX_BROADCAST_BYTES) -> list[list[int]]:
+    """``model_ids`` in groups whose weights together stay under ``max_bytes``.
+
+    A model that is larger by itself forms a group of its own, which :func:`load_models`
+    refuses.
+    """
+    widths = models.where(F.col("model_id").isin(model_ids)).select(
+        "model_id", "depth", "hidden_width", "input_width"
+    )
+    groups: list[list[int]] = []
+    room = 0
+    # One narrow row per chosen model.
+    for spec in sorted(widths.dropna().collect()):
+        size = spec_bytes(spec)
+        if not groups or size > room:
+            groups.append([])
+            room = max_bytes
+        groups[-1].append(spec["model_id"])
+        room -= size
+    known = {m for group in groups for m in group}
+    unsized = [m for m in model_ids if m not in known]  # incomplete or absent: nothing to load
+    return [*groups[:-1], [*(groups[-1] if groups else []), *unsized]]
+
+
 def load_models(
     models: DataFrame,
     params: DataFrame,
@@ -160,7 +184,7 @@ def load_models(
 
     Three small jobs: the chosen model rows, their integrity checks and, for complete
     models whose combined weights stay under ``max_bytes``, their parameter rows.
-    Raises ``ValueError`` over the limit: score such models in smaller groups.
+    Raises ``ValueError`` over the limit: score such models in the groups of :func:`passes`.
     """
     ids = sorted({int(m) for m in model_ids})
     if not ids:
@@ -242,8 +266,7 @@ def _matrix(arr: pa.Array, width: int) -> np.ndarray:
     if good.all():
         return values.reshape(n, width)
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]) if n else lengths
-    for r in np.nonzero(good)[0]:
-        out[r] = values[starts[r] : starts[r] + width]
+    out[good] = values[starts[good][:, None] + np.arange(width)]
     return out
 
 

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from shaftwatch import MEASURES
 from shaftwatch.operators import framing
 
+#: No message is lost or doubled by the producer, and whole frames travel compressed.
+PRODUCER_OPTIONS = {
+    "kafka.acks": "all",
+    "kafka.enable.idempotence": "true",
+    "kafka.compression.type": "snappy",
+    "kafka.linger.ms": "5",
+    "kafka.batch.size": "32768",
+}
+
 
 def message_key(recording_id: F.Column, frame_id: F.Column) -> F.Column:
     """``recording_id:frame_id``: the same frame always gets the same key, so a retried
@@ -44,12 +53,10 @@ def write_messages(messages: DataFrame, sink: str, kafka_options: dict | None =
     """Write messages to a folder sink (Parquet), or to a Kafka topic when options are given.
 
     Kafka writes need the Spark Kafka connector on the classpath and ``kafka.*`` options
-    such as ``kafka.bootstrap.servers`` plus ``topic``.
+    such as ``kafka.bootstrap.servers`` plus ``topic``; they override ``PRODUCER_OPTIONS``.
     """
     if kafka_options:
-        writer = messages.select("key", "value").write.format("kafka")
-        for k, v in kafka_options.items():
-            writer = writer.option(k, v)
-        writer.save()
+        options = PRODUCER_OPTIONS | kafka_options
+        messages.select("key", "value").write.format("kafka").options(**options).save()
     else:
         messages.write.mode("errorifexists").parquet(sink)

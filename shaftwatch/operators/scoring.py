@@ -45,7 +45,8 @@ def predict(
 
     ``frames`` are complete frames with v1..v3. A frame with a null value, and every
     frame under a model in ``invalid_model_ids``, gets prediction -1 and a null
-    probability. ``keep`` names frame columns to carry along.
+    probability. ``keep`` names frame columns to carry along. Without any model there are
+    no rows.
     """
     layouts = {n.layout for n in networks}
     inputs = frame_inputs(frames, frame_length, layouts)
@@ -64,13 +65,12 @@ def predict(
         )
         for m in invalid_model_ids
     ]
-    if not entries:
-        raise ValueError("no models to score")
+    chosen = F.array(*entries).cast("array<struct<model_id: bigint, threshold: double, slot: int>>")
     if networks:
         probs = models.probabilities(spark, networks, F.col("_concat"), F.col("_inter"))
     else:
         probs = F.lit(None).cast(ArrayType(DoubleType()))
-    scored = inputs.select(*KEYS, *keep, "_null", probs.alias("_p"), F.explode(F.array(*entries)).alias("_m"))
+    scored = inputs.select(*KEYS, *keep, "_null", probs.alias("_p"), F.explode(chosen).alias("_m"))
     prob = F.when(
         ~F.col("_null") & F.col("_m.slot").isNotNull(),
         F.element_at("_p", F.col("_m.slot") + 1),

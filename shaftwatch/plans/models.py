@@ -14,6 +14,7 @@ from shaftwatch import DEFAULT_FRAME_LENGTH
 from shaftwatch.operators import framing, models, scoring, splits
 from shaftwatch.plans.frames import frames_sql
 from shaftwatch.plans.spectra import channel_dft_sql, concat_dft_sql
+from shaftwatch.session import fresh_dir
 from shaftwatch.tables import read_table
 
 W = DEFAULT_FRAME_LENGTH
@@ -97,15 +98,30 @@ def model_predictions(
     frame_length: int,
     keep: tuple[str, ...] = ("label", "level", "dataset", "machine_id"),
     frames: DataFrame | None = None,
+    max_bytes: int = models.MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Predictions of several models over all complete frames of one frame length.
 
-    Incomplete models are scored -1 throughout instead of failing the job.
+    Incomplete models are scored -1 throughout instead of failing the job. Models whose
+    weights take more than ``max_bytes`` together are scored in several passes over the
+    frames, each written before the next one's weights are loaded.
     """
     models_df, params = _model_tables(spark, tables_dir)
-    nets, bad = models.load_models(models_df, params, model_ids)
     source = frames if frames is not None else _frames(spark, tables_dir, frame_length)
-    return scoring.predict(spark, source, nets, frame_length, bad, keep)
+
+    def score(ids: list[int]) -> DataFrame:
+        nets, bad = models.load_models(models_df, params, ids, max_bytes)
+        if ids and not nets and not bad:
+            raise ValueError(f"no model among {ids}")
+        return scoring.predict(spark, source, nets, frame_length, bad, keep)
+
+    groups = models.passes(models_df, model_ids, max_bytes)
+    if len(groups) == 1:
+        return score(groups[0])
+    path = fresh_dir(spark, "predictions")
+    for ids in groups:
+        score(ids).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _single(spark: SparkSession, tables_dir: str, model_id: int) -> tuple[DataFrame, int]:
@@ -285,7 +301,11 @@ def accuracy_matrix(spark: SparkSession, tables_dir: str, frame_length: int = W)
 
 
 def accuracy_by_factor(spark: SparkSession, tables_dir: str, frame_length: int = W) -> DataFrame:
-    """Accuracy of each model per evaluation level, against the level's unbalance factor."""
+    """Accuracy of each model per evaluation level, against the level's unbalance factor.
+
+    The factor is the one that most of the level's recordings have, the smallest on ties;
+    it is null only where no recording of the level has one.
+    """
     scored = _all_predictions(spark, tables_dir, frame_length).where(F.col("dataset") == "E")
     recordings = read_table(spark, tables_dir, "recordings")
     samples = read_table(spark, tables_dir, "vibration_samples")
@@ -299,7 +319,8 @@ def accuracy_by_factor(spark: SparkSession, tables_dir: str, frame_length: int =
         .groupBy("level")
         .agg(
             F.min_by(
-                "unbalance_factor_mmg", F.struct(-F.col("_n"), F.col("unbalance_factor_mmg"))
+                "unbalance_factor_mmg",
+                F.struct(F.isnull("unbalance_factor_mmg"), -F.col("_n"), F.col("unbalance_factor_mmg")),
             ).alias("factor_mmg")
         )
     )
@@ -597,7 +618,8 @@ WITH p AS (SELECT * FROM ({predictions_sql(frame_length)}) WHERE dataset = 'E'),
 f AS (
   SELECT level, unbalance_factor_mmg AS factor_mmg FROM (
     SELECT level, unbalance_factor_mmg,
-           row_number() OVER (PARTITION BY level ORDER BY count(*) DESC, unbalance_factor_mmg) AS q
+           row_number() OVER (PARTITION BY level ORDER BY unbalance_factor_mmg IS NULL, count(*) DESC,
+                                                 unbalance_factor_mmg) AS q
     FROM recordings WHERE dataset = 'E'
       AND recording_id IN (SELECT recording_id FROM p)
     GROUP BY level, unbalance_factor_mmg)

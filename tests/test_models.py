@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shaftwatch.operators import models
+from shaftwatch.plans import models as reports
 
 MODEL_SCHEMA = (
     "model_id long, depth int, layout string, frame_length int, input_width int, hidden_width int, "
@@ -91,3 +92,38 @@ def test_saved_model_scores_the_same(spark, scratch):
     a = np.where(z >= 0, z, 0.05 * z)
     want = 1 / (1 + np.exp(-(a @ w1.T + layers[1][1])[:, 0]))
     assert np.allclose(net.probability(x), want)
+
+
+def test_more_models_than_fit_one_pass(spark, scratch):
+    import os
+
+    m, p = _tables(spark)
+    folder = os.path.join(scratch, "many-models")
+    for table, name in ((m, "models"), (p, "model_params")):
+        copies = [table.where("model_id = 1").withColumn("model_id", F.lit(i).cast("long")) for i in (5, 6)]
+        table.union(copies[0]).union(copies[1]).write.parquet(f"{folder}/{name}.parquet")
+    wave = [[float((i * c) % 5) for i in range(8)] for c in (1, 2, 3)]
+    frames = spark.createDataFrame(
+        [(1, 0, *wave), (1, 1, wave[0], wave[1], [None] * 8)],
+        "recording_id long, frame_id long, v1 array<double>, v2 array<double>, v3 array<double>",
+    )
+
+    def rows(ids, **limit):
+        found = reports.model_predictions(spark, folder, ids, 8, (), frames, **limit)
+        return sorted(map(tuple, found.select("model_id", "frame_id", "prediction", "probability").collect()))
+
+    whole = rows([1, 2, 5, 6])
+    assert len(whole) == 8 and {r[2] for r in whole if r[0] == 2 or r[1] == 1} == {-1}
+    saved = spark.read.parquet(f"{folder}/models.parquet")
+    assert models.passes(saved, [1, 2, 5, 6], 200) == [[1], [2], [5], [6]]
+    assert rows([1, 2, 5, 6], max_bytes=200) == whole
+    assert rows([]) == []
+    with pytest.raises(ValueError):
+        rows([99])
+
+
+def test_matrix_leaves_out_rows_of_other_lengths():
+    import pyarrow as pa
+
+    got = models._matrix(pa.array([[1.0, 2.0], None, [3.0], [4.0, 5.0]]), 2)
+    assert np.array_equal(got, [[1, 2], [np.nan] * 2, [np.nan] * 2, [4, 5]], equal_nan=True)
