@@ -3,12 +3,13 @@
 Running text is full of common words, while menus, tables and markup are not. Wherever a
 common word stands, it and the next content words form a signature; a document's
 fingerprint is the set of its signatures. Two fingerprints are alike by the share of
-signatures they have in common, and sets whose lengths alone rule out the wanted likeness
-are never compared.
+signatures they have in common. The search for similar documents meets only sets that
+share a rare signature, and never sets whose lengths alone rule out the wanted likeness.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +29,8 @@ ANCHORS = (
 BLOCK_DOCS = 5_000
 #: Blocks whose first documents are found with a broadcast; more are joined by shuffling.
 SENT_BLOCKS = 100_000
+#: Likeness from which documents count as similar.
+SIMILAR = 0.5
 
 
 def _any_of(words: Iterable[str]) -> str:
@@ -75,11 +78,71 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     common = F.size(F.array_intersect(a, b))
     return (
         F.when(longer == 0, F.lit(1.0))
-        .when((shorter == 0) | (shorter < least * longer), F.lit(0.0))
+        .when((shorter == 0) | (shorter / longer < least), F.lit(0.0))
         .otherwise(common / (F.size(a) + F.size(b) - common))
     )
 
 
+def similar_documents(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
+    """All similar documents: ``doc_id``, the earlier ``similar_to`` and their ``likeness``.
+
+    Documents with equal signatures are each paired with the first of them only, which
+    stands for all of them in the other pairs. So copies give one row each, while different
+    versions of a text are paired each with each. Rows without an id take no part.
+
+    No pair of at least the likeness ``least`` is missed. Two such sets share one of their
+    rarest signatures, once as many are left out as ``least`` asks to be common, less one.
+    Their lengths differ by a factor of 1 / ``least`` at most, so they lie in the same or in
+    neighbouring length partitions.
+    """
+    if not 0 < least <= 1:
+        raise ValueError(f"least must be above 0 and at most 1, not {least}")
+    slack = 1e-9  # rounding must not lose pairs that just reach the likeness
+    own = with_signatures(docs.where("doc_id is not null"), "text", "own").select("doc_id", "own").checkpoint()
+    sets = (
+        own.groupBy("own")
+        .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+        .select(F.monotonically_increasing_id().alias("set"), "own", "first", "copies")
+        .checkpoint()
+    )
+    copies = (
+        own.join(sets.where("copies > 1").select("own", "first"), "own")
+        .where("doc_id <> first")
+        .select("doc_id", F.col("first").alias("similar_to"), F.lit(1.0).alias("likeness"))
+        .distinct()
+    )
+    single = sets.select("set", F.size("own").alias("length"), F.explode("own").alias("signature"))
+    times = single.groupBy("signature").agg(F.count(F.lit(1)).alias("times"))
+    looked_at = F.col("length") - F.ceil(F.col("length") * least - slack) + 1
+    rare = (
+        single.join(times, "signature")
+        .groupBy("set", "length")
+        .agg(F.sort_array(F.collect_list(F.struct("times", "signature"))).alias("ranked"))
+        .select("set", "length", F.explode(F.slice("ranked", F.lit(1), looked_at.cast("int"))).alias("rare"))
+        .where("rare.times > 1")
+        .withColumn("part", F.floor(F.log("length") / (math.log(1 / least) + slack)))
+        .select("set", "length", "part", "rare.signature")
+    )
+    longer = rare.select(F.col("set").alias("other"), F.col("length").alias("other_length"), "part", "signature")
+    shorter = rare.withColumn("part", F.explode(F.array("part", F.col("part") + 1)))
+    met = (
+        shorter.join(longer, ["signature", "part"])
+        .where(F.struct("length", "set") < F.struct("other_length", "other"))
+        .where(F.col("length") >= F.col("other_length") * least - slack)
+        .select("set", "other")
+        .distinct()
+    )
+    others = sets.select(F.col("set").alias("other"), F.col("own").alias("other_own"), F.col("first").alias("other_first"))
+    versions = (
+        met.join(sets, "set")
+        .join(others, "other")
+        .withColumn("likeness", likeness(F.col("own"), F.col("other_own"), least))
+        .where((F.col("likeness") >= least) & (F.col("first") != F.col("other_first")))
+        .select(F.greatest("first", "other_first").alias("doc_id"), F.least("first", "other_first").alias("similar_to"), "likeness")
+    )
+    return copies.unionByName(versions)
+
+
 def as_text(signatures: Column) -> Column:
     """A fingerprint as one string of 16 hexadecimal digits for each signature."""
     return F.array_join(F.transform(signatures, lambda x: F.lpad(F.hex(x), 16, "0")), "")

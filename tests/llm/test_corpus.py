@@ -153,6 +153,28 @@ def test_fingerprints_tell_copies_from_others(spark):
     assert got == [0.5, 1.0, 0.0]
 
 
+@pytest.mark.parametrize("least", [0.3, 0.55, 1.0])
+def test_similar_documents_equal_brute_force(spark, least):
+    draw, rows = random.Random(3), []
+    for i in range(90):
+        words = draw.choices(ENGLISH, k=draw.randint(1, 60)) if i % 3 == 0 else rows[-1][1].split()
+        cut = draw.randrange(len(words)) if i % 3 == 1 else 0
+        rows.append((i * 1000, " ".join(words[cut:])))
+    rows += [(7, ""), (8, None), (9, "?!"), (None, rows[0][1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    own = {r.doc_id: frozenset(r.own) for r in spotsigs.with_signatures(docs.where("doc_id >= 0"), "text", "own").collect()}
+    first = {}
+    for i in sorted(own):
+        first.setdefault(own[i], i)
+    want = {(i, first[x]): 1.0 for i, x in own.items() if i != first[x]}
+    for a, i in first.items():
+        for b, j in first.items():
+            if i > j and len(a & b) / len(a | b) >= least:
+                want[i, j] = len(a & b) / len(a | b)
+    got = spotsigs.similar_documents(docs, least).collect()
+    assert len(got) == len(want) and {(r.doc_id, r.similar_to): r.likeness for r in got} == want
+
+
 def test_every_document_meets_the_next_one(spark):
     rows, order = spotsigs.in_ring(_docs(spark).where("doc_id < 300").dropDuplicates(["doc_id"]), block_docs=7)
     got = rows.withColumn("after", F.lead("doc_id").over(order)).where("not guest").collect()
