@@ -1,8 +1,8 @@
 """Removing passages that repeat across documents.
 
-Texts are cut into units: lines, and the sentences in them. Every unit is normalised and
-hashed, the digests are grouped over the whole corpus, the earliest occurrence of each
-stays, and the others are removed. The places of what was removed are kept.
+Texts are cut into units: lines, and the sentences in them. Every unit is normalised and hashed, the
+digests are grouped over the whole corpus, the earliest occurrence of each stays, and the
+others are removed. The places of what was removed are kept.
 """
 
 from __future__ import annotations
@@ -12,49 +12,72 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from shaftwatch.tables import read_table
 
 #: Shorter units repeat by chance and stay.
 LEAST_WORDS = 5
 
-_UNIT = re.compile(r"[^\n.!?]+[.!?]*")
-_BREAK = re.compile(r"[\W_]+")
 
+_WORD = re.compile(r"[^\W_]+")
+_LINE = re.compile(r"[^\n]+")
+_SENTENCE = re.compile(r"[^\n.!?]+[.!?]*")
+#: Odd factors of the two halves of a digest, and what undoes them.
+_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+_UNDOING = tuple(pow(factor, -1, 1 << 64) for factor in _FACTORS)
 
-def text_units(text: str | None, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and digest of the units of a text, without regard to case and punctuation."""
-    for unit in _UNIT.finditer(text or ""):
-        if unit[0].count(" ") + 1 >= least_words:
-            plain = _BREAK.sub(" ", unit[0].lower()).strip()
-            if plain.count(" ") + 1 >= least_words:
-                yield unit.start(), unit.end(), xxh3_128_digest(plain.encode())
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``count``, modulo 2^64."""
+    return np.cumprod(np.r_[np.uint64(1), np.full(count, base, np.uint64)], dtype=np.uint64)
+
+
+def text_units(text: str | None, least_words: int = LEAST_WORDS) -> dict[str, np.ndarray]:
+    """The units of a text: ``start``, ``end`` and digest (``high``, ``low``).
+
+    Digests disregard case and punctuation. A unit with the same words as the one around it
+    is not listed again.
+    A digest is a sum of word hashes times powers by place, so that those of all units,
+    which lie within each other, come from one pass over the words.
+    """
+    text = text or ""
+    words = list(_WORD.finditer(text))
+    lines = [found.span() for found in _LINE.finditer(text)]
+    sentences = [found.span() for found in _SENTENCE.finditer(text)]
+    spans = np.array(lines + sentences, np.int64).reshape(-1, 2)
+    places = np.array([word.start() for word in words], np.int64)
+    first, last = np.searchsorted(places, spans[:, 0]), np.searchsorted(places, spans[:, 1])
+    spaces = np.r_[0, np.cumsum(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord(" "))]
+    long = (last - first >= least_words) & (spaces[spans[:, 1]] - spaces[spans[:, 0]] + 1 >= least_words)
+    _, outer = np.unique(first * (len(words) + 1) + last, return_index=True)
+    kept = outer[long[outer]]
+    first, last = first[kept], last[kept]
+    hashes = np.array([xxh3_64_intdigest(word[0].lower()) for word in words], np.uint64)
+    halves = []
+    for factor, undoing in zip(_FACTORS, _UNDOING):
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(factor)
+        sums = np.r_[np.uint64(0), np.cumsum(hashes * _powers(factor, len(words))[:-1], dtype=np.uint64)]
+        halves.append(((sums[last] - sums[first]) * _powers(undoing, len(words))[first]).view(np.int64))
+    return {"start": spans[kept, 0], "end": spans[kept, 1], "high": halves[0], "low": halves[1]}
 
 
 def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Every unit that occurred before: ``doc_id``, ``start``, ``end`` and ``first_doc_id``.
 
-    Occurrences rank by doc_id, then by place in the text. Offsets count code points. Rows
-    that repeat a doc_id count as one document; rows without one take no part.
+    Occurrences rank by doc_id, then by place in the text. Units within a repeated one are
+    not listed. Offsets count code points. Rows that repeat a doc_id count as one document;
+    rows without one take no part.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(i, *unit) for i, text in zip(batch["doc_id"], batch["text"]) for unit in text_units(text, least_words)]
-            ids, starts, ends, digests = zip(*found) if found else ((), (), (), ())
-            halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
-            yield pd.DataFrame(
-                {
-                    "doc_id": np.array(ids, np.int64),
-                    "start": np.array(starts, np.int32),
-                    "end": np.array(ends, np.int32),
-                    "high": halves[:, 0],
-                    "low": halves[:, 1],
-                }
-            )
+            found = [text_units(text, least_words) for text in batch["text"]]
+            if found:
+                ids = np.repeat(batch["doc_id"].to_numpy(), [len(units["start"]) for units in found])
+                yield pd.DataFrame({"doc_id": ids} | {k: np.concatenate([units[k] for units in found]) for k in found[0]})
 
     units = (
         docs.where("doc_id is not null")
@@ -69,10 +92,15 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
         .select("high", "low", "first")
         .checkpoint()
     )
+    in_text = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_doc_id")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
         units.join(firsts, ["high", "low"])
         .where(F.struct("doc_id", "start") != F.col("first"))
         .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
+        .withColumn("reached", reached)
+        .where("reached is null or end > reached")
+        .select("doc_id", "start", "end", "first_doc_id")
     )
 
 
@@ -85,7 +113,6 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     """
     removed = (
         repeated_units(docs, least_words)
-        .distinct()
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"),

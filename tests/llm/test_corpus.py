@@ -77,6 +77,13 @@ def test_repeats_keep_the_first_occurrence(spark):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_of_short_sentences_go_whole(spark):
+    line = "It is on. It ran. All went well. Stop it now."
+    docs = spark.createDataFrame([(1, f"{line}\nMore."), (2, f"Other.\n{line.upper()}\nEnd."), (3, "It is on. It ran.")], "doc_id long, text string")
+    (row,) = repeats.without_repeats(docs).collect()
+    assert (row.doc_id, row.text, row.first_doc_ids) == (2, "Other.\n\nEnd.", [1])
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = {i: draw.integers(-3, 4, 6) for i in range(90)}
