@@ -1,6 +1,7 @@
 """Removing passages that repeat across documents.
 
-Texts are cut into units: lines, and the sentences in them. Every unit is normalised and hashed, the
+Texts are cut into units: lines, the sentences in them, and the ends of sentences from a
+capital on, where a pasted passage can begin. Every unit is normalised and hashed, the
 digests are grouped over the whole corpus, the earliest occurrence of each stays, and the
 others are removed. The places of what was removed are kept.
 """
@@ -21,10 +22,13 @@ from shaftwatch.tables import read_table
 #: Shorter units repeat by chance and stay.
 LEAST_WORDS = 5
 
+#: Shorter ends of sentences can be names, and go only if what follows them repeats too.
+ALONE_WORDS = 8
 
 _WORD = re.compile(r"[^\W_]+")
 _LINE = re.compile(r"[^\n]+")
 _SENTENCE = re.compile(r"[^\n.!?]+[.!?]*")
+_CAPITAL = re.compile(r"(?<=\s)[^\W\d_a-z]")
 #: Odd factors of the two halves of a digest, and what undoes them.
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _UNDOING = tuple(pow(factor, -1, 1 << 64) for factor in _FACTORS)
@@ -36,10 +40,10 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def text_units(text: str | None, least_words: int = LEAST_WORDS) -> dict[str, np.ndarray]:
-    """The units of a text: ``start``, ``end`` and digest (``high``, ``low``).
+    """The units of a text: ``start``, ``end``, digest (``high``, ``low``) and ``alone``.
 
     Digests disregard case and punctuation. A unit with the same words as the one around it
-    is not listed again.
+    is not listed again. ``alone`` says whether a unit counts if nothing after it repeats.
     A digest is a sum of word hashes times powers by place, so that those of all units,
     which lie within each other, come from one pass over the words.
     """
@@ -48,6 +52,10 @@ def text_units(text: str | None, least_words: int = LEAST_WORDS) -> dict[str, np
     lines = [found.span() for found in _LINE.finditer(text)]
     sentences = [found.span() for found in _SENTENCE.finditer(text)]
     spans = np.array(lines + sentences, np.int64).reshape(-1, 2)
+    capitals = np.array([found.start() for found in _CAPITAL.finditer(text) if found[0].isupper()], np.int64)
+    if len(capitals):
+        around = np.searchsorted([start for start, _ in sentences], capitals, side="right") - 1
+        spans = np.r_[spans, np.c_[capitals, spans[len(lines) + around, 1]]]
     places = np.array([word.start() for word in words], np.int64)
     first, last = np.searchsorted(places, spans[:, 0]), np.searchsorted(places, spans[:, 1])
     spaces = np.r_[0, np.cumsum(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord(" "))]
@@ -61,7 +69,8 @@ def text_units(text: str | None, least_words: int = LEAST_WORDS) -> dict[str, np
         hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(factor)
         sums = np.r_[np.uint64(0), np.cumsum(hashes * _powers(factor, len(words))[:-1], dtype=np.uint64)]
         halves.append(((sums[last] - sums[first]) * _powers(undoing, len(words))[first]).view(np.int64))
-    return {"start": spans[kept, 0], "end": spans[kept, 1], "high": halves[0], "low": halves[1]}
+    alone = (kept < len(lines) + len(sentences)) | (last - first >= ALONE_WORDS)
+    return {"start": spans[kept, 0], "end": spans[kept, 1], "high": halves[0], "low": halves[1], "alone": alone}
 
 
 def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -82,7 +91,7 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     units = (
         docs.where("doc_id is not null")
         .select("doc_id", "text")
-        .mapInPandas(run, "doc_id long, start int, end int, high long, low long")
+        .mapInPandas(run, "doc_id long, start int, end int, high long, low long, alone boolean")
         .checkpoint()
     )
     firsts = (
@@ -97,9 +106,11 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     return (
         units.join(firsts, ["high", "low"])
         .where(F.struct("doc_id", "start") != F.col("first"))
-        .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
+        .select("doc_id", "start", "end", "alone", F.col("first.doc_id").alias("first_doc_id"))
         .withColumn("reached", reached)
         .where("reached is null or end > reached")
+        .withColumn("next", F.lead("start").over(in_text))
+        .where("alone or next <= end + 1")
         .select("doc_id", "start", "end", "first_doc_id")
     )
 

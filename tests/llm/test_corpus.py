@@ -84,6 +84,14 @@ def test_repeated_lines_of_short_sentences_go_whole(spark):
     assert (row.doc_id, row.text, row.first_doc_ids) == (2, "Other.\n\nEnd.", [1])
 
 
+def test_repeats_that_begin_inside_a_sentence_go_whole(spark):
+    passage = "The made up pump ran hot, then stopped. Its seal was found worn on both sides."
+    name = "President of the Old Mill"
+    rows = [(1, f"{passage} We met the {name}."), (2, f"as noted before {passage} Then came rain."), (3, f"They saw the {name}. It was late.")]
+    (row,) = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert (row.doc_id, row.text) == (2, "as noted before  Then came rain.")
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = {i: draw.integers(-3, 4, 6) for i in range(90)}
