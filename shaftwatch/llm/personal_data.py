@@ -5,7 +5,8 @@ a phone number followed by a card number. Generators therefore propose every spa
 groups that could be an address, a card or a phone, overlapping ones included; boosted
 trees score them by format and context; and the best that pass a calibrated threshold and
 touch nothing already found are added. The trees learn from candidates that stand alone,
-where the strict patterns tell right from wrong.
+where the strict patterns tell right from wrong. Phone numbers without a country code, which
+no strict pattern accepts, are taught by taking the code off those that have one.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ _NUMBERS = re.compile(r"[0-9+][0-9 ().+-]{6,}")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_COUNTRY = re.compile(r"\+[0-9]{1,3}[ .-]*(?=[(0-9])")
 _GROUP = re.compile(r"[0-9]+")
 _HINTS = re.compile(r"(?:phone|tel|call|mobile|fax|card|visa|ip|host|server)\W{0,3}$", re.IGNORECASE)
 
@@ -161,11 +163,10 @@ class PersonalData:
         if candidates and self.trees:
             scores = self.trees.predict(np.array([_features(text, c) for c in candidates]))
             chosen: list[tuple[int, int]] = []
-            for i in np.lexsort((np.arange(len(scores)), -scores)):
-                if scores[i] < self.threshold:
-                    break
-                if not _touches(candidates[i], chosen):
-                    added.append(candidates[i])
+            national = [kind == 3 and text[start] != "+" for start, kind, _ in candidates]
+            for i in np.lexsort((np.arange(len(scores)), -scores, national)):
+                if scores[i] >= self.threshold and not _touches(candidates[i], chosen):
+                    added.append(_with_bracket(text, candidates[i]))
                     chosen = sorted([*chosen, (candidates[i][0], candidates[i][2])])
         return sorted(clear), sorted(clear + added)
 
@@ -181,6 +182,13 @@ class PersonalData:
         return "".join([*parts, text[done:]])
 
 
+def _with_bracket(text: str, span: Span) -> Span:
+    """The span with the bracket before it, if it holds the closing one only."""
+    start, kind, end = span
+    opens = start and text[start - 1] == "(" and text.count(")", start, end) > text.count("(", start, end)
+    return start - bool(opens), kind, end
+
+
 def _in_word(text: str, span: Span) -> bool:
     """Whether letters or digits run on beside a span, as in hexadecimal keys."""
     return 1 in (_sign(text[max(0, span[0] - 1) : span[0]]), _sign(text[span[2] : span[2] + 1]))
@@ -192,8 +200,26 @@ def _touches(span: Span, others: list[tuple[int, int]]) -> bool:
     return any(start < span[2] for start, _ in others[from_here : from_here + 1])
 
 
+def _without_country(phone: str) -> Iterator[tuple[str, int]]:
+    """National ways to write a phone number (1), and its digits as a date and hour, which is none (0)."""
+    code = _COUNTRY.match(phone)
+    own = phone[code.end() :] if code else ""
+    groups = _GROUP.findall(own)
+    digits = "".join(groups)
+    if len(groups) > 1 and len(digits) >= 10:
+        yield own, 1
+        yield "-".join(groups), 1
+        yield f"{digits[:4]}-{digits[4:6]}-{digits[6:8]} {digits[8:10]}", 0
+    if len(groups) > 1 and 9 <= len(digits) <= 14:
+        yield "0" + " ".join(groups), 1
+        yield f"0{digits[:2]} {digits[2:6]} {digits[6:]}", 1
+
+
 def _lessons(texts: pd.Series) -> tuple[list[list[int]], list[int]]:
-    """Candidates that stand alone in their run, and whether a strict pattern accepts them."""
+    """Candidates that stand alone in their run, and whether a strict pattern accepts them.
+
+    Accepted phone numbers also give lessons without their country code, in the same context.
+    """
     rows, labels = [], []
     for text in texts:
         for start, run, plain in _numbers(text or ""):
@@ -202,6 +228,11 @@ def _lessons(texts: pd.Series) -> tuple[list[list[int]], list[int]]:
                 if (span[0], span[2]) == alone:
                     rows.append(_features(text, _moved(span, start)))
                     labels.append(int(span in plain))
+                    if span[1] == 3 and span in plain:
+                        before, after = text[: start + span[0]][-20:], text[start + span[2] :][:1]
+                        for other, label in _without_country(run[span[0] : span[2]]):
+                            rows.append(_features(before + other + after, (len(before), 3, len(before) + len(other))))
+                            labels.append(label)
     return rows, labels
 
 

@@ -206,6 +206,21 @@ def test_personal_data():
     assert finder.redact("x@y.zz") == "[EMAIL]" and finder.redact(None) is None and finder.find(None) == ([], [])
 
 
+def test_phones_without_country_code_are_learnt(spark):
+    draw = random.Random(6)  # all numbers are made up
+    digits = lambda n: "".join(draw.choices("0123456789", k=n))
+    rows = []
+    for i in range(150):
+        phone, host = f"+{draw.choice('147')} ({digits(3)}) 555-{digits(4)}", ".".join(str(draw.randint(100, 255)) for _ in range(4))
+        rows.append((i, f"Ask {phone} or see {host} about {digits(10)}, {digits(16)}."))
+    finder = personal_data.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    for phone in ("030 1234 5678", "(555) 010-9999", "555-010-9999", "0171 555 2355"):
+        assert finder.redact(f"Please ask {phone} today") == "Please ask [PHONE] today"
+        assert finder.redact(f"call {phone}.") == "call [PHONE]."
+    for other in ("on 2024-01-15 12:30 sharp", "order 1234567890123 came", "sizes 10 20 30 40 50 60"):
+        assert finder.redact(other) == other
+
+
 def test_toxicity_without_labels_scores_zero(spark):
     docs = _docs(spark)
     model = language.fit(docs)
