@@ -24,9 +24,12 @@ DIMENSIONS = 1024
 SYMBOLS = 509
 #: Training texts of each language, about.
 PER_LANGUAGE = 1500
-#: Texts from this length on need this cosine with a language to count as written in it.
-JUDGED_CHARS = 500
-LEAST_SCORE = 0.35
+#: Cosine with a language that a long text needs to count as written in it. Pieces of known
+#: texts resemble their language less the shorter they are, so the need grows with length; it
+#: is 63 % of the full one at ``SETTLING_CHARS`` characters. At every length from 10 to 1,000
+#: it lies below the scores of 95 % of such pieces.
+LEAST_SCORE = 0.5
+SETTLING_CHARS = 110
 #: Letters and n-grams handled at once, which bounds the memory of a task.
 CHUNK_CHARS = 500_000
 CHUNK_GRAMS = 4096
@@ -160,13 +163,12 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_known_language(
-    docs: DataFrame, model: LanguageModel, least: float = LEAST_SCORE, judged_chars: int = JUDGED_CHARS
+    docs: DataFrame, model: LanguageModel, least: float = LEAST_SCORE, settling_chars: int = SETTLING_CHARS
 ) -> DataFrame:
     """The rows of ``docs`` that are running text in a known language, with all columns.
 
-    Texts without letters go, and so do texts of ``judged_chars`` characters or more that
-    resemble no language (a cosine under ``least``), such as one word over and over. Shorter
-    texts resemble their language too loosely to be judged, and stay.
+    Texts without letters go, and so do texts that resemble no language, such as one word
+    over and over. The cosine they need rises smoothly from 0 to ``least`` with their length.
     """
 
     @F.pandas_udf("boolean")
@@ -174,10 +176,8 @@ def in_known_language(
         profiler, found = Profiler(), []
         for some in chunks(texts):
             names, scores = model.identify(profiler, some)
-            found += [
-                name != UNKNOWN and (score >= least or len(text or "") < judged_chars)
-                for name, score, text in zip(names, scores, some)
-            ]
+            needed = -least * np.expm1([-len(text or "") / settling_chars for text in some])
+            found += [name != UNKNOWN and score >= need for name, score, need in zip(names, scores, needed)]
         return pd.Series(found, dtype=bool)
 
     return docs.where(known("text"))

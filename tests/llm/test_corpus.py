@@ -124,6 +124,15 @@ def test_language(spark):
     assert {r.lang_pred for r in language.identified(docs, nobody).collect()} == {language.UNKNOWN}
 
 
+def test_short_texts_need_to_resemble_a_language_too(spark):
+    docs = _docs(spark)
+    model = language.fit(docs)
+    clean = [" ".join(words[i : i + n]) for words in (ENGLISH, GERMAN) for n in (2, 4, 8) for i in range(6)]
+    junk = ["xylo " * 60, "qwzk " * 20, "zażółć gęślą jaźń " * 8]
+    rows = spark.createDataFrame(list(enumerate(clean + junk)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in language.in_known_language(rows, model).collect()) == list(range(len(clean)))
+
+
 def test_targets_are_reshared_until_none_is_above(spark):
     sizes = {"a": 100, "b": 1000, "c": 50, None: 400, "d": 0}
     table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
