@@ -236,14 +236,18 @@ def _lessons(texts: pd.Series) -> tuple[list[list[int]], list[int]]:
     return rows, labels
 
 
+def drawn(docs: DataFrame, count: int) -> DataFrame:
+    """About ``count`` of the documents, drawn by a hash; equal texts are drawn one by one."""
+    share = count / max(1, docs.count())
+    return docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30) < share)
+
+
 def fit(docs: DataFrame, training_docs: int = TRAINING_DOCS, precision: float = PRECISION) -> PersonalData:
     """Trees from the candidates of about ``training_docs`` documents, drawn by a hash.
 
     A third of the candidates is kept apart to set the threshold: the lowest at which the
     wanted share of what passes is right.
     """
-    share = training_docs / max(1, docs.count())
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -251,7 +255,7 @@ def fit(docs: DataFrame, training_docs: int = TRAINING_DOCS, precision: float =
             yield pd.DataFrame({"features": rows, "label": labels})
 
     lessons = (
-        docs.where(drawn < share).select("text").mapInPandas(learn, "features array<int>, label int").toPandas()
+        drawn(docs, training_docs).select("text").mapInPandas(learn, "features array<int>, label int").toPandas()
     )
     if lessons["label"].nunique() < 2:
         return PersonalData(None, 1.0)

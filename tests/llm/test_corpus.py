@@ -215,6 +215,11 @@ def test_personal_data():
     assert finder.redact("x@y.zz") == "[EMAIL]" and finder.redact(None) is None and finder.find(None) == ([], [])
 
 
+def test_copies_are_drawn_one_by_one(spark):
+    copies = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"))
+    assert 50 < personal_data.drawn(copies, 100).count() < 150
+
+
 def test_phones_without_country_code_are_learnt(spark):
     draw = random.Random(6)  # all numbers are made up
     digits = lambda n: "".join(draw.choices("0123456789", k=n))
