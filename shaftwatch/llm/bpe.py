@@ -34,7 +34,7 @@ REMEMBERED_PAIRS = 500_000
 CHUNK_CHARS = 1_000_000
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
@@ -87,7 +87,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.patterns = [re.compile(_word_pattern(last)) for last in (0x7F, 0xFFFF, sys.maxunicode)]
         self.specials = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")")
         self.known: dict[str, bytes] = {}
