@@ -33,7 +33,7 @@ from shaftwatch.tables import read_table
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Pieces of text after which a task forgets those it met.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 120_000
 #: Pieces that are tokenised in one go; both libraries are fastest on texts of a few kilobytes.
 LEARNT_TOGETHER = 400
 #: Letters of the texts that are aligned together.
@@ -180,7 +180,7 @@ def aligned(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
         aligner = shared.value  # the worker's later tasks go on with the pieces it has met
         for batch in batches:
             start = 0
-            for some in chunks(batch["text"].to_pylist(), CHUNK_CHARS, 4096):
+            for some in chunks((x.as_py() for x in batch["text"]), CHUNK_CHARS, 4096):
                 n_a, n_b, groups, links = zip(*aligner.align(some))
                 stops = np.cumsum([0, *(len(x) // 4 for x in links)]).astype(np.int32)
                 pairs = pa.array(np.frombuffer(b"".join(links), "<i4"), pa.int32())
