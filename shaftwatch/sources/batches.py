@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,9 +23,9 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _has_records(spark: SparkSession, path: str) -> bool:
+def _has_records(spark: SparkSession, path: str, names: str = "batch=*/part-*") -> bool:
     """Whether any record below ``path`` was written to its end."""
-    fs, p = _fs(spark, f"{path}/batch=*/part-*")
+    fs, p = _fs(spark, f"{path}/{names}")
     return bool(fs.globStatus(p))
 
 
@@ -54,6 +54,11 @@ class BatchTable:
         """Commit records: batch, path and whatever the writer recorded with them."""
         return self._records(self.commits_path)
 
+    def committed(self, batch: str) -> Row | None:
+        """The first commit record of one batch, without reading those of all others."""
+        path = f"{self.commits_path}/batch={batch}"
+        return self.spark.read.parquet(path).first() if _has_records(self.spark, path, "part-*") else None
+
     def intents(self) -> DataFrame | None:
         return self._records(self.intents_path)
 

@@ -2,17 +2,22 @@
 from the streamed sample table; quarantine and inference on the sensor topic.
 
 Every job takes its source, sink and checkpoint location, reads a bounded amount per
-micro-batch and appends to a Parquet sink through Spark's exactly-once file sink. Run
-with ``available_now`` (the default) a job processes what has arrived and stops;
-and returns the sink's rows; otherwise it keeps running on a one-second trigger and returns
-the query. ``sink_format`` "console" prints the rows instead.
-
-Jobs over the sample table take it as ``samples`` too, read anew at every start.
+micro-batch and appends to a Parquet sink exactly once. Run with ``available_now`` (the
+default) a job processes what has arrived, stops and returns the sink's rows; otherwise it
+keeps running on a one-second trigger and returns the query. ``sink_format`` "console"
+prints the rows: of messages instead of writing them, of samples as well.
+
+Jobs over the sample table also take ``samples``, a function that reads the stored table, as
+a frame's place is certain only when no earlier sample is missing. Their sinks are made of
+committed micro-batches, read with :meth:`shaftwatch.streaming.frames.FrameStream.emitted`.
+Samples that arrive after a later frame of their recording go to ``rejects`` (by default the
+folder of the sink with ``-rejected``), with the reason. Further ``options`` are those of
+:func:`_sample_job`.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,64 +34,61 @@ from shaftwatch.streaming import frames as sframes
 W = DEFAULT_FRAME_LENGTH
 
 
-def _lookup(
+def _sample_job(
     spark: SparkSession,
-    samples: DataFrame,
+    source: str,
+    samples: Callable[[], DataFrame],
     recordings: DataFrame,
-    frame_length: int,
+    sink: str,
     checkpoint: str,
+    finish: Callable[[DataFrame], DataFrame],
+    frame_length: int,
+    columns: Sequence[str] = CHANNELS,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
     block_size: int = DEFAULT_BLOCK_SIZE,
-) -> DataFrame:
-    """The frame lookup of the table as it is now, in a new folder next to the checkpoint."""
-    path = f"{checkpoint.rstrip('/')}-frame-starts-{uuid.uuid4().hex[:12]}"
-    sframes.frame_lookup(samples, recordings, frame_length, block_size).write.parquet(path)
-    return spark.read.schema(sframes.lookup_schema()).parquet(path)
-
-
-def _assembled(spark, source, samples, recordings, frame_length, checkpoint, columns, max_files,
-               block_size=DEFAULT_BLOCK_SIZE):
-    stream = sframes.read_sample_stream(spark, source, max_files)
-    lookup = _lookup(spark, samples, recordings, frame_length, checkpoint, block_size)
-    return sframes.assembled_frames(stream, lookup, frame_length, columns, block_size)
+    sink_format: str = "parquet",
+    rejects: str | None = None,
+) -> DataFrame | StreamingQuery:
+    """Run ``finish`` over frames as their samples complete."""
+    job = sframes.FrameStream(
+        spark, samples, recordings, finish, sink.rstrip("/"), rejects or f"{sink.rstrip('/')}-rejected",
+        f"{checkpoint.rstrip('/')}-frames", frame_length, columns, block_size, sink_format == "console",
+    )
+    return job.run(sframes.read_sample_stream(spark, source, max_files_per_trigger), checkpoint, available_now)
 
 
 def stream_frames(
     spark: SparkSession,
     source: str,
-    samples: DataFrame,
+    samples: Callable[[], DataFrame],
     recordings: DataFrame,
     sink: str,
     checkpoint: str,
     frame_length: int = W,
-    max_files_per_trigger: int = 1,
-    available_now: bool = True,
-    block_size: int = DEFAULT_BLOCK_SIZE,
-    sink_format: str = "parquet",
+    **options,
 ) -> DataFrame | StreamingQuery:
-    """Frames as their samples complete, appended to ``sink``; returns the sink's rows."""
-    frames = _assembled(
-        spark, source, samples, recordings, frame_length, checkpoint, CHANNELS,
-        max_files_per_trigger, block_size,
-    )
-    out = framing.channel_arrays(frames).select(
-        "recording_id", "frame_id", "first_id", "level", "dataset", "label", "v1", "v2", "v3"
-    )
-    return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)
+    """Frames as their samples complete; returns all frames so far."""
+
+    def finish(frames: DataFrame) -> DataFrame:
+        return framing.channel_arrays(frames).select(
+            "recording_id", "frame_id", "first_id", "level", "dataset", "label", "v1", "v2", "v3"
+        )
+
+    return _sample_job(spark, source, samples, recordings, sink, checkpoint, finish, frame_length, **options)
 
 
 def stream_predictions(
     spark: SparkSession,
     source: str,
-    samples: DataFrame,
+    samples: Callable[[], DataFrame],
     recordings: DataFrame,
     models_df: DataFrame,
     params: DataFrame,
     model_id: int,
     sink: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
-    available_now: bool = True,
-    sink_format: str = "parquet",
+    **options,
 ) -> DataFrame | StreamingQuery:
     """Predictions (1, 0, -1) of one model for frames as they complete.
 
@@ -94,53 +96,46 @@ def stream_predictions(
     """
     nets = models.load_networks(models_df, params, [model_id])
     frame_length = nets[0].frame_length
-    frames = _assembled(
-        spark, source, samples, recordings, frame_length, checkpoint, CHANNELS, max_files_per_trigger
-    )
-    scored = scoring.predict(spark, framing.channel_arrays(frames), nets, frame_length, (), ("label",))
-    out = scored.select("recording_id", "frame_id", "label", "prediction")
-    return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)
+
+    def finish(frames: DataFrame) -> DataFrame:
+        scored = scoring.predict(spark, framing.channel_arrays(frames), nets, frame_length, (), ("label",))
+        return scored.select("recording_id", "frame_id", "label", "prediction")
+
+    return _sample_job(spark, source, samples, recordings, sink, checkpoint, finish, frame_length, **options)
 
 
 def stream_dominant_frequencies(
     spark: SparkSession,
     source: str,
-    samples: DataFrame,
+    samples: Callable[[], DataFrame],
     recordings: DataFrame,
     sink: str,
     checkpoint: str,
     frame_length: int = W,
-    max_files_per_trigger: int = 1,
-    available_now: bool = True,
-    sink_format: str = "parquet",
+    **options,
 ) -> DataFrame | StreamingQuery:
     """Dominant frequency of each channel for clean frames as they complete."""
-    frames = _assembled(
-        spark, source, samples, recordings, frame_length, checkpoint, CHANNELS, max_files_per_trigger
-    )
-    clean = framing.clean_frames(framing.channel_arrays(frames))
-    out = features.dominant_bins(features.with_channel_spectra(clean, frame_length), frame_length)
-    return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)
+
+    def finish(frames: DataFrame) -> DataFrame:
+        clean = framing.clean_frames(framing.channel_arrays(frames))
+        return features.dominant_bins(features.with_channel_spectra(clean, frame_length), frame_length)
+
+    return _sample_job(spark, source, samples, recordings, sink, checkpoint, finish, frame_length, **options)
 
 
 def stream_frame_messages(
     spark: SparkSession,
     source: str,
-    samples: DataFrame,
+    samples: Callable[[], DataFrame],
     recordings: DataFrame,
     sink: str,
     checkpoint: str,
     frame_length: int = W,
-    max_files_per_trigger: int = 1,
-    available_now: bool = True,
-    sink_format: str = "parquet",
+    **options,
 ) -> DataFrame | StreamingQuery:
     """One message per frame once its samples are complete, written to a folder sink."""
-    frames = _assembled(
-        spark, source, samples, recordings, frame_length, checkpoint, MEASURES, max_files_per_trigger
-    )
-    out = publishing.frame_messages(frames)
-    return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)
+    finish = publishing.frame_messages
+    return _sample_job(spark, source, samples, recordings, sink, checkpoint, finish, frame_length, MEASURES, **options)
 
 
 def read_topic(

@@ -9,10 +9,13 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from shaftwatch.operators import framing
+from shaftwatch.operators import features, framing, publishing
+from shaftwatch.plans import models as reports
 from shaftwatch.sources import loader
 from shaftwatch.sources.batches import BatchTable
-from shaftwatch.streaming import jobs
+from shaftwatch.streaming import frames, jobs
+from shaftwatch.tables import read_table
+from tests.helpers import spark_bag
 from tests.test_framing import SCHEMA, made_up_samples
 
 
@@ -27,55 +30,108 @@ def _frames_key(df):
     return sorted((r["recording_id"], r["frame_id"], r["first_id"], tuple(r["v1"])) for r in df.collect())
 
 
+RECORDINGS = "recording_id long, level int, dataset string, sample_rate_hz int"
+
+
+def _recordings(spark):
+    return spark.createDataFrame([(1, 0, "D", 4096), (2, 1, "E", 4096)], RECORDINGS)
+
+
 @pytest.mark.parametrize("block", [3, 1 << 20])
 def test_stream_equals_batch_out_of_order_and_after_restart(spark, scratch, block):
-    samples = spark.createDataFrame(made_up_samples(), SCHEMA)
-    recs = spark.createDataFrame([(1, 0, "D", 4096), (2, 1, "E", 4096)], "recording_id long, level int, dataset string, sample_rate_hz int")
+    samples, recs = spark.createDataFrame(made_up_samples(), SCHEMA), _recordings(spark)
     root = os.path.join(scratch, f"stream-frames-{block}")
-    src, sink, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
-    _write_parts(samples, src, 6, [5, 4, 3])
-    first = jobs.stream_frames(spark, src, samples, recs, sink, ckpt, frame_length=4, block_size=block)
-    n_first = first.count()
-    _write_parts(samples, src, 6, [2, 1, 0])
-    final = jobs.stream_frames(spark, src, samples, recs, sink, ckpt, frame_length=4, block_size=block)
-    batch = framing.signal_frames(samples, recs, 4)
+    run = [spark, f"{root}/in", lambda: samples, recs, f"{root}/out", f"{root}/ckpt", 4]
+    _write_parts(samples, f"{root}/in", 4, [3, 1])
+    n_first = jobs.stream_frames(*run, block_size=block).count()
+    _write_parts(samples, f"{root}/in", 4, [2, 0])
+    final = jobs.stream_frames(*run, block_size=block)
     assert n_first <= final.count()
-    assert _frames_key(final) == _frames_key(batch)
-    assert final.groupBy("recording_id", "frame_id").count().where("count > 1").count() == 0
-
-
-def test_stream_places_samples_that_arrive_after_the_first_start(spark, scratch):
-    samples = spark.createDataFrame(made_up_samples(), SCHEMA)
-    recs = spark.createDataFrame([(1, 0, "D", 4096), (2, 1, "E", 4096)], "recording_id long, level int, dataset string, sample_rate_hz int")
-    root = os.path.join(scratch, "stream-growth")
-    src, sink, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
-    low, high = samples.agg(F.min("Id"), F.max("Id")).first()
-    early = samples.where(F.col("Id") <= (low + high) // 2)
-    early.coalesce(1).write.parquet(src)
-    first = jobs.stream_frames(spark, src, early, recs, sink, ckpt, frame_length=4)
-    assert _frames_key(first) == _frames_key(framing.signal_frames(early, recs, 4))
-    samples.where(F.col("Id") > (low + high) // 2).coalesce(1).write.mode("append").parquet(src)
-    with pytest.raises(Exception, match="start the job again"):
-        jobs.stream_frames(spark, src, early, recs, sink, ckpt, frame_length=4)
-    final = jobs.stream_frames(spark, src, samples, recs, sink, ckpt, frame_length=4)
     assert _frames_key(final) == _frames_key(framing.signal_frames(samples, recs, 4))
-
-
-def test_continuous_job_returns_its_query(spark, scratch):
-    samples = spark.createDataFrame(made_up_samples(), SCHEMA)
-    recs = spark.createDataFrame([(1, 0, "D", 4096)], "recording_id long, level int, dataset string, sample_rate_hz int")
+    assert BatchTable(spark, f"{root}/out-rejected", "micro_batch").read() is None
+
+
+def test_samples_that_break_the_load_order_change_no_frame(spark, scratch):
+    """Frames 0 and 1 are out when Id 2 arrives; the job is stopped and started in between."""
+    recs = spark.createDataFrame([(1, 0, "D", 4096)], RECORDINGS)
+    rows = [(i, 1, 2.0, 600.0, i / 10, 0.5, -0.5) for i in range(1, 41) if i != 2]
+    late = [(2, 1, 2.0, 600.0, 9.0, 9.0, 9.0)]
+    root = os.path.join(scratch, "stream-late")
+    stored = []
+    run = [spark, f"{root}/in", lambda: spark.createDataFrame(stored, SCHEMA), recs, f"{root}/out", f"{root}/ckpt", 4]
+    for load in (rows[:9], late + rows[9:14], rows[14:]):
+        stored += load
+        spark.createDataFrame(load, SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        final = jobs.stream_frames(*run)
+    assert _frames_key(final) == _frames_key(framing.signal_frames(spark.createDataFrame(rows, SCHEMA), recs, 4))
+    rejected = BatchTable(spark, f"{root}/out-rejected", "micro_batch").read().collect()
+    assert [(r.Id, r.recording_id, r.reason) for r in rejected] == [(2, 1, frames.LATE)]
+
+
+def test_a_stop_before_or_after_a_commit_loses_and_repeats_nothing(spark, scratch, monkeypatch):
+    samples, recs = spark.createDataFrame(made_up_samples(), SCHEMA), _recordings(spark)
+    root = os.path.join(scratch, "stream-stopped")
+    run = [spark, f"{root}/in", lambda: samples, recs, f"{root}/out", f"{root}/ckpt", 4]
+    _write_parts(samples, f"{root}/in", 3, [1, 0, 2])
+    commit, calls = BatchTable.commit, []
+
+    def stops(table, *args):
+        calls.append(args)
+        if len(calls) != 2:
+            commit(table, *args)
+        if len(calls) in (2, 3):
+            raise OSError("stopped for the test")
+
+    monkeypatch.setattr(BatchTable, "commit", stops)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped for the test"):
+            jobs.stream_frames(*run)
+    assert _frames_key(jobs.stream_frames(*run)) == _frames_key(framing.signal_frames(samples, recs, 4))
+    assert len(calls) == 4
+
+
+def test_a_running_job_takes_up_new_loads(spark, scratch):
+    samples, recs = spark.createDataFrame(made_up_samples(), SCHEMA), _recordings(spark)
+    low, high = samples.agg(F.min("Id"), F.max("Id")).first()
+    early = F.col("Id") <= (low + high) // 2
     root = os.path.join(scratch, "stream-running")
-    samples.coalesce(1).write.parquet(f"{root}/in")
-    query = jobs.stream_frames(
-        spark, f"{root}/in", samples, recs, f"{root}/out", f"{root}/ckpt", frame_length=4, available_now=False
-    )
+    stored = [samples.where(early)]
+    stored[0].coalesce(1).write.parquet(f"{root}/in")
+    run = [spark, f"{root}/in", lambda: stored[-1], recs, f"{root}/out", f"{root}/ckpt", 4]
+    query = jobs.stream_frames(*run, available_now=False)
     try:
         query.processAllAvailable()
-        assert _frames_key(spark.read.parquet(f"{root}/out")) == _frames_key(framing.signal_frames(samples, recs, 4))
+        shown = BatchTable(spark, f"{root}/out", "micro_batch")
+        assert _frames_key(shown.read()) == _frames_key(framing.signal_frames(stored[0], recs, 4))
+        stored.append(samples)
+        samples.where(~early).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        query.processAllAvailable()
+        assert _frames_key(shown.read()) == _frames_key(framing.signal_frames(samples, recs, 4))
     finally:
         query.stop()
 
 
+def test_frame_jobs_equal_their_batch_forms(spark, scratch, sf001):
+    """Predictions, dominant frequencies and messages of streamed samples, with small frames."""
+    samples, recs = (read_table(spark, sf001, name) for name in ("vibration_samples", "recordings"))
+    samples = samples.where("recording_id > 1")
+    root = os.path.join(scratch, "stream-jobs")
+    _write_parts(samples, f"{root}/in", 2, [1, 0])
+    run = [spark, f"{root}/in", lambda: samples, recs]
+    net, params = read_table(spark, sf001, "models"), read_table(spark, sf001, "model_params")
+    small = net.where("frame_length = 256 and status = 'ready'").first() or net.where("frame_length = 256").first()
+    scored = jobs.stream_predictions(*run, net, params, small.model_id, f"{root}/p", f"{root}/pc")
+    batch = reports.model_predictions(spark, sf001, [small.model_id], 256, ("label",), framing.signal_frames(samples, recs, 256))
+    columns = ["recording_id", "frame_id", "label", "prediction"]
+    assert sorted(map(tuple, scored.select(columns).collect())) == sorted(map(tuple, batch.select(columns).collect()))
+    tones = jobs.stream_dominant_frequencies(*run, f"{root}/d", f"{root}/dc", 256)
+    clean = framing.clean_frames(framing.channel_arrays(framing.with_recording(framing.frame_samples(samples, 256), recs, "sample_rate_hz")))
+    expected = features.dominant_bins(features.with_channel_spectra(clean, 256), 256)
+    assert spark_bag(tones) == spark_bag(expected)
+    sent = jobs.stream_frame_messages(*run, f"{root}/m", f"{root}/mc", 256)
+    assert spark_bag(sent) == spark_bag(publishing.sample_table_messages(samples, 256))
+
+
 def test_records_left_half_written_do_not_block_later_runs(spark, scratch):
     root = os.path.join(scratch, "table-c")
     for kind in ("_intents", "_commits"):
