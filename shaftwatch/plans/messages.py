@@ -205,3 +205,17 @@ SELECT d.topic, d.kafka_partition, d.kafka_offset, d.timestamp AS kafka_timestam
             WHEN p.probability >= (SELECT threshold FROM m) THEN 1 ELSE 0 END AS prediction
 FROM d LEFT JOIN p USING (topic, kafka_partition, kafka_offset)
 """
+
+
+def live_unbalance_sql(model_id: int, frame_length: int = W) -> str:
+    """Hourly counts of balanced, unbalanced and unusable messages under one complete model."""
+    return f"""
+WITH p AS ({stream_inference_sql(model_id, frame_length)}),
+c AS (
+  SELECT topic, date_trunc('hour', kafka_timestamp) AS window_start, count(*) AS messages,
+         count(*) FILTER (prediction = -1) AS invalid, count(*) FILTER (prediction = 0) AS balanced,
+         count(*) FILTER (prediction = 1) AS unbalanced
+  FROM p GROUP BY ALL
+)
+SELECT *, CASE WHEN messages > invalid THEN unbalanced / (messages - invalid) END AS unbalanced_share FROM c
+"""

@@ -242,7 +242,7 @@ def read_line_files(spark, paths, line_sep: str = "\n", root: str | None = None)
     its file (a small table of per-block counts) plus its rank inside its own block, in
     the order the reader returns it. No task ever numbers a whole file.
 
-    With ``root``, a folder above the files, names are relative to it, as in the recordings'
+    Folders are read with all that lies below them. With ``root``, a folder above the files, names are relative to it, as in the recordings'
     ``source_file``; otherwise they are full URIs.
     """
     name = F.col("_metadata.file_path")
@@ -252,6 +252,7 @@ def read_line_files(spark, paths, line_sep: str = "\n", root: str | None = None)
         name = plain.substr(F.locate(folder, plain) + len(folder), F.length(plain))
     raw = (
         spark.read.option("lineSep", line_sep)
+        .option("recursiveFileLookup", "true")
         .text(paths)
         .select(
             name.alias("file_name"),

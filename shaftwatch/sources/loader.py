@@ -201,6 +201,7 @@ def publish_loaded(
     table_root: str,
     sink_root: str,
     frame_length: int,
+    kafka_options: dict | None = None,
 ) -> DataFrame | None:
     """Publish the complete frames of every loaded batch not yet published.
 
@@ -208,6 +209,8 @@ def publish_loaded(
     line order; each complete frame of W rows becomes one message keyed
     ``recording_id:frame_id``. Each load batch is published once: its messages are a
     committed batch of the sink, so a rerun publishes only what a stopped run did not.
+    With ``kafka_options`` they also go to a topic, before the commit: a run that stops in
+    between sends them again, under the same keys.
     """
     table = BatchTable(spark, table_root)
     sink = BatchTable(spark, sink_root, "publish_batch")
@@ -240,6 +243,8 @@ def publish_loaded(
         messages = publishing.frame_messages(frames)
         out = sink.new_attempt_path(batch)
         publishing.write_messages(messages, out)
+        if kafka_options:
+            publishing.write_messages(spark.read.parquet(out), out, kafka_options)
         sink.commit(batch, out, spark.createDataFrame([(batch,)], "load_batch string"))
         published.append(spark.read.parquet(out))
     result = None

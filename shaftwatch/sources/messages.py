@@ -52,7 +52,9 @@ def _is_number(element: Column, name: str) -> Column:
 
 def decode(messages: DataFrame, frame_length: int) -> DataFrame:
     """Add ``_elems`` (array<variant>), ``n_samples``, ``reason`` and ``status``."""
-    body = F.regexp_replace(F.col("value").cast("string"), r"^\s+|\s+$", "")
+    # A field may stand in an object twice; the last one counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body = F.trim(F.col("value").cast("string"), F.lit(" \t\r\n"))
     # The parser ignores what follows the first value; inside brackets and braces it cannot.
     closed = (
         F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()

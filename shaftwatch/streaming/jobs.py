@@ -29,6 +29,7 @@ from shaftwatch.functions import spectrum
 from shaftwatch.operators import features, framing, models, publishing, scoring
 from shaftwatch.operators.ordering import DEFAULT_BLOCK_SIZE
 from shaftwatch.sources import messages
+from shaftwatch.sources.batches import BatchTable
 from shaftwatch.streaming import frames as sframes
 
 W = DEFAULT_FRAME_LENGTH
@@ -192,22 +193,19 @@ def stream_quarantine(
     return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)
 
 
-def stream_inference(
+def message_predictions(
     spark: SparkSession,
     topic: DataFrame,
     models_df: DataFrame,
     params: DataFrame,
     model_id: int,
-    sink: str,
-    checkpoint: str,
     score_incomplete_model: bool = False,
-    available_now: bool = True,
-    sink_format: str = "parquet",
-) -> DataFrame | StreamingQuery:
-    """Score every record of the topic with one saved model: 1, 0, or -1 when unusable.
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Status and prediction (1, 0, or -1 when unusable) of every record, streamed or not.
 
-    The model is checked at start. An incomplete model stops the job unless
-    ``score_incomplete_model`` is set, in which case every prediction is -1.
+    The model is checked at once: an incomplete one raises unless ``score_incomplete_model``
+    is set, in which case every prediction is -1. ``keep`` names columns to carry along.
     """
     spec = models_df.where(F.col("model_id") == model_id).first()
     if spec is None:
@@ -239,10 +237,86 @@ def stream_inference(
         )
     else:
         pred = F.lit(-1)
-    out = decoded.select(
+    return decoded.select(
         *messages.RECORD_KEYS,
         F.col("timestamp").alias("kafka_timestamp"),
         "status",
         pred.cast("int").alias("prediction"),
+        *keep,
     )
+
+
+def stream_inference(
+    spark: SparkSession,
+    topic: DataFrame,
+    models_df: DataFrame,
+    params: DataFrame,
+    model_id: int,
+    sink: str,
+    checkpoint: str,
+    score_incomplete_model: bool = False,
+    available_now: bool = True,
+    sink_format: str = "parquet",
+) -> DataFrame | StreamingQuery:
+    """Score every record of the topic with one saved model; see :func:`message_predictions`."""
+    out = message_predictions(spark, topic, models_df, params, model_id, score_incomplete_model)
     return sframes.run_to_sink(out, sink, checkpoint, available_now, sink_format)
+
+
+def _window_table(spark: SparkSession, sink: str) -> BatchTable:
+    return BatchTable(spark, sink, "version")
+
+
+def unbalance_windows(spark: SparkSession, sink: str) -> DataFrame | None:
+    """The current row of every window that :func:`live_unbalance_monitor` keeps at ``sink``;
+    None before its first micro-batch."""
+    commits = _window_table(spark, sink).commits()
+    return None if commits is None else spark.read.parquet(commits.agg(F.max_by("path", "version")).first()[0])
+
+
+def live_unbalance_monitor(
+    spark: SparkSession,
+    topic: DataFrame,
+    models_df: DataFrame,
+    params: DataFrame,
+    model_id: int,
+    sink: str,
+    checkpoint: str,
+    window: str = "1 hour",
+    available_now: bool = False,
+    show: bool = False,
+) -> DataFrame | StreamingQuery:
+    """Keep counting how many messages of each window were balanced, unbalanced or unusable.
+
+    Every record counts once, in the window of its own timestamp, however late it arrives.
+    The counts live in the checkpoint, one row per topic and window; each micro-batch
+    replaces the table at ``sink`` by a new version, which becomes visible as a whole; one that
+    is repeated after a stop gives the same version. Read the table with :func:`unbalance_windows`. The job runs about once a second until the returned query is
+    stopped; with ``available_now`` it ends with what has arrived and returns the table.
+    ``show`` prints 20 rows of every version.
+    """
+    scored = message_predictions(spark, topic, models_df, params, model_id)
+    counted = scored.groupBy("topic", F.window("kafka_timestamp", window).alias("_w")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        *[F.count_if(F.col("prediction") == p).alias(name) for name, p in (("invalid", -1), ("balanced", 0), ("unbalanced", 1))],
+    )
+    usable = F.col("messages") - F.col("invalid")
+    rows = counted.select(
+        "topic", F.col("_w.start").alias("window_start"), "messages", "invalid", "balanced", "unbalanced",
+        F.when(usable > 0, F.col("unbalanced") / usable).alias("unbalanced_share"),
+    )
+
+    def replace(version: DataFrame, batch_id: int) -> None:
+        table, name = _window_table(spark, sink), f"b{batch_id}"
+        path = table.new_attempt_path(name)
+        table.write_batch(name, version.coalesce(1), path)
+        table.commit(name, path, spark.range(1).select(F.lit(batch_id).cast("long").alias("version")))
+        if show:
+            spark.read.parquet(path).orderBy(F.desc("window_start"), "topic").show(20, truncate=False)
+
+    writer = rows.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.trigger(processingTime="1 second").start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    found = unbalance_windows(spark, sink)
+    return spark.createDataFrame([], rows.schema) if found is None else found
