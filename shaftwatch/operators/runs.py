@@ -89,3 +89,32 @@ def repeated_value_runs(
         "n_samples",
         "value",
     )
+
+
+def alarm_runs(
+    scored: DataFrame, min_frames: int = 5, block_size: int = 1 << 16
+) -> DataFrame:
+    """Per recording, runs of at least ``min_frames`` frames predicted 1.
+
+    ``scored`` has recording_id, frame_id and prediction; frames predicted -1 are passed over. All
+    frames of a run have the same number of balanced frames before them, which is counted
+    inside blocks of ``block_size`` frames and carried over by the blocks' totals.
+    """
+    usable = scored.where("prediction <> -1").select(
+        "recording_id", "frame_id", (F.col("prediction") == 0).cast("long").alias("_zero"),
+        F.floor(F.col("frame_id") / block_size).alias(BLOCK),
+    )
+    earlier = Window.partitionBy("recording_id").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block of frames.
+    before = usable.groupBy("recording_id", BLOCK).agg(F.sum("_zero").alias("_n")).select(
+        "recording_id", BLOCK, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    inside = Window.partitionBy("recording_id", BLOCK).orderBy("frame_id")
+    numbered = usable.join(before, ["recording_id", BLOCK]).withColumn("_run", F.col("_before") + F.sum("_zero").over(inside))
+    return (
+        numbered.where("_zero = 0")
+        .groupBy("recording_id", "_run")
+        .agg(F.min("frame_id").alias("first_frame"), F.max("frame_id").alias("last_frame"), F.count(F.lit(1)).alias("frames"))
+        .where(F.col("frames") >= min_frames)
+        .drop("_run")
+    )

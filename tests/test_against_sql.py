@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from shaftwatch.plans import csv, frames, messages, models, reports, spectra
+from shaftwatch.plans import csv, frames, maintenance, messages, models, reports, spectra
 from tests.conftest import duck
 from tests.helpers import assert_same
 
@@ -31,6 +31,9 @@ CASES = {
     "spectral_band_energy": (lambda s, d: spectra.spectral_band_energy(s, d, W, ((1.0, 200.0), (200.0, 4096.0))), lambda: spectra.spectral_band_energy_sql(W, ((1.0, 200.0), (200.0, 4096.0)))),
     "recording_health_report": (lambda s, d: reports.recording_health_report(s, d), lambda: reports.RECORDING_HEALTH_REPORT_SQL),
     "weekly_unbalance_trend": (lambda s, d: reports.weekly_unbalance_trend(s, d, MODEL), lambda: reports.weekly_unbalance_trend_sql(MODEL, W)),
+    "bearing_defect_report": (lambda s, d: maintenance.bearing_defect_report(s, d, 256), lambda: maintenance.bearing_defect_sql(256)),
+    "unbalance_episodes": (lambda s, d: maintenance.unbalance_episodes(s, d, MODEL, 3), lambda: maintenance.unbalance_episodes_sql(MODEL, W, 3)),
+    "robust_scale": (lambda s, d: spectra.robust_scale(s, d), lambda: spectra.ROBUST_SCALE_SQL),
     "robust_scaler_fit": (lambda s, d: spectra.robust_scaler_fit(s, d, W), lambda: spectra.robust_scaler_fit_sql(W)),
     "model_integrity": (lambda s, d: models.model_integrity(s, d), lambda: models.MODEL_INTEGRITY_SQL),
     "score_frames": (lambda s, d: models.score_frames(s, d, MODEL), lambda: models.score_frames_sql(MODEL, W)),
