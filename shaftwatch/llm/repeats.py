@@ -3,7 +3,8 @@
 Texts are cut into units: lines, the sentences in them, and the ends of sentences from a
 capital on, where a pasted passage can begin. Every unit is normalised and hashed, the
 digests are grouped over the whole corpus, the earliest occurrence of each stays, and the
-others are removed. The places of what was removed are kept.
+others are removed. The places of what was removed are kept. A run of repeated units can be
+asked to have some length, so that set phrases and notices within a text stay.
 """
 
 from __future__ import annotations
@@ -25,6 +26,12 @@ LEAST_WORDS = 5
 #: Shorter ends of sentences can be names, and go only if what follows them repeats too.
 ALONE_WORDS = 8
 
+#: Characters that a run of repeated units has at least when documents are cleaned.
+RUN_CHARS = 150
+
+#: Characters between two repeated units of one run at most: a unit too short to be judged.
+GAP_CHARS = 40
+
 _WORD = re.compile(r"[^\W_]+")
 _LINE = re.compile(r"[^\n]+")
 _SENTENCE = re.compile(r"[^\n.!?]+[.!?]*")
@@ -73,9 +80,11 @@ def text_units(text: str | None, least_words: int = LEAST_WORDS) -> dict[str, np
     return {"start": spans[kept, 0], "end": spans[kept, 1], "high": halves[0], "low": halves[1], "alone": alone}
 
 
-def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS, run_chars: int = 0) -> DataFrame:
     """Every unit that occurred before: ``doc_id``, ``start``, ``end`` and ``first_doc_id``.
 
+    Units count only in runs of at least ``run_chars`` repeated characters.
+
     Occurrences rank by doc_id, then by place in the text. Units within a repeated one are
     not listed. Offsets count code points. Rows that repeat a doc_id count as one document;
     rows without one take no part.
@@ -103,7 +112,7 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     )
     in_text = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_doc_id")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    found = (
         units.join(firsts, ["high", "low"])
         .where(F.struct("doc_id", "start") != F.col("first"))
         .select("doc_id", "start", "end", "alone", F.col("first.doc_id").alias("first_doc_id"))
@@ -111,11 +120,19 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
         .where("reached is null or end > reached")
         .withColumn("next", F.lead("start").over(in_text))
         .where("alone or next <= end + 1")
+    )
+    apart = F.coalesce(F.col("start") > F.lag("end").over(in_text) + GAP_CHARS, F.lit(True)).cast("int")
+    in_run = Window.partitionBy("doc_id", "run")
+    return (
+        found.withColumn("apart", apart)
+        .withColumn("run", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("chars", F.sum(F.col("end") - F.greatest("start", F.coalesce("reached", F.lit(0)))).over(in_run))
+        .where(F.col("chars") >= run_chars)
         .select("doc_id", "start", "end", "first_doc_id")
     )
 
 
-def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, run_chars: int = 0) -> DataFrame:
     """The documents that repeat something, without what they repeat.
 
     Returns ``doc_id``, the shortened ``text``, the ``removed`` places (``start``, ``end`` in
@@ -123,7 +140,7 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     Documents that repeat nothing are not listed: their texts stay as they are.
     """
     removed = (
-        repeated_units(docs, least_words)
+        repeated_units(docs, least_words, run_chars)
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"),
@@ -140,4 +157,4 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with passages that occurred before, without them, and where those were."""
-    return without_repeats(read_table(spark, tables_dir, "documents"))
+    return without_repeats(read_table(spark, tables_dir, "documents"), run_chars=RUN_CHARS)

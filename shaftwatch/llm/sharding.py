@@ -25,7 +25,7 @@ def rendezvous(key: Column, weights: Sequence[float], first: int = 0) -> Column:
     """The best shard for a key: a struct of ``score`` and ``shard``, shards from ``first``."""
     entries = []
     for shard, weight in enumerate(weights, first):
-        drawn = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + 0.5) / float(1 << 53)
+        drawn = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 12) + 0.5) / float(1 << 52)
         entries.append(F.struct((-float(weight) / F.log(drawn)).alias("score"), F.lit(shard).alias("shard")))
     return F.array_max(F.array(*entries))
 

@@ -92,6 +92,19 @@ def test_repeats_that_begin_inside_a_sentence_go_whole(spark):
     assert (row.doc_id, row.text) == (2, "as noted before  Then came rain.")
 
 
+def test_short_notices_stay_when_runs_must_be_long(spark):
+    """Only runs of repeated units count; a short unit between two repeated ones does not end a run."""
+    notice = "This made up notice stands under many reports."
+    parts = ["The pump of the made up plant ran hot for an hour.", "Then it stopped.", "Its seal was found worn on both of its sides."]
+    passage = " ".join(parts)
+    rows = [(1, f"{passage}\n{notice}"), (2, f"Own words of the second one.\n{notice}"), (3, f"Own words begin the third text.\n{passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in repeats.without_repeats(docs).collect()} == {2, 3}
+    (row,) = repeats.without_repeats(docs, run_chars=90).collect()
+    assert row.doc_id == 3 and "pump" not in row.text and "seal" not in row.text
+    assert repeats.without_repeats(docs, run_chars=200).count() == 0
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = {i: draw.integers(-3, 4, 6) for i in range(90)}
