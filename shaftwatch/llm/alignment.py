@@ -33,13 +33,15 @@ from shaftwatch.tables import read_table
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Pieces of text after which a task forgets those it met.
-REMEMBERED_PIECES = 120_000
+REMEMBERED_PIECES = 200_000
 #: Pieces that are tokenised in one go; both libraries are fastest on texts of a few kilobytes.
 LEARNT_TOGETHER = 400
 #: Letters of the texts that are aligned together.
 CHUNK_CHARS = 1_000_000
 #: Pairs of ids whose counts are sent to every task at once, 16 bytes each.
 SENT_PAIRS = 2_000_000
+#: Rows whose links are looked up together, which bounds the memory of a task.
+SUMMED_ROWS = 500
 
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 #: A space that follows a visible character and does not end the text.
@@ -228,7 +230,7 @@ def with_pair_sums(rows: DataFrame, counts: DataFrame, sent_pairs: int = SENT_PA
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs, links, best = shared.value
-            for batch in batches:
+            for batch in (whole.slice(i, SUMMED_ROWS) for whole in batches for i in range(0, len(whole), SUMMED_ROWS)):
                 lists = batch["links"]
                 flat = lists.flatten().to_numpy()
                 stops = np.cumsum(np.r_[0, lists.value_lengths().to_numpy()])
