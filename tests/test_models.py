@@ -116,7 +116,10 @@ def test_more_models_than_fit_one_pass(spark, scratch):
     assert len(whole) == 8 and {r[2] for r in whole if r[0] == 2 or r[1] == 1} == {-1}
     saved = spark.read.parquet(f"{folder}/models.parquet")
     assert models.passes(saved, [1, 2, 5, 6], 200) == [[1], [2], [5], [6]]
-    assert rows([1, 2, 5, 6], max_bytes=200) == whole
+    passed = rows([1, 2, 5, 6], max_bytes=200)
+    assert [r[:-1] for r in passed] == [r[:-1] for r in whole]
+    for own, other in zip(passed, whole):  # the last bit of a matrix product depends on the batch
+        assert own[-1] == (other[-1] if other[-1] is None else pytest.approx(other[-1]))
     assert rows([]) == []
     with pytest.raises(ValueError):
         rows([99])
