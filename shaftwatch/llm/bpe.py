@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shaftwatch.llm.language import chunks
 from shaftwatch.tables import read_table
@@ -33,6 +34,9 @@ REMEMBERED_PAIRS = 500_000
 #: Letters of the texts whose new words share one trie.
 CHUNK_CHARS = 1_000_000
 
+#: From here on, Unicode still gains letters.
+_LATER = re.compile("[\u0370-\U0010ffff]")
+
 
 def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
@@ -44,7 +48,7 @@ def byte_letters() -> list[str]:
 def _word_pattern(last_point: int) -> str:
     """Runs of letters, contractions, single digits and runs of other signs.
 
-    Letters and digits are those of Python's Unicode tables; newer ones count as signs.
+    Letters and digits are those of Python's Unicode tables.
     The pattern is for texts without code points above ``last_point``: the fewer it has to
     tell apart, the faster it is.
     """
@@ -67,6 +71,8 @@ class Vocabulary:
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
+        library = Tokenizer.from_file(path)
+        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         model = content["model"]
         self.ids: dict[str, int] = model["vocab"]
         self.special: dict[str, int] = {t["content"]: t["id"] for t in content["added_tokens"]}
@@ -178,6 +184,11 @@ class Encoder:
             if part in self.vocabulary.special:
                 found.append(part)
                 continue
+            if any(unicodedata.category(letter) == "Cn" for letter in set(_LATER.findall(part))):
+                # Python's tables lack these letters, so the tokenizers library splits the text.
+                part = self.vocabulary.normalizer.normalize_str(part)
+                found.extend(part[start:end] for _, (start, end) in self.vocabulary.splitter.pre_tokenize_str(part))
+                continue
             if not part.isascii():  # the capital sigma has one lower form here, at word ends too
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             part = part.lower()

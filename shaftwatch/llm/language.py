@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,10 +36,11 @@ CHUNK_CHARS = 500_000
 CHUNK_GRAMS = 4096
 
 
+@lru_cache(maxsize=1)
 def _symbol_table() -> np.ndarray:
-    """Symbol of every code point of the basic plane: 0 for all but letters, which are folded."""
-    table = np.zeros(1 << 16, np.int32)
-    for point in range(1 << 16):
+    """Symbol of every code point of the planes with letters: 0 for all but letters, which are folded."""
+    table = np.zeros(1 << 18, np.int32)
+    for point in range(1 << 18):
         letter = chr(point)
         if letter.isalpha():
             table[point] = 1 + ord(letter.lower()[0]) % SYMBOLS

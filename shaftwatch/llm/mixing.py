@@ -179,8 +179,9 @@ def mixture(
     Only the sources' thresholds meet the documents: texts are filtered, not shuffled.
     """
     _, plan = _planned(docs, weights, share, most_repeats)
-    rows = _with_repeats(docs.withColumn("_place", _place()), plan, most_repeats).where("_repeats > 0")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_repeats"))).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "source", _place().alias("_place"))
+    rows = _with_repeats(whole, plan, most_repeats).where("_repeats > 0")
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), "_repeats"))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Strict patterns find the clear cases. They miss data that runs into other number
 a phone number followed by a card number. Generators therefore propose every span of digit
 groups that could be an address, a card or a phone, overlapping ones included; boosted
 trees score them by format and context; and the best that pass a calibrated threshold and
-touch nothing already found are added. The trees learn from candidates that stand alone,
+touch nothing already found are added; every kind has its own threshold. The trees learn from candidates that stand alone,
 where the strict patterns tell right from wrong. Phone numbers without a country code, which
 no strict pattern accepts, are taught by taking the code off those that have one.
 """
@@ -27,6 +27,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: Documents whose candidates train the trees, about, and the precision that is asked for.
 TRAINING_DOCS = 20_000
 PRECISION = 0.98
+#: Candidates scored at once, which bounds the memory that a long text needs.
+CHUNK_CANDIDATES = 50_000
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -144,10 +146,10 @@ def _moved(span: Span, by: int) -> Span:
 
 @dataclass
 class PersonalData:
-    """The trained trees (none if there was nothing to learn from) and their threshold."""
+    """The trained trees (none if there was nothing to learn from) and each kind's threshold."""
 
     trees: BoostedTrees | None
-    threshold: float
+    thresholds: tuple[float, ...] = (1.0,) * len(KINDS)
 
     def find(self, text: str | None) -> tuple[list[Span], list[Span]]:
         """Clear cases, and all spans, of a whole text; both in order of start and kind."""
@@ -158,18 +160,23 @@ class PersonalData:
             clear += [_moved(span, start) for span in plain]
             candidates += [_moved(span, start) for span in _proposed(run)]
         if candidates and self.trees:
-            taken = sorted((start, end) for start, _, end in clear)
+            taken = bytearray(len(text))
+            for span in clear:
+                _take(taken, span)
             candidates = [c for c in candidates if not _touches(c, taken) and not _in_word(text, c)]
         if candidates and self.trees:
-            scores = self.trees.predict(np.array([_features(text, c) for c in candidates]))
-            chosen: list[tuple[int, int]] = []
+            scores = self._scores(text, candidates)
             national = [kind == 3 and text[start] != "+" for start, kind, _ in candidates]
             for i in np.lexsort((np.arange(len(scores)), -scores, national)):
-                if scores[i] >= self.threshold and not _touches(candidates[i], chosen):
+                if scores[i] >= self.thresholds[candidates[i][1]] and not _touches(candidates[i], taken):
                     added.append(_with_bracket(text, candidates[i]))
-                    chosen = sorted([*chosen, (candidates[i][0], candidates[i][2])])
+                    _take(taken, candidates[i])
         return sorted(clear), sorted(clear + added)
 
+    def _scores(self, text: str, candidates: list[Span]) -> np.ndarray:
+        parts = [candidates[i : i + CHUNK_CANDIDATES] for i in range(0, len(candidates), CHUNK_CANDIDATES)]
+        return np.concatenate([self.trees.predict(np.array([_features(text, c) for c in part])) for part in parts])
+
     def redact(self, text: str | None) -> str | None:
         """The text with every span replaced by its kind in brackets; null stays null."""
         if text is None:
@@ -194,10 +201,14 @@ def _in_word(text: str, span: Span) -> bool:
     return 1 in (_sign(text[max(0, span[0] - 1) : span[0]]), _sign(text[span[2] : span[2] + 1]))
 
 
-def _touches(span: Span, others: list[tuple[int, int]]) -> bool:
-    """Whether a span overlaps one of the others, which are in order."""
-    from_here = np.searchsorted([end for _, end in others], span[0], side="right") if others else 0
-    return any(start < span[2] for start, _ in others[from_here : from_here + 1])
+def _take(taken: bytearray, span: Span) -> None:
+    """Mark the places of a span as taken."""
+    taken[span[0] : span[2]] = b"\1" * (span[2] - span[0])
+
+
+def _touches(span: Span, taken: bytearray) -> bool:
+    """Whether a place of the span is taken already."""
+    return taken.find(1, span[0], span[2]) >= 0
 
 
 def _without_country(phone: str) -> Iterator[tuple[str, int]]:
@@ -245,8 +256,8 @@ def drawn(docs: DataFrame, count: int) -> DataFrame:
 def fit(docs: DataFrame, training_docs: int = TRAINING_DOCS, precision: float = PRECISION) -> PersonalData:
     """Trees from the candidates of about ``training_docs`` documents, drawn by a hash.
 
-    A third of the candidates is kept apart to set the threshold: the lowest at which the
-    wanted share of what passes is right.
+    A third of the candidates is kept apart to set each kind's threshold: the lowest at
+    which the wanted share of what passes is right.
     """
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -258,17 +269,23 @@ def fit(docs: DataFrame, training_docs: int = TRAINING_DOCS, precision: float =
         drawn(docs, training_docs).select("text").mapInPandas(learn, "features array<int>, label int").toPandas()
     )
     if lessons["label"].nunique() < 2:
-        return PersonalData(None, 1.0)
+        return PersonalData(None)
     rows, labels = np.stack(lessons["features"]), lessons["label"].to_numpy()
     order = np.lexsort((*rows.T, labels))  # the same lessons in any order give the same trees
     rows, labels = rows[order], labels[order]
     apart = np.arange(len(rows)) % 3 == 0
     trees = BoostedTrees().fit(rows[~apart], labels[~apart])
-    scores = trees.predict(rows[apart])
+    scores, kinds = trees.predict(rows[apart]), rows[apart][:, 0]
+    own = [kinds == kind for kind in range(len(KINDS))]
+    return PersonalData(trees, tuple(_threshold(scores[one], labels[apart][one], precision) for one in own))
+
+
+def _threshold(scores: np.ndarray, labels: np.ndarray, precision: float) -> float:
+    """The lowest score, from 0.5 on, down to which the wanted share is right; 1 if there is none."""
     by_score = np.argsort(-scores, kind="stable")
-    right = np.cumsum(labels[apart][by_score]) / np.arange(1, len(scores) + 1)
+    right = np.cumsum(labels[by_score]) / np.arange(1, len(scores) + 1)
     good = np.flatnonzero(right >= precision)
-    return PersonalData(trees, max(0.5, float(scores[by_score][good[-1]])) if len(good) else 1.0)
+    return max(0.5, float(scores[by_score][good[-1]])) if len(good) else 1.0
 
 
 def spans(text: Column, finder: PersonalData) -> Column:

@@ -81,54 +81,56 @@ def text_units(text: str | None, least_words: int = LEAST_WORDS) -> dict[str, np
 
 
 def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS, run_chars: int = 0) -> DataFrame:
-    """Every unit that occurred before: ``doc_id``, ``start``, ``end`` and ``first_doc_id``.
+    """Every unit that occurred before: ``doc_id``, ``start``, ``end``, ``first_doc_id`` and ``version``.
 
     Units count only in runs of at least ``run_chars`` repeated characters.
 
     Occurrences rank by doc_id, then by place in the text. Units within a repeated one are
-    not listed. Offsets count code points. Rows that repeat a doc_id count as one document;
-    rows without one take no part.
+    not listed. Offsets count code points. Rows that repeat a doc_id and its text count as one
+    document; other texts under the same doc_id are told apart by ``version``, a hash of the
+    text. Rows without a doc_id take no part.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [text_units(text, least_words) for text in batch["text"]]
             if found:
-                ids = np.repeat(batch["doc_id"].to_numpy(), [len(units["start"]) for units in found])
-                yield pd.DataFrame({"doc_id": ids} | {k: np.concatenate([units[k] for units in found]) for k in found[0]})
+                counts = [len(units["start"]) for units in found]
+                own = {key: np.repeat(batch[key].to_numpy(), counts) for key in ("doc_id", "version")}
+                yield pd.DataFrame(own | {k: np.concatenate([units[k] for units in found]) for k in found[0]})
 
     units = (
         docs.where("doc_id is not null")
-        .select("doc_id", "text")
-        .mapInPandas(run, "doc_id long, start int, end int, high long, low long, alone boolean")
+        .select("doc_id", F.hash("text").alias("version"), "text")
+        .mapInPandas(run, "doc_id long, version int, start int, end int, high long, low long, alone boolean")
         .checkpoint()
     )
     firsts = (
         units.groupBy("high", "low")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
+        .agg(F.min(F.struct("doc_id", "version", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
         .where("times > 1")
         .select("high", "low", "first")
         .checkpoint()
     )
-    in_text = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_doc_id")
+    in_text = Window.partitionBy("doc_id", "version").orderBy("start", F.desc("end"), "first_doc_id")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     found = (
         units.join(firsts, ["high", "low"])
-        .where(F.struct("doc_id", "start") != F.col("first"))
-        .select("doc_id", "start", "end", "alone", F.col("first.doc_id").alias("first_doc_id"))
+        .where(F.struct("doc_id", "version", "start") != F.col("first"))
+        .select("doc_id", "version", "start", "end", "alone", F.col("first.doc_id").alias("first_doc_id"))
         .withColumn("reached", reached)
         .where("reached is null or end > reached")
         .withColumn("next", F.lead("start").over(in_text))
         .where("alone or next <= end + 1")
     )
     apart = F.coalesce(F.col("start") > F.lag("end").over(in_text) + GAP_CHARS, F.lit(True)).cast("int")
-    in_run = Window.partitionBy("doc_id", "run")
+    in_run = Window.partitionBy("doc_id", "version", "run")
     return (
         found.withColumn("apart", apart)
         .withColumn("run", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("chars", F.sum(F.col("end") - F.greatest("start", F.coalesce("reached", F.lit(0)))).over(in_run))
         .where(F.col("chars") >= run_chars)
-        .select("doc_id", "start", "end", "first_doc_id")
+        .select("doc_id", "start", "end", "first_doc_id", "version")
     )
 
 
@@ -141,7 +143,7 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, run_chars:
     """
     removed = (
         repeated_units(docs, least_words, run_chars)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "version")
         .agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"),
             F.sort_array(F.collect_set("first_doc_id")).alias("first_doc_ids"),
@@ -150,7 +152,8 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, run_chars:
     begin = F.concat(F.array(F.lit(0)), F.col("removed.end"))
     until = F.concat(F.col("removed.start"), F.array(F.char_length("text")))
     left = F.zip_with(begin, until, lambda a, b: F.substring("text", a + 1, b - a))
-    return docs.select("doc_id", "text").join(removed, "doc_id").select(
+    texts = docs.select("doc_id", "text", F.hash("text").alias("version"))
+    return texts.join(removed, ["doc_id", "version"]).select(
         "doc_id", F.array_join(left, "").alias("text"), "removed", "first_doc_ids"
     )
 

@@ -34,6 +34,7 @@ def sharded(docs: DataFrame, weights: Sequence[float], added_weight: float = 1.0
     """``docs`` with ``shard``, and ``grown_shard`` as it would be with one more shard.
 
     Only ``doc_id`` and the weights decide; rows with the same (or no) id share a shard.
+    Columns that have these names already are replaced.
     """
     shard = rendezvous(F.col("doc_id"), weights)
     added = rendezvous(F.col("doc_id"), [added_weight], len(weights))

@@ -105,6 +105,14 @@ def test_short_notices_stay_when_runs_must_be_long(spark):
     assert repeats.without_repeats(docs, run_chars=200).count() == 0
 
 
+def test_rows_that_share_a_doc_id_are_cut_by_their_own_places(spark):
+    notice = "this line of seven words comes twice"
+    rows = [(1, notice), (2, f"A text of its own that repeats nothing at all.\n{notice}"), (2, "Always whole, as surely nobody wrote this before.")]
+    rows += [(3, notice), (3, notice)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(2, "A text of its own that repeats nothing at all.\n"), (3, ""), (3, "")]
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = {i: draw.integers(-3, 4, 6) for i in range(90)}
@@ -137,6 +145,15 @@ def test_language(spark):
     assert {r.lang_pred for r in language.identified(docs, nobody).collect()} == {language.UNKNOWN}
 
 
+def test_letters_of_all_planes_count(spark):
+    gothic = "".join(map(chr, range(0x10330, 0x10340)))
+    docs = _docs(spark).select("doc_id", "text", "lang").union(
+        spark.createDataFrame([(i, gothic * 3, "got") for i in range(400, 410)], "doc_id long, text string, lang string")
+    )
+    found = language.identified(docs.where("doc_id >= 400"), language.fit(docs)).collect()
+    assert {r.lang_pred for r in found} == {"got"}
+
+
 def test_short_texts_need_to_resemble_a_language_too(spark):
     docs = _docs(spark)
     model = language.fit(docs)
@@ -169,7 +186,9 @@ def test_mix_comes_near_its_targets(spark):
     rows["taken"] = rows["size"] * rows.repeats
     by = rows.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"))
     assert (abs(by.taken - by.target) <= 80).all()
-    assert mixing.mixture(docs).count() == rows.repeats.sum()
+    clashing = docs.withColumns({"_place": F.lit(1), "_repeats": F.lit("x"), "limit": F.lit(0)})
+    assert mixing.mixture(clashing).columns == clashing.columns
+    assert mixing.mixture(clashing).count() == rows.repeats.sum()
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
@@ -220,7 +239,7 @@ def test_every_document_meets_the_next_one(spark):
 
 
 def test_personal_data():
-    finder = personal_data.PersonalData(None, 1.0)
+    finder = personal_data.PersonalData(None)
     text = "Made up: ann.b@mail.example.com, 10.0.0.256 or 10.0.0.25, 4111 1111 1111 1111, +1 (555) 010-9999."
     clear, everything = finder.find(text)
     assert clear == everything
@@ -244,6 +263,8 @@ def test_phones_without_country_code_are_learnt(spark):
     for phone in ("030 1234 5678", "(555) 010-9999", "555-010-9999", "0171 555 2355"):
         assert finder.redact(f"Please ask {phone} today") == "Please ask [PHONE] today"
         assert finder.redact(f"call {phone}.") == "call [PHONE]."
+    numbers = " ".join(draw.choice(["030 1234 5678,", "10 20,", "1234567,"]) for _ in range(40_000))
+    assert finder.redact(numbers).count("[PHONE]") == numbers.count("030 1234 5678")  # needs linear time
     for other in ("on 2024-01-15 12:30 sharp", "order 1234567890123 came", "sizes 10 20 30 40 50 60"):
         assert finder.redact(other) == other
 
@@ -271,6 +292,8 @@ def test_tokens_equal_the_library():
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(path)
     encoder, draw = bpe.Encoder(bpe.Vocabulary(path)), random.Random(4)
     texts = ["", None, "It's ΑΣ é don't", "a<|endoftext|>b", "x" * 3000, "中文 😀!!"]
+    later = [chr(x) for x in (0xA7CB, 0xA7DA, 0x1C89, 0x10D50, 0x105C0, 0x11BF3, 0x13460)]  # of Unicode 16
+    texts += [f"A{letter}b {letter}{letter}1 É" for letter in later]
     texts += ["".join(draw.choices("abcdeinorst '.-1é", k=60)) for _ in range(500)]
     for text, ids in zip(texts, encoder.encode(texts)):
         want = library.encode(text or "", add_special_tokens=False).ids
