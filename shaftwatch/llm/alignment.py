@@ -32,8 +32,8 @@ from shaftwatch.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-#: Pieces of text after which a task forgets those it met.
-REMEMBERED_PIECES = 200_000
+#: Pieces of text after which a task forgets those it met longest ago.
+REMEMBERED_PIECES = 160_000
 #: Pieces that are tokenised in one go; both libraries are fastest on texts of a few kilobytes.
 LEARNT_TOGETHER = 400
 #: Letters of the texts that are aligned together.
@@ -86,6 +86,7 @@ class Aligner:
         #: Every id as text with what follows it: A ids with "," and "|", then B ids with "," and ";".
         self.marks = np.array(marks, object).ravel()
         self.known: dict[str, tuple[int, bytes, bytes] | None] = {}
+        self.older: dict[str, tuple[int, bytes, bytes] | None] = {}
 
     def _tokens(self, text: str, data: bytes) -> tuple[np.ndarray, ...] | None:
         """A ids, their ends in ``data``, B ids and their ends; None if a vocabulary changes the text.
@@ -126,9 +127,9 @@ class Aligner:
         at_a, at_b = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
         links = (a[at_a] * len(self.b_bytes) + b[at_b]).astype("<i4")
         common = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        a_closes, b_closes = np.isin(a_ends, common), np.isin(b_ends, common)
         a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
-        order = np.lexsort((np.r_[np.zeros(len(a)), np.ones(len(b))], np.r_[a_group, b_group]))
+        a_closes, b_closes = common[a_group] == a_ends, common[b_group] == b_ends
+        order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
         marks = np.r_[2 * a + a_closes, 2 * (len(self.a_bytes) + b) + b_closes][order]
         shown = self.marks[marks].tolist()
         ends = np.cumsum([1 + len(piece.encode()) for piece in pieces])
@@ -148,8 +149,11 @@ class Aligner:
         """
         split = [(_CUT.split(text) if self.separable else [text]) if text else [] for text in texts]
         if len(self.known) > REMEMBERED_PIECES:
-            self.known = {}
+            self.known, self.older = {}, self.known
         new = set().union(*split).difference(self.known)
+        again = new.intersection(self.older)
+        self.known |= {piece: self.older[piece] for piece in again}
+        new -= again
         ending = {piece for piece in new if not piece or piece[-1].isspace()}  # their last space could join the next one
         for piece in ending:
             self._learn([piece])
@@ -163,7 +167,8 @@ class Aligner:
                 found.append((0, 0, b"", b""))
                 continue
             sizes, groups, links = zip(*parts)
-            found.append((sum(sizes) & 0xFFFFFFFF, sum(sizes) >> 32, b"".join(groups), b"".join(links)))
+            total = sum(sizes)
+            found.append((total & 0xFFFFFFFF, total >> 32, b"".join(groups), b"".join(links)))
         return found
 
 
