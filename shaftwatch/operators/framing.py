@@ -25,6 +25,9 @@ from shaftwatch.operators.ordering import (
     with_position,
 )
 
+#: Frame numbers that one row holds at most while frame keys are listed.
+KEYS_AT_ONCE = 4096
+
 SAMPLES = "samples"
 N_SAMPLES = "n_samples"
 
@@ -171,14 +174,14 @@ def complete_frame_ids(counts: DataFrame) -> DataFrame:
     """One row per complete frame from per-recording counts, without touching samples.
 
     The complete frames of a recording are numbered 0..frames-1 with no gaps, so their
-    keys follow from the sample count alone.
+    keys follow from the sample count alone. They are listed in three levels, so that no row
+    holds more than ``KEYS_AT_ONCE`` numbers for recordings of up to its cube of frames.
     """
-    ids = F.sequence(F.lit(0).cast("long"), F.col("frames") - 1)
-    return (
-        counts.where(F.col("frames") > 0)
-        .withColumn("frame_id", F.explode(ids))
-        .withColumn("label", label_of(F.col("level")))
-    )
+    keys = counts.where(F.col("frames") > 0).withColumn("frame_id", F.lit(0).cast("long"))
+    for step in (KEYS_AT_ONCE**2, KEYS_AT_ONCE, 1):
+        last = F.least(F.col("frames") - 1, F.col("frame_id") + (step * KEYS_AT_ONCE - 1))
+        keys = keys.withColumn("frame_id", F.explode(F.sequence("frame_id", last, F.lit(step).cast("long"))))
+    return keys.withColumn("label", label_of(F.col("level")))
 
 
 def frame_flags(frames: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports for maintenance: worn bearings and alarms."""
+"""Reports for maintenance: worn bearings, alarms and the severity of vibration."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shaftwatch import CHANNELS, DEFAULT_FRAME_LENGTH
-from shaftwatch.operators import bearings, features, framing, runs
+from shaftwatch.operators import bearings, features, framing, runs, severity
 from shaftwatch.plans.models import DEFAULT_MODEL_ID, predict_or_sentinel, predict_or_sentinel_sql
 from shaftwatch.plans.spectra import channel_dft_sql
 from shaftwatch.session import fresh_dir
@@ -14,6 +14,9 @@ from shaftwatch.tables import read_table
 
 W = DEFAULT_FRAME_LENGTH
 MIN_FRAMES = 5
+#: One g in mm/s2, the unit of the samples, and the velocities in mm/s at which zones B, C and D begin.
+GRAVITY = 9806.65
+ZONE_LIMITS = (0.71, 1.8, 4.5)
 
 
 def bearing_defect_report(spark: SparkSession, tables_dir: str, frame_length: int = W) -> DataFrame:
@@ -123,3 +126,57 @@ FROM e JOIN recordings r USING (recording_id)
 
 
 UNBALANCE_EPISODES_SQL = unbalance_episodes_sql()
+
+
+def vibration_severity_report(
+    spark: SparkSession,
+    tables_dir: str,
+    frame_length: int = W,
+    unit: float = GRAVITY,
+    limits: tuple[float, float, float] = ZONE_LIMITS,
+) -> DataFrame:
+    """Vibration velocity of every recording and channel, and its severity zone from A (as new)
+    to D (damage is likely), by which maintenance decides whether a machine may go on running.
+
+    The median over a recording's frames counts, so that single knocks do not. Frames with
+    values that are not finite, and recordings without a sample rate, are left out.
+    """
+    samples, recordings = (read_table(spark, tables_dir, t) for t in ("vibration_samples", "recordings"))
+    frames = framing.channel_arrays(framing.frame_samples(samples, frame_length))
+    usable = frames.where(severity.all_finite(F.col("v1"), F.col("v2"), F.col("v3")))
+    info = recordings.where("sample_rate_hz > 0").select("recording_id", "machine_id", "sample_rate_hz")
+    spectra = features.with_channel_spectra(usable.join(info, "recording_id"), frame_length)
+    speeds = F.array(*[severity.velocity(f"s{c}", unit, frame_length) for c in (1, 2, 3)])
+    path = fresh_dir(spark, "frame-velocities")
+    spectra.select("recording_id", "machine_id", "frame_id", F.posexplode(speeds).alias("place", "velocity")).write.parquet(path)
+    found = severity.medians_and_peaks(
+        spark.read.parquet(path), ["recording_id", "machine_id", "place"], "velocity", "frame_id"
+    )
+    zone = F.lit("D")
+    for name, limit in zip("CBA", reversed(limits)):
+        zone = F.when(F.col("median") < limit, name).otherwise(zone)
+    return found.select(
+        "recording_id", "machine_id", (F.col("place") + 1).alias("channel"), "frames", F.col("median").alias("velocity"),
+        F.col("peak").alias("max_velocity"), F.col("peak_at").alias("max_frame"), zone.alias("zone"),
+    )
+
+
+def vibration_severity_sql(frame_length: int = W) -> str:
+    return f"""
+WITH v AS (
+  SELECT d.recording_id, r.machine_id, d.c, d.frame_id,
+         sqrt(sum(2 * pow({GRAVITY} * m / (2 * pi() * k * r.sample_rate_hz), 2))) AS v
+  FROM ({channel_dft_sql(frame_length)}) d JOIN recordings r USING (recording_id)
+  WHERE k >= 1 AND k * r.sample_rate_hz BETWEEN 10 * {frame_length} AND 1000 * {frame_length}
+  GROUP BY ALL
+),
+g AS (SELECT recording_id, machine_id, c, count(*) AS frames, median(v) AS velocity, max(v) AS top FROM v GROUP BY ALL)
+SELECT g.recording_id, g.machine_id, CAST(g.c AS INTEGER) AS channel, frames, velocity, top AS max_velocity,
+       min(frame_id) AS max_frame,
+       CASE WHEN velocity < 0.71 THEN 'A' WHEN velocity < 1.8 THEN 'B' WHEN velocity < 4.5 THEN 'C' ELSE 'D' END AS zone
+FROM g JOIN v ON v.recording_id = g.recording_id AND v.c = g.c AND v.v >= top * (1 - 1e-9)
+GROUP BY ALL
+"""
+
+
+VIBRATION_SEVERITY_SQL = vibration_severity_sql()

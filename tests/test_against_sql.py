@@ -33,6 +33,7 @@ CASES = {
     "weekly_unbalance_trend": (lambda s, d: reports.weekly_unbalance_trend(s, d, MODEL), lambda: reports.weekly_unbalance_trend_sql(MODEL, W)),
     "bearing_defect_report": (lambda s, d: maintenance.bearing_defect_report(s, d, 256), lambda: maintenance.bearing_defect_sql(256)),
     "unbalance_episodes": (lambda s, d: maintenance.unbalance_episodes(s, d, MODEL, 3), lambda: maintenance.unbalance_episodes_sql(MODEL, W, 3)),
+    "vibration_severity_report": (lambda s, d: maintenance.vibration_severity_report(s, d, 512), lambda: maintenance.vibration_severity_sql(512)),
     "robust_scale": (lambda s, d: spectra.robust_scale(s, d), lambda: spectra.ROBUST_SCALE_SQL),
     "robust_scaler_fit": (lambda s, d: spectra.robust_scaler_fit(s, d, W), lambda: spectra.robust_scaler_fit_sql(W)),
     "model_integrity": (lambda s, d: models.model_integrity(s, d), lambda: models.MODEL_INTEGRITY_SQL),

@@ -168,3 +168,10 @@ def test_kept_rows_have_their_values_unchanged(spark):
     rows = [(1, 1, 2.5, 600.0, -0.0, None, 1.0), (2, 1, 2.5, 600.0, 0.0, None, 1.0)]
     (row,) = duplicates.first_occurrences(spark.createDataFrame(rows, SCHEMA)).collect()
     assert row["Id"] == 1 and str(row["Vibration_1"]) == "-0.0"
+
+
+def test_frame_keys_are_listed_without_gaps(spark, monkeypatch):
+    monkeypatch.setattr(framing, "KEYS_AT_ONCE", 4)
+    counts = spark.createDataFrame([(n, n, 0) for n in (0, 1, 4, 5, 16, 17, 63)], "recording_id long, frames long, level int")
+    found = sorted((r.recording_id, r.frame_id) for r in framing.complete_frame_ids(counts).collect())
+    assert found == [(n, i) for n in (1, 4, 5, 16, 17, 63) for i in range(n)]

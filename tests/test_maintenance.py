@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime
 import math
 import random
+import statistics
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
-from shaftwatch.operators import bearings, runs
+from shaftwatch.operators import bearings, runs, severity
 
 DAY = datetime.datetime(2026, 5, 1, tzinfo=datetime.timezone.utc)
 
@@ -54,3 +56,22 @@ def test_a_recording_belongs_to_the_bearing_fitted_when_it_began(spark):
     assert found[0][1, "outer_race"] == pytest.approx(4 * (1 - ratio))
     assert found[0][1, "ball"] == pytest.approx(2 * (1 - ratio**2))
     assert found[3][2, "inner_race"] == pytest.approx(4.5 * 1.25) and found[3][2, "cage"] == pytest.approx(0.375)
+
+
+def test_medians_of_groups_equal_the_plain_ones(spark):
+    draw = random.Random(8)
+    groups = {size: [draw.choice([0.5, draw.random()]) for _ in range(size)] for size in (1, 2, 3, 4, 7, 1000, 30_001)}
+    groups[6] = [0.0] * 6
+    table = spark.createDataFrame([(k, i, x) for k, v in groups.items() for i, x in enumerate(v)], "k long, i long, x double")
+    found = {r.k: (r.frames, r["median"], r.peak, r.peak_at) for r in severity.medians_and_peaks(table, ["k"], "x", "i").collect()}
+    assert found == {k: (len(v), pytest.approx(statistics.median(v)), max(v), v.index(max(v))) for k, v in groups.items()}
+
+
+def test_a_sine_has_the_velocity_of_its_integral(spark):
+    rate = width = 2048  # one g at 100 Hz: 9806.65 / (2 pi 100) / sqrt(2) = 11.04 mm/s
+    wave = [math.sin(2 * math.pi * 100 * i / rate) for i in range(width)]
+    magnitudes = [0.0] * (width // 2)
+    magnitudes[100] = width / 2
+    row = spark.createDataFrame([(wave, magnitudes, rate)], "v array<double>, s array<double>, sample_rate_hz int")
+    got = row.select(severity.velocity("s", 9806.65, width).alias("speed"), severity.all_finite(F.col("v")).alias("fine")).first()
+    assert got.fine and got.speed == pytest.approx(9806.65 / (2 * math.pi * 100) / math.sqrt(2))
