@@ -4,9 +4,9 @@ recording in one task.
 After block-wise positions (see :mod:`shaftwatch.operators.ordering`), each sample is
 compared with the previous one of its recording: inside an Id block by a window lag, and
 for the first sample of a block against the last sample of the previous block, taken
-from a small per-block table. Run numbers are running counts of run starts, again summed
-inside blocks and offset by per-block totals. Only per-block tables are ever ordered as
-a whole.
+from a small per-block table. Runs are summed up where their block lies, so samples are
+shuffled once. Only runs that are long enough or touch an edge of their block leave it, to be
+joined with their continuation in the next one.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shaftwatch import CHANNELS
-from shaftwatch.operators.ordering import BLOCK, DEFAULT_BLOCK_SIZE, with_position
+from shaftwatch.operators.ordering import BLOCK, DEFAULT_BLOCK_SIZE, block_of, with_position
 
 
 def repeated_value_runs(
@@ -23,62 +23,48 @@ def repeated_value_runs(
 ) -> DataFrame:
     """Per recording and channel, maximal runs of at least ``min_length`` consecutive
     samples holding exactly the same non-null value."""
-    positioned = with_position(
-        samples.select("Id", "recording_id", *CHANNELS),
-        "recording_id",
-        "Id",
-        "sample_idx",
-        block_size,
-        keep_block=True,
-    )
-    long = positioned.select(
-        "recording_id",
-        BLOCK,
-        "Id",
-        "sample_idx",
-        F.explode(
-            F.array(*[F.struct(F.lit(i + 1).alias("channel"), F.col(c).alias("value")) for i, c in enumerate(CHANNELS)])
-        ).alias("_c"),
-    ).select("recording_id", BLOCK, "Id", "sample_idx", F.col("_c.channel").alias("channel"), F.col("_c.value").alias("value"))
+    samples = samples.select("Id", "recording_id", *CHANNELS)
+    positioned = with_position(samples, "recording_id", "Id", "sample_idx", block_size, keep_block=True)
     keys = ["recording_id", "channel"]
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy("Id")
-    # One row per block and channel: its last value, to compare with the next block.
-    tails = long.groupBy(*keys, BLOCK).agg(F.max_by("value", "Id").alias("_last"))
-    tails = tails.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(BLOCK))
+    # One row per block: its last Id, and the values of the previous block's last sample.
+    tails = samples.groupBy("recording_id", block_of("Id", block_size).alias(BLOCK)).agg(
+        F.max("Id").alias("_end"), *[F.max_by(c, "Id").alias(f"_last_{c}") for c in CHANNELS]
     )
-    rows = long.join(tails.select(*keys, BLOCK, "_carry"), [*keys, BLOCK])
+    blocks = Window.partitionBy("recording_id").orderBy(BLOCK)
+    carried = [F.lag(f"_last_{c}").over(blocks).alias(f"_carry_{c}") for c in CHANNELS]
+    rows = positioned.join(tails.select("recording_id", BLOCK, "_end", *carried), ["recording_id", BLOCK])
+    in_block = Window.partitionBy("recording_id", BLOCK).orderBy("Id")
     first_in_block = F.row_number().over(in_block) == 1
-    prev = F.when(first_in_block, F.col("_carry")).otherwise(F.lag("value").over(in_block))
-    rows = rows.withColumn("_prev", prev).withColumn(
-        "_start",
-        (
-            F.col("value").isNull()
-            | F.col("_prev").isNull()
-            | (F.col("value") != F.col("_prev"))
-        ).cast("long"),
-    )
-    rows = rows.withColumn(
-        "_local", F.sum("_start").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    # One row per block and channel: how many runs start in it.
-    starts = rows.groupBy(*keys, BLOCK).agg(F.sum("_start").alias("_n"))
-    starts = starts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    numbered = rows.join(starts.select(*keys, BLOCK, "_offset"), [*keys, BLOCK]).withColumn(
-        "_run", F.col("_offset") + F.col("_local")
-    )
-    runs = numbered.where(F.col("value").isNotNull()).groupBy(*keys, "_run").agg(
+    for c in CHANNELS:
+        rows = rows.withColumn(f"_prev_{c}", F.when(first_in_block, F.col(f"_carry_{c}")).otherwise(F.lag(c).over(in_block)))
+    for c in CHANNELS:
+        prev = F.col(f"_prev_{c}")
+        start = (F.col(c).isNull() | prev.isNull() | (F.col(c) != prev)).cast("long")
+        # 0 for samples that continue a run of the previous block.
+        rows = rows.withColumn(f"_run_{c}", F.sum(start).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    channels = [
+        F.struct(F.lit(i + 1).alias("channel"), F.col(c).alias("value"), F.col(f"_run_{c}").alias("_run"))
+        for i, c in enumerate(CHANNELS)
+    ]
+    long = rows.select("recording_id", BLOCK, "Id", "sample_idx", "_end", F.explode(F.array(*channels)).alias("_c"))
+    long = long.select("recording_id", BLOCK, "Id", "sample_idx", "_end", "_c.*").where(F.col("value").isNotNull())
+    parts = long.groupBy("recording_id", BLOCK, "channel", "_run").agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.min("Id").alias("start_id"),
         F.max("Id").alias("end_id"),
         F.min("sample_idx").alias("start_idx"),
         F.first("value").alias("value"),
+        F.first("_end").alias("_end"),
+    )
+    parts = parts.where((F.col("n_samples") >= min_length) | (F.col("_run") == 0) | (F.col("end_id") == F.col("_end")))
+    in_order = Window.partitionBy(*keys).orderBy(BLOCK, "_run").rowsBetween(Window.unboundedPreceding, 0)
+    whole = parts.withColumn("_whole", F.count_if(F.col("_run") > 0).over(in_order))
+    runs = whole.groupBy(*keys, "_whole").agg(
+        F.sum("n_samples").alias("n_samples"),
+        F.min("start_id").alias("start_id"),
+        F.max("end_id").alias("end_id"),
+        F.min("start_idx").alias("start_idx"),
+        F.first("value").alias("value"),
     )
     return runs.where(F.col("n_samples") >= min_length).select(
         "recording_id",
