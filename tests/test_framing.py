@@ -175,3 +175,12 @@ def test_frame_keys_are_listed_without_gaps(spark, monkeypatch):
     counts = spark.createDataFrame([(n, n, 0) for n in (0, 1, 4, 5, 16, 17, 63)], "recording_id long, frames long, level int")
     found = sorted((r.recording_id, r.frame_id) for r in framing.complete_frame_ids(counts).collect())
     assert found == [(n, i) for n in (1, 4, 5, 16, 17, 63) for i in range(n)]
+
+
+def test_stuck_channels_are_searched_without_shuffling_each_channel(spark):
+    from shaftwatch.operators.runs import repeated_value_runs
+
+    df = spark.createDataFrame([(1, 1, 1.0, 1.0, 1.0, 1.0, 1.0)], SCHEMA)
+    plan = repeated_value_runs(df, 4)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("channel#" in line and "_block#" in line for line in shuffles)
