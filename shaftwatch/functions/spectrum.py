@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 
+#: Rows that are transformed in one go, which bounds the memory of a task.
+TRANSFORMED_TOGETHER = 64
+
+
 def _list_values(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row lengths, validity and the flattened float64 values of a list array."""
     if isinstance(arr, pa.ChunkedArray):
@@ -59,9 +63,10 @@ def magnitudes(batch: pa.Array, n_bins: int) -> pa.Array:
 
 
 def _fill(out: np.ndarray, rows: np.ndarray, frames: np.ndarray, n_bins: int) -> np.ndarray:
-    spectrum = np.abs(np.fft.rfft(frames, axis=1))
-    keep = min(n_bins, spectrum.shape[1])
-    out[rows, :keep] = spectrum[:, :keep]
+    keep = min(n_bins, frames.shape[1] // 2 + 1)
+    for at in range(0, len(rows), TRANSFORMED_TOGETHER):
+        some = slice(at, at + TRANSFORMED_TOGETHER)
+        out[rows[some], :keep] = np.abs(np.fft.rfft(frames[some], axis=1)[:, :keep])
     return out
 
 

@@ -114,3 +114,12 @@ def test_band_energy_of_a_sine(spark):
     }
     assert np.isclose(got[(1, 10.0)], 0.125) and np.isclose(got[(1, 100.0)], 0.0, atol=1e-12)
     assert got[(2, 10.0)] == 0.0
+
+
+def test_frames_are_transformed_a_few_at_a_time(monkeypatch):
+    """A large batch gives the same spectra, without holding the transforms of all its rows."""
+    values, seen, rfft = np.random.default_rng(3).normal(size=(150, 32)), [], np.fft.rfft
+    monkeypatch.setattr(np.fft, "rfft", lambda x, axis: seen.append(len(x)) or rfft(x, axis=axis))
+    found = spectrum.magnitudes(pa.array(values.tolist()), 16)
+    assert max(seen) <= spectrum.TRANSFORMED_TOGETHER < len(values)
+    assert np.allclose(np.array(found.to_pylist()), np.abs(rfft(values, axis=1))[:, :16])
