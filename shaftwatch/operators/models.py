@@ -24,6 +24,8 @@ from shaftwatch.operators.features import CONCAT, INTERLEAVED
 
 # Upper bound on the weights broadcast for one scoring pass (float64 bytes).
 MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+#: Frames that a network scores in one go, which bounds the memory of a task.
+SCORED_TOGETHER = 256
 
 REASONS = ("missing_params", "extra_params", "bad_width", "not_finite", "bad_scaler")
 
@@ -293,7 +295,9 @@ def probabilities(
                 src = concat_batch if net.layout == CONCAT else inter_batch
                 cache[key] = _matrix(src, widths[j])
             with np.errstate(invalid="ignore"):
-                out[:, j] = net.probability(cache[key])
+                for at in range(0, n, SCORED_TOGETHER):
+                    some = slice(at, at + SCORED_TOGETHER)
+                    out[some, j] = net.probability(cache[key][some])
         offsets = pa.array(np.arange(0, (n + 1) * len(nets), len(nets), dtype=np.int32)[: n + 1])
         return pa.ListArray.from_arrays(offsets, pa.array(out.ravel()))
 
