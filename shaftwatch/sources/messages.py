@@ -9,6 +9,8 @@ topic and Structured Streaming reads of it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -50,37 +52,55 @@ def _is_number(element: Column, name: str) -> Column:
     return F.coalesce(kind.rlike(_NUMBER), F.lit(False))
 
 
-def decode(messages: DataFrame, frame_length: int) -> DataFrame:
-    """Add ``_elems`` (array<variant>), ``n_samples``, ``reason`` and ``status``."""
-    # A field may stand in an object twice; the last one counts.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = F.trim(F.col("value").cast("string"), F.lit(" \t\r\n"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used.
+
+    A filter on a result repeats the whole expression for every use of a column in it.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def _single_value(body: Column) -> Column:
+    """The JSON value that ``body`` consists of; null if it is none or more follows it."""
     # The parser ignores what follows the first value; inside brackets and braces it cannot.
     closed = (
         F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
         & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
     )
-    parsed = F.when(closed, F.try_parse_json(body))
-    staged = messages.withColumn("_json", parsed)
-    as_array = F.try_variant_get(F.col("_json"), "$", "array<variant>")
-    as_object = F.try_variant_get(F.col("_json"), "$", "map<string,variant>")
-    elems = F.when(as_array.isNotNull(), as_array).when(
-        as_object.isNotNull(), F.array(F.col("_json"))
-    )
-    staged = staged.withColumn("_elems", elems)
-    e = F.col("_elems")
+    return F.when(closed, F.try_parse_json(body))
+
+
+def _elements(json: Column) -> Column:
+    """The elements of an array; a bare object is one element."""
+    as_object = F.try_variant_get(json, "$", "map<string,variant>")
+    return F.coalesce(F.try_variant_get(json, "$", "array<variant>"), F.when(as_object.isNotNull(), F.array(json)))
+
+
+def _fault(payload: Column) -> Column:
+    """The first reason why a decoded value cannot be used; null for a usable one."""
+    e = payload["elems"]
     null_element = F.exists(e, lambda x: x.isNull() | F.is_variant_null(x))
     bad_channel = F.exists(
         e, lambda x: ~(_is_number(x, CHANNELS[0]) & _is_number(x, CHANNELS[1]) & _is_number(x, CHANNELS[2]))
     )
-    reason = (
-        F.when(F.col("value").isNull(), "null_value")
-        .when(F.col("_json").isNull(), "not_json")
+    return (
+        F.when(~payload["json"], "not_json")
         .when(e.isNull(), "not_array")
         .when(F.size(e) == 0, "empty")
         .when(null_element, "null_element")
         .when(bad_channel, "bad_channel")
     )
+
+
+def decode(messages: DataFrame, frame_length: int) -> DataFrame:
+    """Add ``_elems`` (array<variant>), ``n_samples``, ``reason`` and ``status``."""
+    # A field may stand in an object twice; the last one counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body = F.trim(F.col("value").cast("string"), F.lit(" \t\r\n"))
+    payload = _once(_once(body, _single_value), lambda json: F.struct(json.isNotNull().alias("json"), _elements(json).alias("elems")))
+    staged = messages.withColumn("_payload", payload).withColumn("_elems", F.col("_payload.elems"))
+    e = F.col("_elems")
+    reason = F.when(F.col("value").isNull(), "null_value").otherwise(_once(F.col("_payload"), _fault))
     n = F.size(e)
     status = (
         F.when(F.col("reason").isNotNull(), "invalid")
@@ -92,7 +112,7 @@ def decode(messages: DataFrame, frame_length: int) -> DataFrame:
         staged.withColumn("n_samples", F.when(e.isNotNull(), n).cast("int"))
         .withColumn("reason", reason)
         .withColumn("status", status)
-        .drop("_json")
+        .drop("_payload")
     )
 
 

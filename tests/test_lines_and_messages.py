@@ -143,6 +143,13 @@ def test_text_after_the_json_value_is_not_json(spark):
     assert [r["reason"] for r in sorted(got, key=lambda r: r["kafka_offset"])] == [None] * 2 + ["not_json"] * 5
 
 
+def test_a_filter_on_the_reason_parses_a_value_once(spark):
+    found = messages.decode(_topic(spark), 4).where("reason IS NOT NULL").select("kafka_offset", "reason")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Three parses tell whether a value is whole: once to filter, once for the rows that stay.
+    assert 0 < plan.count("parseJson") <= 6
+
+
 def test_signs_that_look_like_line_ends(spark):
     # Made-up lines: returns and line separators in and after the fields.
     lines = ["1,2,3,4,5\r", "1,2,3,4,5\r\r", "1,2,3,4,5,a\rb", "1,2,3,4,5,a\u2028b", "1,2,3,4,5\u2028"]
