@@ -33,6 +33,8 @@ from shaftwatch.sources.batches import BatchTable
 from shaftwatch.streaming import frames as sframes
 
 W = DEFAULT_FRAME_LENGTH
+#: Most files of a version of the hourly counts.
+VERSION_FILES = 8
 
 
 def _sample_job(
@@ -309,7 +311,8 @@ def live_unbalance_monitor(
     def replace(version: DataFrame, batch_id: int) -> None:
         table, name = _window_table(spark, sink), f"b{batch_id}"
         path = table.new_attempt_path(name)
-        table.write_batch(name, version.coalesce(1), path)
+        # Few files, while each part of the state keeps a task of its own.
+        table.write_batch(name, version.repartition(VERSION_FILES), path)
         table.commit(name, path, spark.range(1).select(F.lit(batch_id).cast("long").alias("version")))
         if show:
             spark.read.parquet(path).orderBy(F.desc("window_start"), "topic").show(20, truncate=False)

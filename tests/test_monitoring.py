@@ -78,6 +78,22 @@ def test_late_records_correct_their_hour_across_restarts(spark, scratch, monkeyp
     assert shown(jobs.unbalance_windows(spark, f"{root}/table")) == expected
 
 
+def test_the_parts_of_the_live_counts_are_not_merged_in_one_task(spark, scratch, monkeypatch):
+    root, plans, write = f"{scratch}/live-parts", [], BatchTable.write_batch
+    rows = [_message(0, 5, 2.0), _message(1, 6, 0.1)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{root}/in")
+
+    def noted(table, name, version, path):
+        plans.append(version._jdf.queryExecution().optimizedPlan().toString())
+        write(table, name, version, path)
+
+    monkeypatch.setattr(BatchTable, "write_batch", noted)
+    topic = jobs.read_topic(spark, f"{root}/in", 10)
+    run = (*_models(spark), 1, f"{root}/table", f"{root}/checkpoint")
+    assert jobs.live_unbalance_monitor(spark, topic, *run, available_now=True).count() == 2
+    assert plans and not any("Repartition 1, false" in plan for plan in plans)
+
+
 def _write_files(root, names):
     for name, level in names:
         os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
