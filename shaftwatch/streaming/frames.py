@@ -88,7 +88,7 @@ class FrameStream:
         """Whole frames of samples that follow those a recording has emitted."""
         frames = framing.frame_samples(ready, self.frame_length, self.columns, self.block_size)
         before = progress.select("recording_id", F.col("frames").alias("_before"))
-        numbered = frames.join(before, "recording_id", "left").withColumn(
+        numbered = frames.join(F.broadcast(before), "recording_id", "left").withColumn(
             "frame_id", F.col("frame_id") + F.coalesce("_before", F.lit(0))
         )
         return framing.with_recording(numbered.drop("_before"), self.recordings, "sample_rate_hz")
@@ -125,7 +125,8 @@ class FrameStream:
         own, path = f"{self.state}/{name}-{uuid.uuid4().hex[:8]}", table.new_attempt_path(name)
         rows = batch.select("Id", "recording_id", *self.columns).where("Id is not null and recording_id is not null")
         late = F.coalesce(F.col("Id") <= F.col("last_id"), F.lit(False))
-        placed = rows.join(progress.select("recording_id", "last_id"), "recording_id", "left").withColumn("late", late)
+        last = F.broadcast(progress.select("recording_id", "last_id"))
+        placed = rows.join(last, "recording_id", "left").withColumn("late", late)
         placed.drop("last_id").write.parquet(f"{own}/samples")
         arrived = spark.read.schema(placed.drop("last_id").schema).parquet(f"{own}/samples")
         touched = (
