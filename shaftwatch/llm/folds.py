@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FOLDS = 5
-#: Labels whose shares are sent to every task; more are joined by shuffling.
-SENT_LABELS = 100_000
 
 
 def held_out(doc_id: Column | str) -> Column:
@@ -19,15 +17,6 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(fold == 0, F.lit(False))
 
 
-def bounded_sample(labelled: DataFrame, label: str, per_label: int) -> DataFrame:
-    """About ``per_label`` training rows of every label, the same ones on each run.
-
-    Rows are taken by a hash of ``doc_id`` against a threshold from the label's count, so
-    nothing is sorted, and the texts of rows that are not drawn stay where they are.
-    Held-out rows and rows without an id or a label are left out.
-    """
-    rows = labelled.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
-    shares = rows.groupBy(label).agg((F.lit(float(per_label)) / F.count(F.lit(1))).alias("_share"))
-    shares = F.broadcast(shares) if shares.count() <= SENT_LABELS else shares
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(shares, label).where(drawn < F.col("_share")).drop("_share")
+def fold(doc_id: str, parts: int) -> Column:
+    """In which of ``parts`` equal parts of the documents that are not held out one falls."""
+    return F.floor(F.crc32(F.col(doc_id).cast("string")) / FOLDS) % parts

@@ -17,14 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shaftwatch.llm.folds import bounded_sample, held_out
+from shaftwatch.llm.folds import held_out
 from shaftwatch.tables import read_table
 
 UNKNOWN = "und"
 DIMENSIONS = 1024
 SYMBOLS = 509
-#: Training texts of each language, about.
-PER_LANGUAGE = 1500
 #: Cosine with a language that a long text needs to count as written in it. Pieces of known
 #: texts resemble their language less the shorter they are, so the need grows with length; it
 #: is 63 % of the full one at ``SETTLING_CHARS`` characters. At every length from 10 to 1,000
@@ -34,6 +32,9 @@ SETTLING_CHARS = 110
 #: Letters and n-grams handled at once, which bounds the memory of a task.
 CHUNK_CHARS = 500_000
 CHUNK_GRAMS = 4096
+#: Characters and texts that teach a language at once.
+TAUGHT_CHARS = 1_000_000
+TAUGHT_TEXTS = 1024
 
 
 @lru_cache(maxsize=1)
@@ -87,6 +88,20 @@ class Profiler:
             out += weights @ self._bound(some)
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
+    def bundle(self, texts: list[str | None]) -> np.ndarray:
+        """The sum of the vectors of all texts, where each text weighs about the same.
+
+        The vectors of n-grams are nearly orthogonal, so the length of a text's vector follows
+        from its counts, and every n-gram is bound once for all texts.
+        """
+        found = [self.grams(text) for text in texts]
+        every, column = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+        weights = np.bincount(column, np.concatenate([c / max(np.linalg.norm(c), 1) for _, c in found]), len(every))
+        out = np.zeros(self.places[0].shape[1])
+        for start in range(0, len(every), CHUNK_GRAMS):
+            out += weights[start : start + CHUNK_GRAMS].astype(np.float32) @ self._bound(every[start : start + CHUNK_GRAMS])
+        return out
+
 
 def chunks(texts: pd.Series, most: int = CHUNK_CHARS, texts_most: int = 256) -> Iterator[list[str | None]]:
     """The texts in order, in lists of about ``most`` characters and ``texts_most`` texts at most."""
@@ -120,25 +135,27 @@ class LanguageModel:
         return names, np.clip(cosines[np.arange(len(texts)), best], 0, 1).astype(float)
 
 
-def fit(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Prototypes of all languages in ``lang``, from about ``per_language`` texts of each.
+def fit(docs: DataFrame) -> LanguageModel:
+    """Prototypes of all languages in ``lang``, from every text that is not held out.
 
-    Only documents that are not held out teach. Executors bundle the texts of each language
-    in parts; the driver gets one vector for each part and language.
+    Executors bundle the texts of each language and Spark adds the bundles, so the driver gets
+    one vector for each language.
     """
 
     def bundled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        profiler = Profiler()
+        profiler, totals = Profiler(), {}
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
-                total = sum(profiler.profiles(some).sum(axis=0) for some in chunks(rows["text"]))
-                yield pd.DataFrame({"lang": [lang], "total": [total.tolist()]})
-
-    sample = bounded_sample(docs.select("doc_id", "lang", "text"), "lang", per_language)
-    parts = sample.select("lang", "text").mapInPandas(bundled, "lang string, total array<float>").toPandas()
-    names = sorted(parts["lang"].unique())
-    totals = [np.sum(np.stack(parts["total"][parts["lang"] == name].to_list()), axis=0) for name in names]
-    known = [(name, total / np.linalg.norm(total)) for name, total in zip(names, totals) if np.any(total)]
+                for some in chunks(rows["text"], TAUGHT_CHARS, TAUGHT_TEXTS):
+                    totals[lang] = totals.get(lang, 0) + profiler.bundle(some)
+        if totals:
+            yield pd.DataFrame({"lang": list(totals), "total": [total.tolist() for total in totals.values()]})
+
+    taught = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
+    parts = taught.select("lang", "text").mapInPandas(bundled, "lang string, total array<double>")
+    sums = parts.select("lang", F.posexplode("total").alias("place", "value")).groupBy("lang", "place").agg(F.sum("value").alias("value"))
+    totals = {lang: own.sort_values("place")["value"].to_numpy() for lang, own in sums.toPandas().groupby("lang")}
+    known = [(name, total / np.linalg.norm(total)) for name, total in sorted(totals.items()) if np.any(total)]
     return LanguageModel([name for name, _ in known], np.array([total for _, total in known], np.float32))
 
 

@@ -1,10 +1,13 @@
-"""Toxicity of texts by a small convolutional network, trained in numpy.
+"""Toxicity of texts by a small convolutional network, trained where the texts are.
 
 A word's embedding is the mean of the hashed vectors of the word and its beginnings, so
 that inflected and new forms of a known word are recognised. Filters of several widths
 slide over the embeddings, each keeps its strongest response anywhere in the text, and a
 logistic layer weighs the responses. One threshold per language turns the network's output
 into a score whose cut is 0.5; the language is read from the text itself.
+
+The network learns from every labelled text: each task takes the steps of its own texts, and
+after every pass the weights are averaged over the tasks that changed them.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from struct import Struct
 from zlib import crc32
 
 import numpy as np
@@ -19,9 +23,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shaftwatch.llm.folds import SENT_LABELS, bounded_sample, held_out
+from shaftwatch.llm.folds import fold, held_out
 from shaftwatch.llm.language import LanguageModel, Profiler, chunks
 from shaftwatch.llm.language import fit as fit_languages
+from shaftwatch.session import fresh_dir
 from shaftwatch.tables import read_table
 
 BUCKETS = 1 << 15
@@ -29,15 +34,23 @@ WIDTH = 16
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS = 8
 BEGINNINGS = (3, 4, 5, 6)
-#: Training texts of each label, about, and passes over them.
-PER_LABEL = 1500
+#: Most passes over the labelled texts, and how many of these one task learns from, about.
 EPOCHS = 5
+PART_TEXTS = 4096
+#: Passes end when one lowers the loss by less.
+LEAST_GAIN = 0.05
+#: One in so many labelled texts is kept apart to choose the best pass and the thresholds.
+APART = 4
+#: Margins are counted in steps of this size when thresholds are set.
+MARGIN_STEP = 0.01
 RATE = 0.03
 #: Texts' worth of doubt about how telling a word is.
 CAUTION = 2
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
+TEXTS_AT_ONCE = 256
 
 _WORD = re.compile(r"[^\W\d_]+")
+_PARTS = Struct(f"={1 + len(BEGINNINGS)}H")
 
 
 class Words:
@@ -45,7 +58,7 @@ class Words:
 
     def __init__(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.parts: list[list[int]] = []
+        self.parts: list[bytes] = []
 
     def of(self, text: str | None) -> np.ndarray:
         """Numbers of all words of a text, in order."""
@@ -53,9 +66,14 @@ class Words:
         for word in set(words).difference(self.numbers):
             self.numbers[word] = len(self.parts)
             own = [crc32(word[:n].encode()) % BUCKETS for n in BEGINNINGS]
-            self.parts.append([crc32(f"{word}.".encode()) % BUCKETS, *own])
+            self.parts.append(_PARTS.pack(crc32(f"{word}.".encode()) % BUCKETS, *own))
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
+    def parts_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The hashed parts of words, one row each."""
+        packed = b"".join([self.parts[i] for i in numbers.tolist()])
+        return np.frombuffer(packed, np.uint16).reshape(len(numbers), 1 + len(BEGINNINGS))
+
 
 @dataclass
 class Network:
@@ -67,136 +85,269 @@ class Network:
     bias: float
     thresholds: dict[str, float]
 
-    def responses(self, vectors: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    def answers(self, parts: np.ndarray) -> np.ndarray:
+        """What every column of every filter, wider ones last, answers to words with these parts."""
+        vectors = self.embeddings[parts].mean(axis=1) if len(parts) else self.embeddings[:0]
+        return vectors @ np.concatenate([column for bank in self.filters for column in bank], axis=1)
+
+    def responses(self, answers: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Strongest response of every filter in a text, and where each was found.
 
-        ``vectors`` are the embeddings of the distinct words. A text shorter than a filter
-        gives it no response.
+        ``words`` are rows of ``answers``. A text shorter than a filter gives it no response.
         """
-        best, places = [], []
+        best, places, start, each = [], [], 0, answers[words]
         for bank in self.filters:
-            width = len(bank)
-            if len(words) < width:
-                best.append(np.zeros(bank.shape[2], np.float32))
-                places.append(np.full(bank.shape[2], -1))
-                continue
-            count = len(words) - width + 1
-            sums = sum(vectors[words[i : i + count]] @ bank[i] for i in range(width))
-            at = sums.argmax(axis=0)
-            best.append(sums[at, np.arange(bank.shape[2])])
-            places.append(at)
+            width, count = len(bank), len(words) - len(bank) + 1
+            if count < 1:
+                best.append(np.zeros(FILTERS, np.float32))
+                places.append(np.full(FILTERS, -1))
+            else:
+                sums = each[:count, start : start + FILTERS]
+                for i in range(1, width):
+                    sums = sums + each[i : i + count, start + i * FILTERS : start + (i + 1) * FILTERS]
+                at = sums.argmax(axis=0)
+                best.append(sums[at, np.arange(FILTERS)])
+                places.append(at)
+            start += width * FILTERS
         return np.concatenate(best), places
 
-    def margin(self, parts: np.ndarray, words: np.ndarray) -> float:
-        distinct, own = np.unique(words, return_inverse=True)
-        vectors = self.embeddings[parts[distinct]].mean(axis=1) if len(words) else self.embeddings[:0]
-        return float(np.maximum(self.responses(vectors, own)[0], 0) @ self.output + self.bias)
+    def margin(self, answers: np.ndarray, words: np.ndarray) -> float:
+        return float(np.maximum(self.responses(answers, words)[0], 0) @ self.output + self.bias)
 
 
-def _telling(texts: list[np.ndarray], parts: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """How much likelier every hashed part is in toxic texts than in clean ones, as a logarithm."""
-    held = np.zeros((2, BUCKETS))
-    for text, label in zip(texts, labels):
-        held[int(label), np.unique(parts[np.unique(text)])] += 1
-    of = np.bincount(labels.astype(int), minlength=2)
-    clean, toxic = (held[k] + CAUTION * of[k] / of.sum() for k in (0, 1))
-    return np.log(toxic / (of[1] + CAUTION)) - np.log(clean / (of[0] + CAUTION))
+#: Where the bias stands among the weights: after the embeddings, the filters and the output.
+BIAS = BUCKETS * WIDTH + sum(FILTER_WIDTHS) * WIDTH * FILTERS + FILTERS * len(FILTER_WIDTHS)
+
 
+def _network(weights: np.ndarray) -> Network:
+    """A network whose arrays are views of ``weights``, rows of ``WIDTH`` numbers: embeddings first."""
+    flat, start = weights.reshape(-1), BUCKETS * WIDTH
+    filters = []
+    for width in FILTER_WIDTHS:
+        size = width * WIDTH * FILTERS
+        filters.append(flat[start : start + size].reshape(width, WIDTH, FILTERS))
+        start += size
+    return Network(weights[:BUCKETS], filters, flat[start:BIAS], float(flat[BIAS]), {})
 
-def _train(texts: list[np.ndarray], parts: np.ndarray, labels: np.ndarray, apart: np.ndarray, seed: int = 11) -> Network:
-    """Stochastic steps with per-weight rates; only the places that won the pooling learn.
+
+def _first_weights(telling: np.ndarray, seed: int = 11) -> np.ndarray:
+    """Weights before the first pass.
 
     The first number of an embedding starts as how telling the word's parts are, and the first
-    filter reads it, so that a few examples are enough to begin with. Both labels weigh the
-    same. The texts ``apart`` teach nothing: the network is kept as it was when it judged them best.
+    filter reads it, so that a few examples are enough to begin with.
     """
-    draw, taught = np.random.default_rng(seed), np.flatnonzero(~apart)
-    net = Network(
-        draw.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32),
-        [draw.normal(0, 0.1, (w, WIDTH, FILTERS)).astype(np.float32) for w in FILTER_WIDTHS],
-        np.full(FILTERS * len(FILTER_WIDTHS), 0.1, np.float32),
-        -1.0,
-        {},
-    )
-    net.embeddings[:, 0] = _telling([texts[i] for i in taught], parts, labels[taught])
+    weights = np.random.default_rng(seed).normal(0, 0.1, (BIAS // WIDTH + 1, WIDTH)).astype(np.float32)
+    net = _network(weights)
+    net.embeddings[:, 0] = telling
     net.filters[0][0, :, 0] = np.eye(WIDTH)[0]
+    net.output[:] = 0.1
     net.output[0] = 1
-    seen = [np.full_like(x, 1) for x in (net.embeddings, *net.filters, net.output)]
-    weights_of = len(taught) / (2 * np.maximum(np.bincount(labels[taught].astype(int), minlength=2), 1))
+    weights.reshape(-1)[BIAS] = -1
+    return weights
 
-    def step(weights: np.ndarray, past: np.ndarray, at, slope: np.ndarray, rate: float = RATE) -> None:
+
+def _teach(net: Network, seen: Network, parts: np.ndarray, words: np.ndarray, label: int, weight: float) -> None:
+    """One stochastic step with per-weight rates; only the places that won the pooling learn."""
+
+    def step(weights: np.ndarray, past: np.ndarray, slope: np.ndarray, at=slice(None)) -> None:
         past[at] += slope**2
-        weights[at] -= rate * slope / np.sqrt(past[at])
-
-    def loss() -> float:
-        chosen = np.flatnonzero(apart)
-        signs = np.where(labels[chosen] > 0, -1, 1)
-        margins = np.array([net.margin(parts, texts[i]) for i in chosen])
-        return float((weights_of[labels[chosen].astype(int)] * np.logaddexp(0, signs * margins)).sum())
-
-    kept, least = None, np.inf
-    for epoch in range(EPOCHS + 1):
-        for i in draw.permutation(taught) if epoch else ():
-            words = texts[i]
-            distinct, own = np.unique(words, return_inverse=True)
-            vectors = net.embeddings[parts[distinct]].mean(axis=1) if len(words) else net.embeddings[:0]
-            found, places = net.responses(vectors, own)
-            error = 1 / (1 + np.exp(-np.clip(np.maximum(found, 0) @ net.output + net.bias, -30, 30))) - labels[i]
-            if abs(error) < 0.02:
-                continue
-            error *= weights_of[int(labels[i])]
-            slopes = np.where(found > 0, error * net.output, 0).astype(np.float32)
-            step(net.output, seen[-1], slice(None), error * np.maximum(found, 0))
-            net.bias -= 0.01 * error
-            for bank, (weights, at) in enumerate(zip(net.filters, places)):
-                some = slopes[bank * FILTERS : (bank + 1) * FILTERS]
-                for f in np.flatnonzero(some):
-                    for offset in range(len(weights)):
-                        word = own[at[f] + offset]
-                        to_word = some[f] * weights[offset, :, f]
-                        step(weights, seen[1 + bank], (offset, slice(None), f), some[f] * vectors[word])
-                        step(net.embeddings, seen[0], parts[distinct[word]], np.tile(to_word, (parts.shape[1], 1)))
-        now = loss()
-        if kept is None or now < least:
-            least = now
-            kept = Network(net.embeddings.copy(), [x.copy() for x in net.filters], net.output.copy(), float(net.bias), {})
-    return kept
-
-
-def _threshold(margins: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the best balance of precision and recall; ties take the highest."""
-    order = np.argsort(-margins, kind="stable")
-    hits = np.cumsum(labels[order])
-    scores = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
-    best = int(scores.argmax())
-    below = margins[order[best + 1]] if best + 1 < len(order) else margins[order[best]] - 1
-    return float((margins[order[best]] + below) / 2)
-
-
-def fit(docs: DataFrame, labels: DataFrame, languages: LanguageModel, per_label: int = PER_LABEL) -> Network | None:
-    """A network from about ``per_label`` labelled texts of each kind that are not held out.
-
-    A fourth of them is kept apart to set the thresholds: one for each language with at
-    least 20 toxic texts there, and one for the rest. Gives None unless there are clean and toxic ones.
+        weights[at] -= RATE * slope / np.sqrt(past[at])
+
+    found, places = net.responses(net.answers(parts), words)
+    error = 1 / (1 + np.exp(-np.clip(np.maximum(found, 0) @ net.output + net.bias, -30, 30))) - label
+    if abs(error) < 0.02:
+        return
+    error *= weight
+    slopes = np.where(found > 0, error * net.output, 0).astype(np.float32)
+    step(net.output, seen.output, error * np.maximum(found, 0))
+    net.bias -= 0.01 * error
+    changed, to_words = [], []
+    for bank, (weights, past, at) in enumerate(zip(net.filters, seen.filters, places)):
+        some = slopes[bank * FILTERS : (bank + 1) * FILTERS]
+        if some.any():
+            won = words[at + np.arange(len(weights))[:, None]]
+            changed.append(won.ravel())
+            to_words.append((some[:, None] * weights.transpose(0, 2, 1)).reshape(-1, WIDTH))
+            step(weights, past, net.embeddings[parts[won]].mean(axis=2).transpose(0, 2, 1) * some)
+    if changed:
+        rows, place = np.unique(parts[np.concatenate(changed)], return_inverse=True)
+        shares = np.zeros((len(rows), len(place.ravel()) // parts.shape[1]), np.float32)
+        np.add.at(shares, (place.reshape(-1, parts.shape[1]), np.arange(shares.shape[1])[:, None]), 1)
+        step(net.embeddings, seen.embeddings, shares @ np.concatenate(to_words), rows)
+
+
+def _texts(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Parts of the distinct words, words as rows of these, and label of every text."""
+    for parts, words, label in zip(batch["parts"], batch["words"], batch["toxic"]):
+        yield parts.reshape(-1, 1 + len(BEGINNINGS)), words, label
+
+
+def _counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How many texts there are, and how many hold each hashed part: by ``apart``, then label."""
+    of, held = np.zeros((2, 2), np.int64), np.zeros((2, 2, BUCKETS))
+    kinds = rows.withColumn("apart", F.col("apart").cast("int"))
+    for row in kinds.groupBy("apart", "toxic").count().collect():
+        of[row["apart"], row["toxic"]] = row["count"]
+    parts = kinds.select("apart", "toxic", F.explode(F.array_distinct("parts")).alias("part"))
+    found = parts.groupBy("apart", "toxic", "part").count().toPandas()
+    held[found["apart"], found["toxic"], found["part"]] = found["count"]
+    return of, held
+
+
+def _telling(of: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """How much likelier every hashed part is in toxic texts than in clean ones, as a logarithm."""
+    clean, toxic = (held[k] + CAUTION * of[k] / of.sum() for k in (0, 1))
+    return np.log(toxic / (of[1] + CAUTION)) - np.log(clean / (of[0] + CAUTION))
+
+
+def _pass(rows: DataFrame, state: np.ndarray, weight: np.ndarray, epoch: int) -> np.ndarray:
+    """The state of a network after a pass over all ``rows``.
+
+    ``state`` holds the weights and, below them, the sums of squared slopes. Tasks send back the
+    rows they changed, and Spark averages each over the tasks that did.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(state)
+    columns = [f"w{i}" for i in range(WIDTH)]
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before, now = shared.value, shared.value.copy()
+        net, seen = _network(now[: len(now) // 2]), _network(now[len(now) // 2 :])
+        draw = np.random.default_rng(epoch)
+        for batch in batches:
+            for parts, words, label in _texts(batch.iloc[draw.permutation(len(batch))]):
+                _teach(net, seen, parts, words, label, weight[label])
+        now.reshape(-1)[BIAS] = net.bias
+        changed = np.flatnonzero((now != before).any(axis=1))
+        yield pd.DataFrame(now[changed], columns=columns).assign(place=changed)
+
+    sent = rows.mapInPandas(learn, ", ".join(f"{name} float" for name in columns) + ", place long")
+    means = sent.groupBy("place").agg(*[F.avg(name).alias(name) for name in columns]).toPandas()
+    after = state.copy()
+    after[means["place"]] = means[columns].to_numpy(np.float32)
+    return after
+
+
+def _judged(rows: DataFrame, net: Network) -> pd.DataFrame:
+    """How many clean and ``toxic`` ``texts`` of each language have a margin in each ``step`` of
+    ``MARGIN_STEP``."""
+    shared = rows.sparkSession.sparkContext.broadcast(net)
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        net = shared.value
+        for batch in batches:
+            margins = np.array([net.margin(net.answers(parts), words) for parts, words, _ in _texts(batch)])
+            yield batch[["lang", "toxic"]].assign(step=np.floor(margins / MARGIN_STEP).astype(np.int64))
+
+    steps = rows.mapInPandas(judge, "lang string, step long, toxic int").groupBy("lang", "step")
+    return steps.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts")).toPandas()
+
+
+def _loss(judged: pd.DataFrame, weight: np.ndarray) -> float:
+    """Mean logistic loss, where both labels weigh the same."""
+    margins, toxic = (judged["step"] + 0.5) * MARGIN_STEP, judged["toxic"]
+    clean = judged["texts"] - toxic
+    losses = weight[1] * toxic * np.logaddexp(0, -margins) + weight[0] * clean * np.logaddexp(0, margins)
+    return float(losses.sum() / max(judged["texts"].sum(), 1))
+
+
+def _threshold(steps: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> float:
+    """The cut with the best balance of precision and recall; ties take the highest.
+
+    ``toxic`` of the ``texts`` whose margin lies in a step of ``MARGIN_STEP`` are toxic.
+    """
+    order = np.argsort(-steps)
+    steps, hits = steps[order], np.cumsum(toxic[order])
+    if not len(steps) or not hits[-1]:
+        return 0.0
+    best = int((2 * hits / (np.cumsum(texts[order]) + hits[-1])).argmax())
+    below = steps[best + 1] + 1 if best + 1 < len(steps) else steps[best] - 1 / MARGIN_STEP
+    return float((steps[best] + below) / 2 * MARGIN_STEP)
+
+
+def _thresholds(judged: pd.DataFrame) -> dict[str, float]:
+    """One cut for each language with at least 20 toxic texts, and one for the rest."""
+    columns = ["step", "toxic", "texts"]
+    found = {"": _threshold(*judged.groupby("step", as_index=False)[columns[1:]].sum()[columns].to_numpy().T)}
+    for name, own in judged.groupby("lang"):
+        if own["toxic"].sum() >= 20:
+            found[name] = _threshold(*own[columns].to_numpy().T)
+    return found
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, languages: LanguageModel) -> DataFrame:
+    """Words, language, ``toxic`` and ``apart`` of every labelled text that is not held out.
+
+    They are written once below the checkpoint folder, in parts of about ``PART_TEXTS`` texts
+    and in an order that mixes them. ``parts`` holds the hashed parts of a text's distinct words
+    one after the other, and ``words`` the places of all its words among these.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(languages)
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        profiler, known = Profiler(), Words()
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.iloc[start : start + TEXTS_AT_ONCE]
+                if len(known.parts) > REMEMBERED_WORDS:
+                    known = Words()
+                texts = [np.unique(known.of(text), return_inverse=True) for text in some["text"]]
+                apart = some["apart"].to_numpy(bool)
+                lang = np.full(len(some), None, object)
+                lang[apart] = [n for own in chunks(some["text"][apart]) for n in shared.value.identify(profiler, own)[0]]
+                yield pd.DataFrame(
+                    {
+                        "parts": [known.parts_of(distinct).ravel().astype(np.int32) for distinct, _ in texts],
+                        "words": [own.astype(np.int32) for _, own in texts],
+                        "lang": lang,
+                        "toxic": some["toxic"].to_numpy(),
+                        "apart": apart,
+                    }
+                )
+
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
+        F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id")
+    )
+    parts = max(1, -(-known.count() // PART_TEXTS))
+    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & ~held_out("doc_id"))
+    rows = texts.repartition(parts, "doc_id").join(known.repartition(parts, "doc_id"), "doc_id")
+    mixed, path = F.xxhash64("doc_id"), fresh_dir(docs.sparkSession, "labelled-texts")
+    (
+        rows.withColumn("apart", fold("doc_id", APART) == 0)
+        .sortWithinPartitions(mixed, "doc_id", "text", "toxic")
+        .select("text", "toxic", "apart")
+        .mapInPandas(encode, "parts array<int>, words array<int>, lang string, toxic int, apart boolean")
+        .write.option("compression", "zstd").parquet(path)
+    )
+    return docs.sparkSession.read.parquet(path)
+
+
+def fit(docs: DataFrame, labels: DataFrame, languages: LanguageModel) -> Network | None:
+    """A network from all labelled texts that are not held out; None unless some are clean and some toxic.
+
+    Both labels weigh the same. The texts kept apart take no steps: they tell when another pass
+    gains little, and set the thresholds. Only then do they count in how telling words are. What
+    comes to the driver has the size of the network, whatever the number of texts.
     """
-    named = bounded_sample(labels.select("doc_id", F.col("toxic").alias("_toxic")), "_toxic", per_label)
-    if named.count() <= SENT_LABELS:  # so that the texts that are not drawn stay where they are
-        named = F.broadcast(named)
-    rows = docs.select("doc_id", "text").join(named, "doc_id").orderBy("doc_id", "text").toPandas()
-    if rows["_toxic"].nunique() < 2:
+    rows = labelled_texts(docs, labels, languages)
+    taught, apart = rows.where("not apart"), rows.where("apart")
+    of, held = _counts(rows)
+    if not of[0].all():
         return None
-    words, wanted = Words(), rows["_toxic"].to_numpy(np.float32)
-    texts = [words.of(text) for text in rows["text"]]
-    parts, apart = np.array(words.parts or [[0] * 5]), np.arange(len(texts)) % 4 == 0
-    net = _train(texts, parts, wanted, apart)
-    margins = np.array([net.margin(parts, t) for t, a in zip(texts, apart) if a])
-    profiler = Profiler()
-    spoken = np.array([n for some in chunks(rows["text"][apart]) for n in languages.identify(profiler, some)[0]])
-    net.thresholds[""] = _threshold(margins, wanted[apart])
-    for name in languages.names:
-        own = spoken == name
-        if wanted[apart][own].sum() >= 20:
-            net.thresholds[name] = _threshold(margins[own], wanted[apart][own])
+    telling, weight = _telling(of[0], held[0]), of[0].sum() / (2 * of[0])
+    weights = _first_weights(telling)
+    state, net = np.concatenate([weights, np.ones_like(weights)]), _network(weights)
+    judged = _judged(apart, net)
+    for epoch in range(EPOCHS):
+        state = _pass(taught, state, weight, epoch)
+        after = _network(state[: len(weights)])
+        now = _judged(apart, after)
+        gain = _loss(judged, weight) - _loss(now, weight)
+        if gain > 0:
+            net, judged = after, now
+        if gain < LEAST_GAIN:
+            break
+    net.thresholds.update(_thresholds(judged))
+    net.embeddings[:, 0] += _telling(of.sum(axis=0), held.sum(axis=0)) - telling
     return net
 
 
@@ -222,11 +373,9 @@ def scored(docs: DataFrame, net: Network | None, languages: LanguageModel) -> Da
                     scores += [0.0] * len(some)
                     continue
                 distinct = np.unique(np.concatenate(texts)) if texts else np.zeros(0, np.int64)
-                vectors = net.embeddings[np.array([words.parts[i] for i in distinct], np.int64).reshape(len(distinct), -1)]
-                vectors = vectors.mean(axis=1) if len(distinct) else net.embeddings[:0]
+                answers = net.answers(words.parts_of(distinct))
                 for text, name in zip(texts, languages.identify(profiler, some)[0]):
-                    found = net.responses(vectors, np.searchsorted(distinct, text))[0]
-                    margin = np.maximum(found, 0) @ net.output + net.bias
+                    margin = net.margin(answers, np.searchsorted(distinct, text))
                     cut = net.thresholds.get(name, net.thresholds[""])
                     scores.append(float(1 / (1 + np.exp(-np.clip(margin - cut, -30, 30)))))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})

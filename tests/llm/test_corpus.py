@@ -287,6 +287,22 @@ def test_toxicity_finds_a_word_that_marks_toxic_texts(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 == 0) for r in got]) > 0.9
 
 
+def test_every_labelled_text_teaches(spark, monkeypatch):
+    """Thousands of made-up texts of one kind, learnt in several parts."""
+    rotten = F.when(F.col("id") % 2 == 0, F.concat(F.lit("rotten "), F.conv("id", 10, 26))).otherwise(F.conv("id", 10, 36))
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), rotten.alias("text"), F.lit("en").alias("lang"))
+    taught = docs.where(~language.held_out("doc_id"))
+    model = language.fit(docs)
+    total = language.Profiler().bundle([r.text for r in taught.collect()])
+    assert np.allclose(model.prototypes[0], total / np.linalg.norm(total), atol=1e-5)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("toxic"))
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 1000)
+    assert toxicity.labelled_texts(docs, labels, model).count() == taught.count()
+    net = toxicity.fit(docs, labels, model)
+    got = toxicity.scored(docs.where(language.held_out("doc_id")), net, model).collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 0) for r in got]) > 0.99
+
+
 def test_tokens_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(path)
