@@ -8,7 +8,7 @@ language whose prototype has the highest cosine with it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -32,6 +32,8 @@ SETTLING_CHARS = 110
 #: Letters and n-grams handled at once, which bounds the memory of a task.
 CHUNK_CHARS = 500_000
 CHUNK_GRAMS = 4096
+#: N-grams whose cosines with the languages are kept between texts, at most.
+REMEMBERED_GRAMS = 200_000
 #: Characters and texts that teach a language at once.
 TAUGHT_CHARS = 1_000_000
 TAUGHT_TEXTS = 1024
@@ -68,7 +70,8 @@ class Profiler:
         size = np.int32(SYMBOLS + 1)
         return np.unique((symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:], return_counts=True)
 
-    def _bound(self, grams: np.ndarray) -> np.ndarray:
+    def bound(self, grams: np.ndarray) -> np.ndarray:
+        """The vectors of n-grams."""
         size = SYMBOLS + 1
         first, second, third = self.places
         return (first[grams // size**2] * second[grams // size % size] * third[grams % size]).astype(np.float32)
@@ -85,7 +88,7 @@ class Profiler:
             some = every[start : start + CHUNK_GRAMS]
             weights = np.zeros((len(texts), len(some)), np.float32)
             weights[owner[here], column[here] - start] = counts[here]
-            out += weights @ self._bound(some)
+            out += weights @ self.bound(some)
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
     def bundle(self, texts: list[str | None]) -> np.ndarray:
@@ -99,7 +102,7 @@ class Profiler:
         weights = np.bincount(column, np.concatenate([c / max(np.linalg.norm(c), 1) for _, c in found]), len(every))
         out = np.zeros(self.places[0].shape[1])
         for start in range(0, len(every), CHUNK_GRAMS):
-            out += weights[start : start + CHUNK_GRAMS].astype(np.float32) @ self._bound(every[start : start + CHUNK_GRAMS])
+            out += weights[start : start + CHUNK_GRAMS].astype(np.float32) @ self.bound(every[start : start + CHUNK_GRAMS])
         return out
 
 
@@ -134,6 +137,37 @@ class LanguageModel:
         names = [self.names[i] if known else UNKNOWN for i, known in zip(best, profiles.any(axis=1))]
         return names, np.clip(cosines[np.arange(len(texts)), best], 0, 1).astype(float)
 
+    def namer(self, profiler: Profiler) -> Callable[[list[str | None]], list[str]]:
+        """A function that gives the languages of texts as :meth:`identify` does, without cosines.
+
+        Which language is nearest follows from how near each n-gram of the text is to every
+        language, so the vectors of texts are not needed, and n-grams seen before cost little.
+        """
+        known, near = np.zeros(0, np.int32), np.zeros((0, len(self.names)), np.float32)
+
+        def names(texts: list[str | None]) -> list[str]:
+            nonlocal known, near
+            found = [profiler.grams(text) for text in texts]
+            sizes = np.array([len(grams) for grams, _ in found])
+            some = np.flatnonzero(sizes)
+            out = np.full(len(texts), UNKNOWN, object)
+            if not self.names or not len(some):
+                return out.tolist()
+            grams, counts = (np.concatenate(own) for own in zip(*found))
+            if len(known) > REMEMBERED_GRAMS:
+                known, near = known[:0], near[:0]
+            new = np.setdiff1d(grams, known)
+            own = [profiler.bound(new[i : i + CHUNK_GRAMS]) @ self.prototypes.T for i in range(0, len(new), CHUNK_GRAMS)]
+            known, near = np.concatenate([known, new]), np.concatenate([near, *own])
+            order = np.argsort(known)
+            known, near = known[order], near[order]
+            weighed = near[np.searchsorted(known, grams)] * counts[:, None]
+            totals = np.add.reduceat(weighed, (np.cumsum(sizes) - sizes)[some])
+            out[some] = np.array(self.names, object)[totals.argmax(axis=1)]
+            return out.tolist()
+
+        return names
+
 
 def fit(docs: DataFrame) -> LanguageModel:
     """Prototypes of all languages in ``lang``, from every text that is not held out.

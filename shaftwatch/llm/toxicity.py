@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from struct import Struct
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -46,33 +46,60 @@ MARGIN_STEP = 0.01
 RATE = 0.03
 #: Texts' worth of doubt about how telling a word is.
 CAUTION = 2
-REMEMBERED_WORDS = 200_000
+#: Bytes from which a word is hashed by itself.
+LONG_WORD = 64
 TEXTS_AT_ONCE = 256
 
 _WORD = re.compile(r"[^\W\d_]+")
-_PARTS = Struct(f"={1 + len(BEGINNINGS)}H")
+#: What each value of the last byte does to a CRC-32 sum.
+_STEPS = np.array([crc32(bytes([255 ^ i])) ^ 0xFF000000 for i in range(256)], np.uint32)
 
 
-class Words:
-    """Texts as lists of word numbers, with the hashed parts of every word."""
+@lru_cache(maxsize=1)
+def _word_points() -> np.ndarray:
+    """Which code points of the planes with letters belong to words."""
+    table = np.zeros(1 << 18, bool)
+    for run in _WORD.finditer("".join(map(chr, range(len(table))))):
+        table[run.start() : run.end()] = True
+    return table
 
-    def __init__(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.parts: list[bytes] = []
 
-    def of(self, text: str | None) -> np.ndarray:
-        """Numbers of all words of a text, in order."""
-        words = _WORD.findall((text or "").lower())
-        for word in set(words).difference(self.numbers):
-            self.numbers[word] = len(self.parts)
-            own = [crc32(word[:n].encode()) % BUCKETS for n in BEGINNINGS]
-            self.parts.append(_PARTS.pack(crc32(f"{word}.".encode()) % BUCKETS, *own))
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+def _fed(sums: np.ndarray, octets: np.ndarray | int) -> np.ndarray:
+    """Unfinished CRC-32 sums after one more byte each."""
+    return _STEPS[(sums ^ octets) & 255] ^ (sums >> 8)
 
-    def parts_of(self, numbers: np.ndarray) -> np.ndarray:
-        """The hashed parts of words, one row each."""
-        packed = b"".join([self.parts[i] for i in numbers.tolist()])
-        return np.frombuffer(packed, np.uint16).reshape(len(numbers), 1 + len(BEGINNINGS))
+
+def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashed parts of every word of ``texts`` in order, keys that tell words apart, and how
+    many words each text has.
+
+    The parts are the CRC-32 of the word with a full stop and of its beginnings, for all words
+    at once: byte by byte, where column ``n`` of ``sums`` keeps the sum of the first ``n`` letters.
+    """
+    table, most = _word_points(), BEGINNINGS[-1] + 1
+    lowered = [(text or "").lower() + "\n" for text in texts]
+    points = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
+    points = np.where(table[np.minimum(points, len(table) - 1)], points, np.uint32(ord(" ")))
+    points[np.cumsum([len(text) for text in lowered]) - 1] = ord("\n")
+    octets = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    edges = np.flatnonzero(np.diff(octets > ord(" "), prepend=False))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    counts = np.diff(np.searchsorted(starts, np.flatnonzero(octets == ord("\n"))), prepend=0)
+
+    now, letters = np.full(len(starts), 0xFFFFFFFF, np.uint32), np.zeros(len(starts), np.int64)
+    sums, left = np.zeros((len(starts), most + 1), np.uint32), np.arange(len(starts))
+    for i in range(min(sizes.max(initial=0), LONG_WORD)):
+        left = left[sizes[left] > i]
+        octet = octets[starts[left] + i]
+        now[left] = _fed(now[left], octet)
+        letters[left] += octet & 0xC0 != 0x80
+        sums[left, np.minimum(letters[left], most)] = now[left]
+    whole = ~_fed(now, ord("."))
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        whole[i] = crc32(octets[starts[i] : starts[i] + sizes[i]].tobytes() + b".")
+    begun = [~sums[np.arange(len(sums)), np.minimum(letters, n)] for n in BEGINNINGS]
+    parts = np.stack([whole, *begun], axis=1) % BUCKETS
+    return parts.astype(np.int32), whole.astype(np.uint64) << 32 | begun[-1], counts
 
 
 @dataclass
@@ -85,10 +112,13 @@ class Network:
     bias: float
     thresholds: dict[str, float]
 
+    def vectors(self, parts: np.ndarray) -> np.ndarray:
+        """Embeddings of words with these parts."""
+        return sum(self.embeddings.take(part, axis=0) for part in parts.T) / np.float32(parts.shape[1])
+
     def answers(self, parts: np.ndarray) -> np.ndarray:
         """What every column of every filter, wider ones last, answers to words with these parts."""
-        vectors = self.embeddings[parts].mean(axis=1) if len(parts) else self.embeddings[:0]
-        return vectors @ np.concatenate([column for bank in self.filters for column in bank], axis=1)
+        return self.vectors(parts) @ np.concatenate([column for bank in self.filters for column in bank], axis=1)
 
     def responses(self, answers: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Strongest response of every filter in a text, and where each was found.
@@ -111,8 +141,23 @@ class Network:
             start += width * FILTERS
         return np.concatenate(best), places
 
-    def margin(self, answers: np.ndarray, words: np.ndarray) -> float:
-        return float(np.maximum(self.responses(answers, words)[0], 0) @ self.output + self.bias)
+    def margins(self, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The output for every text, before its threshold.
+
+        ``vectors`` are those of the words of all texts, one text after the other, and
+        ``lengths`` the number of words of each. Only responses above 0 count, so places where
+        a filter would reach into the next text answer 0.
+        """
+        ends, some = np.cumsum(lengths), np.flatnonzero(lengths)
+        best = np.zeros((len(lengths), len(self.filters), FILTERS), np.float32)
+        for i, bank in enumerate(self.filters):
+            sums = vectors @ bank[0]
+            for j in range(1, len(bank)):
+                sums[:-j] += vectors[j:] @ bank[j]
+            for j in range(1, len(bank)):
+                sums[ends[lengths >= j] - j] = 0
+            best[some, i] = np.maximum.reduceat(sums, (ends - lengths)[some])
+        return np.maximum(best, 0).reshape(len(lengths), -1) @ self.output + self.bias
 
 
 #: Where the bias stands among the weights: after the embeddings, the filters and the output.
@@ -235,7 +280,9 @@ def _judged(rows: DataFrame, net: Network) -> pd.DataFrame:
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         net = shared.value
         for batch in batches:
-            margins = np.array([net.margin(net.answers(parts), words) for parts, words, _ in _texts(batch)])
+            margins = np.array(
+                [net.margins(net.vectors(parts)[words], np.array([len(words)]))[0] for parts, words, _ in _texts(batch)]
+            )
             yield batch[["lang", "toxic"]].assign(step=np.floor(margins / MARGIN_STEP).astype(np.int64))
 
     steps = rows.mapInPandas(judge, "lang string, step long, toxic int").groupBy("lang", "step")
@@ -284,19 +331,23 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, languages: LanguageModel)
     shared = docs.sparkSession.sparkContext.broadcast(languages)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        profiler, known = Profiler(), Words()
+        names = shared.value.namer(Profiler())
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 some = batch.iloc[start : start + TEXTS_AT_ONCE]
-                if len(known.parts) > REMEMBERED_WORDS:
-                    known = Words()
-                texts = [np.unique(known.of(text), return_inverse=True) for text in some["text"]]
+                parts, keys, counts = hashed_words(some["text"])
+                ends = np.cumsum(counts)
+                texts = [
+                    (parts[first:end][at], own)
+                    for first, end in zip(ends - counts, ends)
+                    for _, at, own in [np.unique(keys[first:end], return_index=True, return_inverse=True)]
+                ]
                 apart = some["apart"].to_numpy(bool)
                 lang = np.full(len(some), None, object)
-                lang[apart] = [n for own in chunks(some["text"][apart]) for n in shared.value.identify(profiler, own)[0]]
+                lang[apart] = [name for own in chunks(some["text"][apart]) for name in names(own)]
                 yield pd.DataFrame(
                     {
-                        "parts": [known.parts_of(distinct).ravel().astype(np.int32) for distinct, _ in texts],
+                        "parts": [distinct.ravel() for distinct, _ in texts],
                         "words": [own.astype(np.int32) for _, own in texts],
                         "lang": lang,
                         "toxic": some["toxic"].to_numpy(),
@@ -362,22 +413,17 @@ def scored(docs: DataFrame, net: Network | None, languages: LanguageModel) -> Da
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         net, languages = shared.value
-        profiler, words = Profiler(), Words()
+        names = languages.namer(Profiler())
         for batch in batches:
             scores: list[float] = []
             for some in chunks(batch["text"]):
-                if len(words.parts) > REMEMBERED_WORDS:
-                    words = Words()
-                texts = [words.of(text) for text in some]
                 if net is None:
                     scores += [0.0] * len(some)
                     continue
-                distinct = np.unique(np.concatenate(texts)) if texts else np.zeros(0, np.int64)
-                answers = net.answers(words.parts_of(distinct))
-                for text, name in zip(texts, languages.identify(profiler, some)[0]):
-                    margin = net.margin(answers, np.searchsorted(distinct, text))
-                    cut = net.thresholds.get(name, net.thresholds[""])
-                    scores.append(float(1 / (1 + np.exp(-np.clip(margin - cut, -30, 30)))))
+                parts, _, counts = hashed_words(some)
+                margins = net.margins(net.vectors(parts), counts)
+                cuts = [net.thresholds.get(name, net.thresholds[""]) for name in names(some)]
+                scores += (1 / (1 + np.exp(-np.clip(margins - cuts, -30, 30)))).tolist()
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")

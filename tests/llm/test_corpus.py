@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -303,6 +305,34 @@ def test_every_labelled_text_teaches(spark, monkeypatch):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 0) for r in got]) > 0.99
 
 
+def test_texts_scored_together_answer_like_single_ones():
+    draw = np.random.default_rng(4)
+    net = toxicity._network(toxicity._first_weights(draw.normal(0, 1, toxicity.BUCKETS)))
+    texts = ["", "Rotten", None, "the shaft", "Ein Maß: 5 ½ ² x_y １２ Ⅷ", "", *(" ".join(draw.choice(ENGLISH, 30)) for _ in range(9)), "zażółć 𐐨𐐩𐐪 漢字", "é" * 40 + " " + "ab" * 99, ""]
+    parts, keys, counts = toxicity.hashed_words(texts)
+    words = [re.findall(r"[^\W\d_]+", (text or "").lower()) for text in texts]
+    every = [word for own in words for word in own]
+    hashed = [[crc32(part.encode()) % toxicity.BUCKETS for part in (w + ".", w[:3], w[:4], w[:5], w[:6])] for w in every]
+    assert parts.tolist() == hashed and counts.tolist() == [len(own) for own in words]
+    assert len(set(keys.tolist())) == len(set(every))
+    places = np.split(np.arange(len(parts)), np.cumsum(counts)[:-1])
+    alone = [np.maximum(net.responses(net.answers(parts), own)[0], 0) @ net.output + net.bias for own in places]
+    assert np.allclose(net.margins(net.vectors(parts), counts), alone, atol=1e-5)
+
+
+def test_languages_named_with_remembered_n_grams_stay_the_same(monkeypatch):
+    profiler = language.Profiler()
+    taught = np.array([profiler.bundle([" ".join(words)]) for words in (ENGLISH, GERMAN)])
+    model = language.LanguageModel(["en", "de"], (taught / np.linalg.norm(taught, axis=1, keepdims=True)).astype(np.float32))
+    monkeypatch.setattr(language, "REMEMBERED_GRAMS", 50)
+    names, draw = model.namer(profiler), random.Random(3)
+    for _ in range(5):
+        texts = ["", *(" ".join(draw.choices(words, k=9)) for words in (GERMAN, ENGLISH, GERMAN)), None, "12 34"]
+        assert names(texts) == model.identify(profiler, texts)[0] == ["und", "de", "en", "de", "und", "und"]
+    assert names([None, ""]) == ["und", "und"]
+    assert language.LanguageModel([], np.zeros(0, np.float32)).namer(profiler)(["a word"]) == ["und"]
+
+
 def test_tokens_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(path)
